@@ -1,0 +1,151 @@
+"""An append-only, day-partitioned Parquet history store with keep-last merges.
+
+Plain Parquet has no upsert. Each merge writes the rewritten day partitions to
+a new version folder and then a small manifest (day -> version) last; the
+manifest is the commit point. Untouched days are never rewritten and no file of
+an earlier version is ever deleted, so a reader of the previous manifest keeps a
+consistent view, a crashed merge leaves only an unreferenced folder, and a
+replayed delivery yields the same table (keep-last is idempotent).
+
+Layout::
+
+    <store>/v=<n>/_day=<d yyyy-MM-dd|none>/part-*.parquet
+    <store>/_manifest/version=<n>/part-*.parquet   (columns: _day, v)
+
+A merge shuffles only the rows of the touched days (plus the delivery); rows
+of other days stay where they are. When a key's time can change between
+deliveries (a corrected deal time), the day holding its previous copy is
+touched too, so no stale copy survives in another day.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators.dedup import keep_one
+
+
+@dataclass(frozen=True)
+class StoreSpec:
+    """How one dataset kind is keyed and partitioned in the store."""
+
+    keys: tuple[str, ...]
+    day_source: Column
+    extra_keys: dict[str, Column] = field(default_factory=dict)
+    key_may_move: bool = False
+
+
+def _day(c: Column) -> Column:
+    """Partition value: ``d<yyyy-MM-dd>``, or ``none`` for a NULL time.
+
+    The letter prefix keeps partition discovery from turning the folder name
+    into a date column.
+    """
+    return F.coalesce(F.concat(F.lit("d"), F.date_format(c, "yyyy-MM-dd")), F.lit("none"))
+
+
+def store_spec(kind: str) -> StoreSpec:
+    """Key and partition rule of a stored dataset kind."""
+    if kind == "history_deals":
+        return StoreSpec(("login", "ticket"), F.col("time"), key_may_move=True)
+    if kind == "history_orders":
+        return StoreSpec(("login", "ticket"), F.col("time_setup"), key_may_move=True)
+    if kind == "rates":
+        return StoreSpec(("symbol", "timeframe", "time"), F.col("time"))
+    if kind == "ticks":
+        # One row per (symbol, time_msc), or per (symbol, time) where time_msc is NULL.
+        alt = F.when(F.col("time_msc").isNull(), F.col("time"))
+        return StoreSpec(
+            ("symbol", "time_msc", "__alt_time"),
+            F.coalesce(F.col("time_msc"), F.col("time")),
+            extra_keys={"__alt_time": alt},
+        )
+    raise ValueError(f"no store layout for {kind!r}")
+
+
+class HistoryStore:
+    """A keep-last history of one dataset kind at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, kind: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.kind = kind
+        self.spec = store_spec(kind)
+
+    # ------------------------------------------------------------ manifest
+    def _manifest(self) -> tuple[int, dict[str, int]]:
+        try:
+            m = self.spark.read.parquet(f"{self.path}/_manifest")
+        except Exception:  # store not created yet
+            return 0, {}
+        latest = m.agg(F.max("version")).first()[0]
+        if latest is None:
+            return 0, {}
+        rows = m.where(F.col("version") == latest).select("_day", "v").collect()
+        return int(latest), {r["_day"]: int(r["v"]) for r in rows}
+
+    def version(self) -> int:
+        return self._manifest()[0]
+
+    def read(self) -> DataFrame | None:
+        """The current table, or None when nothing was merged yet."""
+        _, days = self._manifest()
+        if not days:
+            return None
+        return self._read_days(days)
+
+    def _read_days(self, days: dict[str, int]) -> DataFrame:
+        paths = [f"{self.path}/v={v}/_day={d}" for d, v in sorted(days.items())]
+        df = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return df.drop("v")
+
+    # --------------------------------------------------------------- merge
+    def merge(self, delivered: DataFrame) -> int:
+        """Merge one delivery, keeping the last arrival per key. Returns the new version."""
+        spec = self.spec
+        incoming = delivered.withColumn("_day", _day(spec.day_source))
+        for name, expr in spec.extra_keys.items():
+            incoming = incoming.withColumn(name, expr)
+        version, days = self._manifest()
+        new_version = version + 1
+
+        touched = incoming.select("_day").distinct()
+        if days:
+            current = self._read_days(days)
+            for name, expr in spec.extra_keys.items():
+                current = current.withColumn(name, expr)
+            if spec.key_may_move:
+                moved = current.join(
+                    incoming.select(*spec.keys).distinct(), list(spec.keys), "left_semi"
+                ).select("_day")
+                touched = touched.union(moved).distinct()
+            touched_days = {r["_day"] for r in touched.collect()}
+            affected = current.where(F.col("_day").isin(sorted(touched_days)))
+            candidates = affected.unionByName(incoming, allowMissingColumns=True)
+        else:
+            touched_days = {r["_day"] for r in touched.collect()}
+            candidates = incoming
+
+        merged = keep_one(candidates, spec.keys, keep="last").drop(*spec.extra_keys)
+        out = f"{self.path}/v={new_version}"
+        # Rows are already hash-partitioned by key; sorting by day inside each task
+        # lets the writer stream one day at a time without another shuffle.
+        merged.sortWithinPartitions("_day").write.mode("errorifexists").partitionBy("_day").parquet(out)
+
+        written = {
+            r["_day"]
+            for r in self.spark.read.parquet(out).select("_day").distinct().collect()
+        }
+        manifest = {d: v for d, v in days.items() if d not in touched_days}
+        manifest.update({d: new_version for d in written})
+        rows = [(d, v) for d, v in sorted(manifest.items())]
+        (
+            self.spark.createDataFrame(rows, "_day string, v int")
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .parquet(f"{self.path}/_manifest/version={new_version}")
+        )
+        return new_version
