@@ -6,6 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -93,6 +94,24 @@ def is_closing(entry_col: str | Column = "entry") -> Column:
     return F.coalesce(col(entry_col).isin(1, 2, 3), F.lit(False))
 
 
+def utc_text(value: str) -> str:
+    """ISO text with an explicit UTC zone unless it already names one."""
+    v = value.strip().replace("T", " ")
+    if re.search(r"(Z|[+-]\d{2}:?\d{2})$", v):
+        return v
+    return v + "+00:00"
+
+
 def ts_literal(value: str) -> Column:
-    """A UTC timestamp literal from ISO text."""
-    return F.lit(value).cast("timestamp")
+    """A UTC timestamp literal from ISO text, whatever the session time zone."""
+    return F.lit(utc_text(value)).cast("timestamp")
+
+
+def ts_column(c: str | Column) -> Column:
+    """A text column of ISO times read as UTC instants, whatever the session time zone."""
+    return F.concat(F.regexp_replace(col(c), "T", " "), F.lit("+00:00")).cast("timestamp")
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_account_event, is_trade, ts_literal
+from marketlake.functions.columns import is_account_event, is_trade, ts_literal, utc_text
 from marketlake.operators.series import check_range
 
 
@@ -70,7 +70,7 @@ def filter_incremental_deals(
     """
     spark = deals.sparkSession
     cur = spark.createDataFrame(
-        [(s, c) for s, c in cursors.items()], "symbol string, __cursor string"
+        [(s, utc_text(c)) for s, c in cursors.items()], "symbol string, __cursor string"
     ).select("symbol", F.col("__cursor").cast("timestamp").alias("__cursor"))
     joined = deals.join(F.broadcast(cur), "symbol", "left")
     keep_trade = is_trade("type") & F.col("__cursor").isNotNull() & (F.col("time") >= F.col("__cursor"))

@@ -22,8 +22,12 @@ from marketlake.operators.dedup import keep_one, latest_by, top_k
 
 SERIES = ("symbol", "timeframe")
 BAR_COLUMNS = ["symbol", "timeframe", "time", "open", "high", "low", "close", "tick_volume"]
-TICK_ORDER_DESC = [F.col("time_msc").desc(), F.col("_batch").desc(), F.col("_seq").desc()]
-TICK_ORDER_ASC = [F.col("time_msc").asc(), F.col("_batch").asc(), F.col("_seq").asc()]
+
+
+def tick_order(descending: bool) -> list[Column]:
+    """Tick arrival order ``(time_msc, _batch, _seq)``, newest first when descending."""
+    cols = [F.col("time_msc"), F.col("_batch"), F.col("_seq")]
+    return [c.desc() if descending else c.asc() for c in cols]
 
 
 def check_range(start: str, end: str) -> None:
@@ -299,7 +303,7 @@ def ticks_range(
 def ticks_from(ticks: DataFrame, date: str, count: int, cls: str = "ALL") -> DataFrame:
     """The first ``count`` ticks per symbol at or after ``date``, ranked from 1."""
     rows = ticks.where((F.col("time_msc") >= ts_literal(date)) & tick_class(cls))
-    return top_k(rows, ["symbol"], TICK_ORDER_ASC, count).withColumn("rank", F.col("rank").cast("int"))
+    return top_k(rows, ["symbol"], tick_order(False), count).withColumn("rank", F.col("rank").cast("int"))
 
 
 def recent_ticks(ticks: DataFrame, seconds: float, count: int = 10000) -> DataFrame:
@@ -314,7 +318,7 @@ def recent_ticks(ticks: DataFrame, seconds: float, count: int = 10000) -> DataFr
     window = valid.join(ends, "symbol").where(
         F.col("time_msc") >= F.col("__end") - F.make_dt_interval(secs=F.lit(float(seconds)))
     ).drop("__end")
-    w = Window.partitionBy("symbol").orderBy(*TICK_ORDER_DESC)
+    w = Window.partitionBy("symbol").orderBy(*tick_order(True))
     ranked = window.withColumn("rank", F.row_number().over(w).cast("int"))
     if count > 0:
         ranked = ranked.where(F.col("rank") <= count)

@@ -53,18 +53,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job work folders.
 
-    On a cluster this must be a shared file system every executor can reach. It
-    is read from the session; a job never invents one. Raises if unset.
+    It is ``spark.checkpoint.dir`` when the session names one. Otherwise the
+    session's warehouse folder is used, which on a cluster is the shared table
+    location, never a machine-local temporary folder. Reliable RDD checkpoints
+    are pointed at the same place when the context has none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_marketlake_work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root
 
 

@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import utc_day
 from marketlake.operators.dedup import keep_one
 
 
@@ -44,7 +45,7 @@ def _day(c: Column) -> Column:
     The letter prefix keeps partition discovery from turning the folder name
     into a date column.
     """
-    return F.coalesce(F.concat(F.lit("d"), F.date_format(c, "yyyy-MM-dd")), F.lit("none"))
+    return F.coalesce(F.concat(F.lit("d"), utc_day(c).cast("string")), F.lit("none"))
 
 
 def store_spec(kind: str) -> StoreSpec:
