@@ -7,7 +7,9 @@ from tests.frames import data_dir
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize(
