@@ -33,7 +33,12 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 #: Columns that hold times, per the exporters.
 TIME_COLUMNS = ["time", "time_msc", "time_setup", "time_setup_msc", "time_done", "time_done_msc", "time_update"]
 
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+#: Loose date forms accepted as text, each optionally followed by a time of day.
+LOOSE_PATTERNS = [
+    "MMM d yyyy HH:mm:ss", "MMM d yyyy HH:mm", "MMM d yyyy", "MMM d, yyyy",
+    "d MMM yyyy HH:mm:ss", "d MMM yyyy HH:mm", "d MMM yyyy",
+    "yyyy/MM/dd HH:mm:ss", "yyyy/MM/dd HH:mm", "yyyy/MM/dd",
+]
 
 
 class SchemaError(ValueError):
@@ -138,44 +143,16 @@ def parse_mixed_times(c: str | Column) -> Column:
 
     iso = s.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\s*(Z|[+-]\d{2}:?\d{2})?$")
     has_zone = s.rlike(r"(Z|[+-]\d{2}:?\d{2})$") & s.rlike(r"\d{2}:\d{2}")
-    iso_text = F.regexp_replace(s, "T", " ")
+    iso_text = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(s, F.lit(" 00:00:00"))).otherwise(
+        F.regexp_replace(s, "T", " ")
+    )
     as_iso = F.when(has_zone, iso_text).otherwise(F.concat(iso_text, F.lit("+00:00"))).try_cast("timestamp")
 
-    tail = r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-    mdy = r"^([A-Za-z]{3})[a-z]*\.?\s+(\d{1,2}),?\s+(\d{4})" + tail
-    dmy = r"^(\d{1,2})\s+([A-Za-z]{3})[a-z]*\.?,?\s+(\d{4})" + tail
-    ymd = r"^(\d{4})/(\d{1,2})/(\d{1,2})" + tail
-    month_names = F.array(*[F.lit(m) for m in MONTHS])
-
-    def month_no(text: Column) -> Column:
-        return F.array_position(month_names, F.lower(text)).cast("int")
-
-    def build(y: Column, m: Column, d: Column, pattern: str, first_time_group: int) -> Column:
-        hh = F.regexp_extract(s, pattern, first_time_group)
-        mm = F.regexp_extract(s, pattern, first_time_group + 1)
-        ss = F.regexp_extract(s, pattern, first_time_group + 2)
-        text = F.format_string(
-            "%04d-%02d-%02d %02d:%02d:%02d+00:00",
-            y.try_cast("int"), m, d.try_cast("int"),
-            F.when(hh == "", F.lit(0)).otherwise(hh.try_cast("int")),
-            F.when(mm == "", F.lit(0)).otherwise(mm.try_cast("int")),
-            F.when(ss == "", F.lit(0)).otherwise(ss.try_cast("int")),
-        )
-        valid = (m > 0) & (m <= 12)
-        return F.when(valid, text.try_cast("timestamp"))
-
-    as_mdy = build(F.regexp_extract(s, mdy, 3), month_no(F.regexp_extract(s, mdy, 1)), F.regexp_extract(s, mdy, 2), mdy, 4)
-    as_dmy = build(F.regexp_extract(s, dmy, 3), month_no(F.regexp_extract(s, dmy, 2)), F.regexp_extract(s, dmy, 1), dmy, 4)
-    as_ymd = build(
-        F.regexp_extract(s, ymd, 1), F.regexp_extract(s, ymd, 2).try_cast("int"), F.regexp_extract(s, ymd, 3), ymd, 4
-    )
-    return (
-        F.when(numeric, as_epoch)
-        .when(iso, as_iso)
-        .when(s.rlike(mdy), as_mdy)
-        .when(s.rlike(dmy), as_dmy)
-        .when(s.rlike(ymd), as_ymd)
-    )
+    # Loose forms are parsed as wall time in the session zone, then shifted so
+    # that the same wall time is read as UTC.
+    loose = F.coalesce(*[F.try_to_timestamp(s, F.lit(p)) for p in LOOSE_PATTERNS])
+    as_loose = F.from_utc_timestamp(loose, F.current_timezone())
+    return F.when(numeric, as_epoch).when(iso, as_iso).when(s.rlike(r"[A-Za-z/]"), as_loose)
 
 
 def canonical_time_text(ts: Column) -> Column:
