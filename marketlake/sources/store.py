@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import utc_day
@@ -75,9 +75,13 @@ class HistoryStore:
         self.path = path.rstrip("/")
         self.kind = kind
         self.spec = store_spec(kind)
+        self._known: tuple[int, dict[str, int]] | None = None
 
     # ------------------------------------------------------------ manifest
     def _manifest(self) -> tuple[int, dict[str, int]]:
+        """The newest committed manifest; remembered after this object's own merges."""
+        if self._known is not None:
+            return self._known
         try:
             m = self.spark.read.parquet(f"{self.path}/_manifest")
         except Exception:  # store not created yet
@@ -132,14 +136,13 @@ class HistoryStore:
 
         merged = keep_one(candidates, spec.keys, keep="last").drop(*spec.extra_keys)
         out = f"{self.path}/v={new_version}"
+        # The days actually written are gathered while writing (one small set per task).
+        seen = Observation(f"days_v{new_version}")
+        merged = merged.observe(seen, F.collect_set("_day").alias("days"))
         # Rows are already hash-partitioned by key; sorting by day inside each task
         # lets the writer stream one day at a time without another shuffle.
         merged.sortWithinPartitions("_day").write.mode("errorifexists").partitionBy("_day").parquet(out)
-
-        written = {
-            r["_day"]
-            for r in self.spark.read.parquet(out).select("_day").distinct().collect()
-        }
+        written = set(seen.get.get("days") or [])
         manifest = {d: v for d, v in days.items() if d not in touched_days}
         manifest.update({d: new_version for d in written})
         rows = [(d, v) for d, v in sorted(manifest.items())]
@@ -149,4 +152,5 @@ class HistoryStore:
             .write.mode("errorifexists")
             .parquet(f"{self.path}/_manifest/version={new_version}")
         )
+        self._known = (new_version, manifest)
         return new_version

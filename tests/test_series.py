@@ -63,7 +63,7 @@ def test_wildcard_group_treats_other_characters_literally(spark):
     got = sorted(r["symbol"] for r in df.where(wildcard_match("symbol", "EUR_*")).collect())
     assert got == ["EUR_USD"]
     got = sorted(r["symbol"] for r in df.where(wildcard_match("symbol", "*USD*")).collect())
-    assert got == ["EURUSD", "EURxUSD", "EUR_USD"]
+    assert got == ["EURUSD", "EUR_USD", "EURxUSD"]
 
 
 def test_load_rate_series_newest_rows_and_target_errors(spark):
