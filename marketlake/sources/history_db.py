@@ -1,0 +1,141 @@
+"""Bulk import of collected single-file history databases (SQLite) into Spark.
+
+Collection tools write one SQLite file per run, with tables such as
+``history_deals`` or ``rates``. This module registers a Python data source,
+``history_db``, that reads one table from many such files in parallel: each
+input partition is one file and one range of row ids, read by an executor with
+the standard library's ``sqlite3`` in read-only mode. Nothing passes through
+the Spark driver except the file list and each file's row-id bounds.
+
+The row id gives arrival order inside a file (``_seq``); the file's position in
+the sorted file list gives the run (``_batch``). Time columns are stored as
+text (ISO, sometimes epoch numbers) and are parsed to UTC instants in Spark.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from marketlake.operators.normalize import parse_mixed_times
+
+#: How each declared Spark type is read from a SQLite column.
+_SQLITE_CASTS = {"bigint": int, "int": int, "double": float, "string": str, "boolean": bool}
+
+
+class _FileRange(InputPartition):
+    def __init__(self, path: str, file_index: int, first: int, last: int):
+        self.path = path
+        self.file_index = file_index
+        self.first = first
+        self.last = last
+
+
+class _HistoryDbReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.table = options["table"]
+        self.paths = _list_files(options["path"])
+        self.rows_per_partition = int(options.get("rowsPerPartition", "500000"))
+
+    def partitions(self) -> list[InputPartition]:
+        parts: list[InputPartition] = []
+        for index, path in enumerate(self.paths):
+            with _connect(path) as con:
+                if not _has_table(con, self.table):
+                    continue
+                lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
+            if lo is None:
+                continue
+            start = lo
+            while start <= hi:
+                end = min(start + self.rows_per_partition - 1, hi)
+                parts.append(_FileRange(path, index, start, end))
+                start = end + 1
+        return parts
+
+    def read(self, partition: _FileRange) -> Iterator[tuple]:
+        data_fields = [f for f in self.schema.fields if f.name not in ("_file", "_file_index", "_rowid")]
+        with _connect(partition.path) as con:
+            present = {r[1] for r in con.execute(f'PRAGMA table_info("{self.table}")')}
+            select = ", ".join(f'"{f.name}"' if f.name in present else "NULL" for f in data_fields)
+            cur = con.execute(
+                f'SELECT rowid, {select} FROM "{self.table}" WHERE rowid BETWEEN ? AND ? ORDER BY rowid',
+                (partition.first, partition.last),
+            )
+            casts = [_SQLITE_CASTS.get(f.dataType.simpleString(), str) for f in data_fields]
+            for row in cur:
+                values = tuple(None if v is None else c(v) for v, c in zip(row[1:], casts))
+                yield (*values, partition.path, partition.file_index, row[0])
+
+
+class HistoryDbSource(DataSource):
+    """``spark.read.format("history_db").schema(...).option("table", t).load(path)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "history_db"
+
+    def schema(self) -> str:
+        raise ValueError("history_db needs a declared schema")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _HistoryDbReader(schema, self.options)
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _has_table(con: sqlite3.Connection, table: str) -> bool:
+    return con.execute("SELECT 1 FROM sqlite_master WHERE type = 'table' AND name = ?", (table,)).fetchone() is not None
+
+
+def _list_files(path: str) -> list[str]:
+    if os.path.isdir(path):
+        files = [p for p in glob.glob(os.path.join(path, "**", "*"), recursive=True) if os.path.isfile(p)]
+    else:
+        files = glob.glob(path)
+    return sorted(files)
+
+
+def register(spark: SparkSession) -> None:
+    """Register the ``history_db`` data source with the session."""
+    spark.dataSource.register(HistoryDbSource)
+
+
+def import_history_db(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    stored_schema: str,
+    time_columns: tuple[str, ...] = ("time", "time_msc", "time_setup", "time_done"),
+) -> DataFrame:
+    """One table of every history database under ``path``, with arrival order.
+
+    ``stored_schema`` declares the table's columns with time columns as text.
+    Missing files raise; a file without the table contributes nothing.
+    Returns the columns with times as UTC instants plus ``_batch`` (file
+    position) and ``_seq`` (row id).
+    """
+    if not _list_files(path):
+        raise FileNotFoundError(f"no history database at {path!r}")
+    register(spark)
+    schema = f"{stored_schema}, _file string, _file_index bigint, _rowid bigint"
+    raw = spark.read.format("history_db").schema(schema).option("table", table).load(path)
+    cols = []
+    for f in StructType.fromDDL(stored_schema).fields:
+        c = F.col(f.name)
+        cols.append(parse_mixed_times(c).alias(f.name) if f.name in time_columns else c)
+    return raw.select(
+        *cols,
+        F.col("_file_index").alias("_batch"),
+        F.col("_rowid").alias("_seq"),
+    )
