@@ -217,3 +217,24 @@ QUALIFY row_number() OVER (
   PARTITION BY symbol, time_msc, CASE WHEN time_msc IS NULL THEN time END
   ORDER BY _batch DESC, _seq DESC) = 1
 """
+
+
+def dedup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First arrival per (login, ticket) among orders set up from May 2026; older rows untouched."""
+    from marketlake.functions.columns import ts_literal
+    from marketlake.operators.dedup import keep_one_in_scope
+
+    orders = Tables(spark, base_dir).history_orders
+    scope = F.col("time_setup") >= ts_literal("2026-05-01 00:00:00")
+    kept = keep_one_in_scope(orders, ["login", "ticket"], scope, keep="first")
+    return kept.select("ticket", "login", "time_setup", "state", "volume_current", "_batch", "_seq")
+
+
+DEDUP_ROWS_SQL = """
+SELECT ticket, login, time_setup, state, volume_current, _batch, _seq FROM history_orders
+WHERE NOT coalesce(time_setup >= TIMESTAMPTZ '2026-05-01 00:00:00+00', false)
+UNION ALL
+SELECT ticket, login, time_setup, state, volume_current, _batch, _seq FROM history_orders
+WHERE time_setup >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch, _seq) = 1
+"""
