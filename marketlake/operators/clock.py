@@ -76,44 +76,36 @@ def clock_calibration(samples: DataFrame, min_agreeing_samples: int = 2) -> Data
     gives ``insufficient_agreement``; otherwise ``calibrated`` with the offset.
     """
     need = max(2, int(min_agreeing_samples))
-    accepted = samples.where(F.col("status") == "accepted").select(
-        "server", "symbol", "tick_epoch", "offset", "host_epoch"
-    )
-    per_key = accepted.groupBy("server", "symbol", "tick_epoch").agg(
-        F.min("offset").alias("offset"), F.max("offset").alias("__omax"), F.max("host_epoch").alias("host_epoch")
-    )
-    acc = per_key.groupBy("server").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_distinct("offset").alias("__n_off"),
-        F.max(F.col("__omax") != F.col("offset")).alias("__split"),
-        F.min("offset").alias("__offset"),
-        F.sort_array(F.collect_set("symbol")).alias("symbols"),
-        F.max("host_epoch").alias("last_host_epoch"),
-    )
+    ok = F.col("status") == "accepted"
     rank = F.when(F.col("status") == FAILURE_PRIORITY[0], 0)
     for i, s in enumerate(FAILURE_PRIORITY[1:], start=1):
         rank = rank.when(F.col("status") == s, i)
-    failures = samples.where(F.col("status") != "accepted").groupBy("server").agg(
-        F.min(rank).alias("__worst")
+    per_server = samples.groupBy("server").agg(
+        F.count_distinct(F.when(ok, F.struct("symbol", "tick_epoch"))).alias("samples"),
+        F.count_distinct(F.when(ok, F.col("offset"))).alias("__n_off"),
+        F.min(F.when(ok, F.col("offset"))).alias("__offset"),
+        F.sort_array(F.collect_set(F.when(ok, F.col("symbol")))).alias("symbols"),
+        F.max(F.when(ok, F.col("host_epoch"))).alias("last_host_epoch"),
+        F.min(F.when(~ok, rank)).alias("__worst"),
     )
-    servers = samples.select("server").distinct()
-    j = servers.join(acc, "server", "left").join(failures, "server", "left")
     worst = F.lit(FAILURE_PRIORITY[-1])
     for i, s in enumerate(FAILURE_PRIORITY):
         worst = F.when(F.col("__worst") == i, F.lit(s)).otherwise(worst)
-    n = F.coalesce(F.col("samples"), F.lit(0))
+    n = F.col("samples")
+    # Two accepted samples of one (symbol, tick) with different offsets also give
+    # two distinct offsets, so one distinct count covers every disagreement.
     status = (
-        F.when((F.col("__n_off") > 1) | F.coalesce(F.col("__split"), F.lit(False)), F.lit("offset_disagreement"))
+        F.when(F.col("__n_off") > 1, F.lit("offset_disagreement"))
         .when(n == 0, worst)
         .when(n < need, F.lit("insufficient_agreement"))
         .otherwise(F.lit("calibrated"))
     )
-    return j.select(
+    return per_server.select(
         "server",
         status.alias("status"),
         F.when(status == "calibrated", F.col("__offset")).alias("offset"),
         n.cast("bigint").alias("samples"),
-        F.coalesce(F.col("symbols"), F.array().cast("array<string>")).alias("symbols"),
+        "symbols",
         "last_host_epoch",
     )
 

@@ -81,23 +81,23 @@ def filter_incremental_deals(
 def ingest_run_stats(deals: DataFrame, keys: Sequence[str] = ("login", "ticket")) -> DataFrame:
     """Per ingest batch: rows received, keys first seen in it and keys seen before.
 
-    Key/batch pairs are reduced to distinct pairs first, then each key's first
-    batch comes from a window over that key's few batches.
+    One scan: rows are first reduced to one row per key and batch (with that
+    pair's row count and time range), then each key's first batch comes from a
+    window over that key's few batches.
     """
-    per_batch = deals.groupBy("_batch").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    pairs = deals.groupBy(*keys, "_batch").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.min("time").alias("__first"),
+        F.max("time").alias("__last"),
     )
-    pairs = deals.select(*keys, "_batch").distinct()
     first = F.min("_batch").over(Window.partitionBy(*keys))
     flagged = pairs.withColumn("__new", F.col("_batch") == first)
-    counts = flagged.groupBy("_batch").agg(
+    return flagged.groupBy("_batch").agg(
+        F.sum("__rows").alias("rows"),
         F.count(F.when(F.col("__new"), 1)).alias("new_keys"),
         F.count(F.when(~F.col("__new"), 1)).alias("redelivered"),
-    )
-    return per_batch.join(counts, "_batch").select(
-        "_batch", "rows", "new_keys", "redelivered", "first_time", "last_time"
+        F.min("__first").alias("first_time"),
+        F.max("__last").alias("last_time"),
     )
 
 

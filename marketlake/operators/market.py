@@ -74,8 +74,8 @@ def asof_latest(
     """For each probe, the newest event of its key with ``event_time <= probe_time``.
 
     "Newest" is the greatest ``order`` tuple (which should start with the event
-    time). Returns ``probe_id`` and the ``values`` (prefixed), NULL when no event
-    qualifies. Probes with a NULL key or time get NULLs.
+    time). Returns ``probe_id`` and the ``values`` (prefixed) for the probes
+    that have such an event; callers join it back to the probes with a left join.
     """
     bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
     fields = list(dict.fromkeys([*order, *values]))
@@ -127,8 +127,7 @@ def asof_latest(
     best = same.join(carried, ["__k", "__b"], "left").select(
         "__id", F.greatest(F.col("__same"), F.col("__prior")).alias("__best")
     )
-    out = pr.select("__id").join(best, "__id", "left")
-    return out.select(
+    return best.where(F.col("__best").isNotNull()).select(
         F.col("__id").alias(probe_id),
         *[F.col(f"__best.{c}").alias(f"{prefix}{c}") for c in values],
     )

@@ -84,10 +84,10 @@ def order_margin(
     positive result. Output: request_id, margin, error.
     """
     req = clean_requests(requests)
-    mkt = market_table(symbols, ticks).select("symbol", "trade_contract_size", "bid", "ask", F.lit(True).alias("__spec"))
-    quotes = latest_quotes(ticks).select("symbol", F.lit(True).alias("__quote"))
+    spec = latest_specs(symbols).select("symbol", "trade_contract_size", F.lit(True).alias("__spec"))
+    quotes = latest_quotes(ticks).select("symbol", "bid", "ask", F.lit(True).alias("__quote"))
     acc = accounts.select("login", "leverage")
-    j = req.join(mkt, "symbol", "left").join(quotes, "symbol", "left").join(acc, "login", "left")
+    j = req.join(spec, "symbol", "left").join(quotes, "symbol", "left").join(acc, "login", "left")
     side = F.col("order_side")
     price = F.when(side == "BUY", F.col("ask")).when(side == "SELL", F.col("bid"))
     m = valid_margin(model(F.col("volume"), price, F.col("trade_contract_size"), F.col("leverage")))
