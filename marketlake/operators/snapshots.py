@@ -26,6 +26,24 @@ ACCOUNT_STATE_COLUMNS = [
     ("currency", "string"),
 ]
 
+#: Fixed column lists of instrument, tick and position state, as monitoring reads them.
+SYMBOL_STATE_COLUMNS = [
+    ("symbol", "string"), ("point", "double"), ("digits", "int"), ("trade_contract_size", "double"),
+    ("volume_min", "double"), ("volume_max", "double"), ("volume_step", "double"),
+    ("trade_tick_size", "double"), ("trade_tick_value", "double"), ("currency_profit", "string"),
+    ("currency_margin", "string"), ("trade_stops_level", "int"), ("filling_mode", "int"),
+    ("trade_exemode", "string"),
+]
+TICK_STATE_COLUMNS = [
+    ("symbol", "string"), ("time", "timestamp"), ("bid", "double"), ("ask", "double"),
+    ("last", "double"), ("volume", "bigint"),
+]
+POSITION_STATE_COLUMNS = [
+    ("ticket", "bigint"), ("time", "timestamp"), ("type", "int"), ("symbol", "string"),
+    ("volume", "double"), ("price_open", "double"), ("price_current", "double"), ("sl", "double"),
+    ("tp", "double"), ("swap", "double"), ("profit", "double"), ("magic", "bigint"), ("comment", "string"),
+]
+
 POSITION_SNAPSHOT_COLUMNS = [
     "login", "ticket", "position_id", "symbol", "type", "volume", "price_open",
     "price_current", "profit", "swap", "comment", "magic",
@@ -109,14 +127,29 @@ def state_gauges(accounts: DataFrame, positions: DataFrame) -> DataFrame:
     return wide.select("login", *values).unpivot("login", names, "gauge", "value")
 
 
-def stable_state_columns(accounts: DataFrame, columns=ACCOUNT_STATE_COLUMNS) -> DataFrame:
-    """A fixed column list: present columns copied, absent ones NULL of the declared type."""
-    have = set(accounts.columns)
-    return accounts.select(
-        *[
-            (F.col(name).cast(t) if name in have else F.lit(None).cast(t)).alias(name)
-            for name, t in columns
-        ]
+def stable_state_columns(
+    state: DataFrame, columns=ACCOUNT_STATE_COLUMNS, keep_extra: bool = False
+) -> DataFrame:
+    """A fixed column list: present columns copied, absent ones NULL of the declared type.
+
+    Use the account, symbol, tick or position list. With ``keep_extra`` (as for
+    positions) columns outside the list follow in their own order.
+    """
+    have = set(state.columns)
+    fixed = [name for name, _ in columns]
+    cols = [
+        (F.col(name).cast(t) if name in have else F.lit(None).cast(t)).alias(name)
+        for name, t in columns
+    ]
+    if keep_extra:
+        cols += [F.col(c) for c in state.columns if c not in fixed]
+    return state.select(*cols)
+
+
+def account_series(runs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Balance and equity per account over time, from successful runs, for dashboards."""
+    return snapshot_view(accounts, runs).select(
+        "login", "time", "run_id", "balance", "equity", "margin", "margin_free"
     )
 
 

@@ -57,3 +57,29 @@ def read_export(spark: SparkSession, path: str, schema: str, fmt: str | None = N
     if kind == "json":
         return reader.json(path)
     return reader.parquet(path)
+
+
+#: Write modes by the names the collection tools use.
+WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    if_exists: str = "fail",
+    partition_by: list[str] | None = None,
+) -> bool:
+    """Write a Parquet table: ``append``, ``replace`` or ``fail`` if it exists.
+
+    A frame without columns is skipped (returns False). Keep-last deduplication
+    on write is the history store's job (:class:`marketlake.sources.store.HistoryStore`).
+    """
+    if if_exists not in WRITE_MODES:
+        raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}, not {if_exists!r}")
+    if not df.columns:
+        return False
+    writer = df.write.mode(WRITE_MODES[if_exists])
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

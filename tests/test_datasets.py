@@ -66,3 +66,27 @@ def test_export_round_trip(spark, ext):
     got = [tuple(r) for r in back.collect()]
     want = [tuple(r) for r in deals.select(*cols).collect()]
     assert_same_rows(got, want, ext)
+
+
+def test_write_table_modes(spark):
+    path = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/t"
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert files.write_table(df, path, "fail")
+    with pytest.raises(Exception):
+        files.write_table(df, path, "fail")
+    files.write_table(df, path, "append")
+    assert spark.read.parquet(path).count() == 4
+    files.write_table(df, path, "replace")
+    assert spark.read.parquet(path).count() == 2
+    assert files.write_table(spark.createDataFrame([], "struct<>"), path + "2", "fail") is False
+
+
+def test_fixed_state_columns_fill_missing_and_keep_extras(spark):
+    from marketlake.operators import snapshots
+
+    pos = spark.createDataFrame([(1, "EURUSD", 0.1, "x")], "ticket bigint, symbol string, volume double, note string")
+    out = snapshots.stable_state_columns(pos, snapshots.POSITION_STATE_COLUMNS, keep_extra=True)
+    names = [n for n, _ in snapshots.POSITION_STATE_COLUMNS]
+    assert out.columns == names + ["note"]
+    row = out.first()
+    assert row["magic"] is None and row["volume"] == 0.1
