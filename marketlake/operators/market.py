@@ -16,6 +16,11 @@ over all of a hot key's events:
    inside their (key, bucket) partition.
 
 The answer is the greater of (2) and (3).
+
+The bucket width trades the two windows against each other: (3) holds one
+bucket of a key's events per task (a minute of even the busiest symbol), while
+(2) holds one row per bucket of a key's whole span (about 130,000 per quarter
+at one minute), which stays small whatever the data volume.
 """
 
 from __future__ import annotations
@@ -68,7 +73,7 @@ def asof_latest(
     order: Sequence[str],
     values: Sequence[str],
     probe_id: str,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 60,
     prefix: str = "",
 ) -> DataFrame:
     """For each probe, the newest event of its key with ``event_time <= probe_time``.
@@ -138,7 +143,7 @@ def attach_market_state(
     ticks: DataFrame,
     symbols: DataFrame,
     accounts: DataFrame,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Each request with the quote, spec and account state in force at its time.
 

@@ -102,12 +102,20 @@ def order_margin(
     return j.select("request_id", F.when(error.isNull(), m).alias("margin"), error.alias("error"))
 
 
-def _instrument_list(per_symbol: DataFrame, fields: Sequence[str]) -> Column:
+#: Largest instrument list carried to every account as one value.
+MAX_INSTRUMENTS = 200_000
+
+
+def _instrument_list(per_symbol: DataFrame, fields: Sequence[str], symbols: DataFrame) -> Column:
     """All instruments as one array, as a scalar subquery.
 
-    The list holds one entry per instrument of the (fixed-size) spec table, so it
-    is bounded by the broker's instrument universe, never by trading volume.
+    The list holds at most one entry per instrument of the spec table, so it is
+    bounded by the broker's instrument universe, never by trading volume. That
+    bound is checked on the (small) spec table before the list is built.
     """
+    n = symbols.select("symbol").distinct().count()
+    if n > MAX_INSTRUMENTS:
+        raise ValueError(f"{n} instruments exceed the per-account list bound of {MAX_INSTRUMENTS}")
     return per_symbol.select(F.collect_list(F.struct(*fields)).alias("v")).scalar()
 
 
@@ -121,7 +129,7 @@ def minimum_margins(
     mkt = market_table(symbols, ticks).where(
         F.col("bid").isNotNull() & F.col("volume_min").isNotNull()
     )
-    inst = _instrument_list(mkt, ["symbol", "volume_min", "trade_contract_size", "bid", "ask"])
+    inst = _instrument_list(mkt, ["symbol", "volume_min", "trade_contract_size", "bid", "ask"], symbols)
     rows = accounts.select("login", "currency", "leverage", F.explode(inst).alias("i"))
     lev = F.col("leverage")
     return rows.select(
@@ -319,7 +327,7 @@ def margin_and_volume(
         F.col("bid").isNotNull() & F.col("volume_min").isNotNull()
     )
     inst = _instrument_list(
-        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"]
+        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"], symbols
     )
     available = F.greatest(F.coalesce(F.col("margin_free"), F.lit(0.0)), F.lit(0.0)) * (1.0 - preserved_margin_ratio)
     rows = accounts.select(
@@ -347,7 +355,7 @@ def volume_by_margin_table(
     """Largest tradable volume per account, instrument and side whose margin fits the free margin."""
     mkt = market_table(symbols, ticks).where(F.col("bid").isNotNull() & F.col("volume_min").isNotNull())
     inst = _instrument_list(
-        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"]
+        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"], symbols
     )
     budget = F.greatest(F.coalesce(F.col("margin_free"), F.lit(0.0)), F.lit(0.0))
     sides = F.array(F.lit("BUY"), F.lit("SELL"))
