@@ -115,3 +115,39 @@ def ts_column(c: str | Column) -> Column:
 def utc_day(c: str | Column) -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def float_text(c: str | Column) -> Column:
+    """A double as JSON number text in the common shortest-repr style.
+
+    Plain notation for ``1e-4 <= |x| < 1e16`` (``13377513.33``, ``0.0001``,
+    ``1000.0``), otherwise ``1e+16`` / ``1.5e-05`` notation. Spark's own text
+    switches to exponents outside ``[1e-3, 1e7)``, so its exponent form is
+    rewritten from the mantissa digits. NULL stays NULL.
+    """
+    x = col(c).cast("double")
+    s = x.cast("string")
+    has_exp = F.instr(s, "E") > 0
+    mant = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    neg = F.startswith(mant, F.lit("-"))
+    mabs = F.regexp_replace(mant, "^-", "")
+    digits = F.regexp_replace(mabs, r"\.", "")
+    trimmed_digits = F.regexp_replace(digits, "0+$", "")
+    sig = F.when(trimmed_digits == "", F.lit("0")).otherwise(trimmed_digits)
+    int_part = F.rpad(sig, exp + 1, "0")
+    frac = F.substring(sig, exp + 2, 400)
+    big_plain = F.concat(int_part, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
+    small_plain = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), sig)
+    plain = F.when(exp >= 0, big_plain).otherwise(small_plain)
+    mant_short = F.regexp_replace(mabs, r"\.0$", "")
+    sci = F.format_string("%se%+03d", mant_short, exp)
+    body = F.when(~has_exp, mabs).when((exp >= -4) & (exp < 16), plain).otherwise(sci)
+    return F.when(x.isNotNull(), F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body))
+
+
+def json_text(c: str | Column) -> Column:
+    """A string as a JSON string literal (quotes and backslashes escaped); NULL as ``null``."""
+    v = col(c).cast("string")
+    escaped = F.regexp_replace(F.regexp_replace(v, r"\\", r"\\\\"), '"', '\\\\"')
+    return F.when(v.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), escaped, F.lit('"')))

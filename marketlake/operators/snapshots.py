@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_finite, not_empty
+from marketlake.functions.columns import float_text, is_finite, json_text, not_empty
 from marketlake.operators.dedup import latest_by
 from marketlake.session import cut_lineage
 
@@ -165,25 +165,33 @@ def status_summary(accounts: DataFrame, deals: DataFrame) -> DataFrame:
         .agg(F.count_distinct("symbol").alias("symbol_count"))
     )
 
-    def clean(c: str) -> F.Column:
-        return F.when(is_finite(c), F.col(c))
-
-    state = F.struct(
-        clean("balance").alias("balance"),
-        F.col("currency").alias("currency"),
-        clean("equity").alias("equity"),
-        F.col("leverage").alias("leverage"),
-        F.col("login").alias("login"),
-        clean("margin").alias("margin"),
-        clean("margin_free").alias("margin_free"),
-        clean("margin_level").alias("margin_level"),
-    )
+    def number(c: str) -> F.Column:
+        return F.coalesce(float_text(F.when(is_finite(c), F.col(c))), F.lit("null"))
+
+    def integer(c: str) -> F.Column:
+        return F.coalesce(F.col(c).cast("bigint").cast("string"), F.lit("null"))
+
+    # Keys in ascending order, no spaces; numbers in shortest-repr style.
+    fields = [
+        ("balance", number("balance")),
+        ("currency", json_text("currency")),
+        ("equity", number("equity")),
+        ("leverage", integer("leverage")),
+        ("login", integer("login")),
+        ("margin", number("margin")),
+        ("margin_free", number("margin_free")),
+        ("margin_level", number("margin_level")),
+    ]
+    parts = []
+    for i, (key, value) in enumerate(fields):
+        parts += [F.lit(("{" if i == 0 else ",") + f'"{key}":'), value]
+    state = F.concat(*parts, F.lit("}"))
     return accounts.join(counts, "login", "left").select(
         "login",
         "server",
         "currency",
         F.coalesce(F.col("symbol_count"), F.lit(0)).cast("bigint").alias("symbol_count"),
-        F.to_json(state, {"ignoreNullFields": "false"}).alias("account_json"),
+        state.alias("account_json"),
     )
 
 

@@ -157,3 +157,51 @@ def test_tick_clock_correction(spark):
     out = clock.normalize_tick_clock(obs, cal).collect()
     assert {r["status"] for r in out} == {"ok"}
     assert sorted(r["time_utc"] for r in out) == [h, h + 1, h + 2]
+
+
+def test_status_summary_json_is_compact_sorted_and_python_styled(spark):
+    import json
+
+    from marketlake.operators import snapshots
+
+    acc = spark.createDataFrame(
+        [(7, "srv", "USD", 100, 13377513.33, float("nan"), None, 0.04, 1e-05)],
+        "login bigint, server string, currency string, leverage int, balance double, equity double, "
+        "margin double, margin_free double, margin_level double",
+    )
+    deals = spark.createDataFrame([(7, "EURUSD"), (7, ""), (7, None), (7, "EURUSD"), (7, "GBPUSD")],
+                                  "login bigint, symbol string")
+    row = snapshots.status_summary(acc, deals).first()
+    want = json.dumps(
+        {"balance": 13377513.33, "currency": "USD", "equity": None, "leverage": 100, "login": 7,
+         "margin": None, "margin_free": 0.04, "margin_level": 1e-05},
+        sort_keys=True, separators=(",", ":"),
+    )
+    assert row["account_json"] == want
+    assert row["symbol_count"] == 2
+
+
+def test_status_summary_matches_python_json_on_stored_accounts(spark):
+    import json
+    import math
+
+    import pandas as pd
+
+    from marketlake.plans import snapshots as snapshot_jobs
+    from tests.frames import data_dir
+
+    base = data_dir("sf0.1")
+    got = {r["login"]: r["account_json"] for r in snapshot_jobs.status_summary(spark, base).collect()}
+    acc = pd.read_parquet(f"{base}/accounts.parquet")
+
+    def num(v):
+        return None if v is None or (isinstance(v, float) and not math.isfinite(v)) else float(v)
+
+    for rec in acc.to_dict("records"):
+        obj = {
+            "balance": num(rec["balance"]), "currency": rec["currency"], "equity": num(rec["equity"]),
+            "leverage": None if pd.isna(rec["leverage"]) else int(rec["leverage"]), "login": int(rec["login"]),
+            "margin": num(rec["margin"]), "margin_free": num(rec["margin_free"]),
+            "margin_level": num(rec["margin_level"]),
+        }
+        assert got[rec["login"]] == json.dumps(obj, sort_keys=True, separators=(",", ":"))
