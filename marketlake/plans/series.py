@@ -243,3 +243,22 @@ LATEST_TICK_SQL = """
 SELECT symbol, time_msc, bid, ask, last, volume FROM ticks WHERE time_msc IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time_msc DESC, _batch DESC, _seq DESC) = 1
 """
+
+#: Timeframe names per code, as SQL.
+TIMEFRAME_NAME_SQL = """
+CASE WHEN timeframe IN (1,2,3,4,5,6,10,12,15,20,30) THEN 'M' || timeframe
+     WHEN timeframe IN (16385,16386,16387,16388,16390,16392,16396) THEN 'H' || (timeframe - 16384)
+     WHEN timeframe = 16408 THEN 'D1' WHEN timeframe = 32769 THEN 'W1' WHEN timeframe = 49153 THEN 'MN1'
+     ELSE CAST(timeframe AS VARCHAR) END
+"""
+
+RATE_GAPS_ALL_SQL = f"""
+SELECT symbol, timeframe, {TIMEFRAME_NAME_SQL} AS name, granularity_seconds, prev_time, gap_start, gap_end,
+  missing_intervals
+FROM ({RATE_GAPS_SQL})
+"""
+
+RESOLVE_TIMEFRAMES_SQL = f"""
+SELECT timeframe, {TIMEFRAME_NAME_SQL} AS name, CAST({GRANULARITY_SQL} AS BIGINT) AS seconds
+FROM (SELECT DISTINCT timeframe FROM rates)
+"""
