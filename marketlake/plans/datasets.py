@@ -66,6 +66,13 @@ def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+VALIDATE_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{k}' AS kind, CAST([] AS VARCHAR[]) AS missing, true AS valid, "
+    f"count(*) AS rows FROM {t}"
+    for t, k in TABLE_KINDS.items()
+)
+
+
 def normalize_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Epoch-second columns of runs and clock polls as UTC instants."""
     t = Tables(spark, base_dir)

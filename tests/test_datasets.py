@@ -90,3 +90,18 @@ def test_fixed_state_columns_fill_missing_and_keep_extras(spark):
     assert out.columns == names + ["note"]
     row = out.first()
     assert row["magic"] is None and row["volume"] == 0.1
+
+
+def test_published_reports_hold_the_report_rows(spark):
+    from marketlake.operators import publish, reports
+    from marketlake.sources.tables import Tables
+
+    t = Tables(spark, data_dir("odd"))
+    target = tempfile.mkdtemp(prefix="publish-", dir="/tmp")
+    catalog = {r["report"]: r for r in publish.publish_reports(spark, t, target).collect()}
+    assert set(catalog) == set(publish.report_builders(t))
+    assert catalog["positions_reconstructed"]["rows"] == reports.positions_reconstructed(
+        reports.latest_deals(t.history_deals)).count()
+    assert catalog["cash_events"]["rows"] == reports.cash_events(t.history_deals).count()
+    with pytest.raises(Exception):
+        publish.publish_reports(spark, t, target)  # the same version is never overwritten
