@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import float_text, is_finite, json_text, not_empty
 from marketlake.operators.dedup import latest_by
-from marketlake.session import cut_lineage
+from marketlake.session import cut_lineage, path_exists
 
 ACCOUNT_STATE_COLUMNS = [
     ("login", "bigint"),
@@ -214,10 +214,9 @@ def append_snapshot_run(
     """
     spark = accounts.sparkSession
     runs_path = f"{store_dir}/snapshot_runs"
-    try:
+    base = None
+    if path_exists(spark, runs_path):
         base = spark.read.parquet(runs_path).agg(F.max("run_id")).first()[0]
-    except Exception:  # no store yet
-        base = None
     base = 0 if base is None else int(base)
     logins = accounts.select("login").distinct()
     run_ids = cut_lineage(

@@ -100,3 +100,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of one Parquet file or directory per table."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import utc_day
 from marketlake.operators.dedup import keep_one
+from marketlake.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,9 @@ class HistoryStore:
         """The newest committed manifest; remembered after this object's own merges."""
         if self._known is not None:
             return self._known
-        try:
-            m = self.spark.read.parquet(f"{self.path}/_manifest")
-        except Exception:  # store not created yet
+        if not path_exists(self.spark, f"{self.path}/_manifest"):
             return 0, {}
+        m = self.spark.read.parquet(f"{self.path}/_manifest")
         latest = m.agg(F.max("version")).first()[0]
         if latest is None:
             return 0, {}
@@ -107,6 +107,16 @@ class HistoryStore:
         df = self.spark.read.option("basePath", self.path).parquet(*paths)
         return df.drop("v")
 
+    def newest_time(self, time_col: str):
+        """The greatest ``time_col`` in the store, reading only its newest day."""
+        _, days = self._manifest()
+        dated = sorted(d for d in days if d != "none")
+        if not dated:
+            return None
+        newest = dated[-1]
+        path = f"{self.path}/v={days[newest]}/_day={newest}"
+        return self.spark.read.parquet(path).agg(F.max(time_col)).first()[0]
+
     # --------------------------------------------------------------- merge
     def merge(self, delivered: DataFrame) -> int:
         """Merge one delivery, keeping the last arrival per key. Returns the new version."""

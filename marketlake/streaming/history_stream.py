@@ -26,8 +26,7 @@ TIME_COLUMN = {"history_deals": "time", "history_orders": "time_setup", "rates":
 
 def _log_batch(spark: SparkSession, store: HistoryStore, batch: DataFrame, batch_id: int, log_path: str) -> None:
     time_col = TIME_COLUMN[store.kind]
-    current = store.read()
-    cursor = current.agg(F.max(time_col)).first()[0] if current is not None else None
+    cursor = store.newest_time(time_col)
     stats = batch.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col(time_col) < F.lit(cursor), 1)).alias("behind_cursor")
