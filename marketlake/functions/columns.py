@@ -7,7 +7,6 @@ code generation and never leave the JVM.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,10 +67,6 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.unix_seconds(col(c).cast("timestamp"))
 
 
-def arrival_order(prefix: Iterable[str | Column] = ()) -> list[Column]:
-    """Sort expressions for 'newest arrival first': ``(_batch, _seq)`` descending."""
-    return [*(col(p) for p in prefix), F.col("_batch").desc(), F.col("_seq").desc()]
-
 
 def not_empty(c: str | Column) -> Column:
     """True for a non-NULL, non-empty string."""
@@ -107,10 +102,6 @@ def ts_literal(value: str) -> Column:
     return F.lit(utc_text(value)).cast("timestamp")
 
 
-def ts_column(c: str | Column) -> Column:
-    """A text column of ISO times read as UTC instants, whatever the session time zone."""
-    return F.concat(F.regexp_replace(col(c), "T", " "), F.lit("+00:00")).cast("timestamp")
-
 
 def utc_day(c: str | Column) -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""

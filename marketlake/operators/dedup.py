@@ -110,3 +110,27 @@ def top_k(
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def dedup_history(
+    df: DataFrame,
+    kind: str,
+    scopes: Sequence[Column] | None = None,
+    keep: str = "last",
+) -> DataFrame:
+    """Keep the last (or first) arrival per dataset key, inside the given scopes only.
+
+    The key is the first candidate of ``kind`` whose columns all exist; without
+    one the table is returned unchanged. ``scopes`` are predicates (for example
+    the series and time range just written); rows outside every scope are left
+    as they are. No scope means the whole table.
+    """
+    key = dedup_key(kind, df.columns)
+    if key is None:
+        return df
+    if not scopes:
+        return keep_one(df, key, keep=keep)
+    scope = scopes[0]
+    for extra in scopes[1:]:
+        scope = scope | extra
+    return keep_one_in_scope(df, key, scope, keep=keep)

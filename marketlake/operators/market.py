@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import finite_positive, is_finite_positive, trimmed
+from marketlake.functions.columns import is_finite_positive, trimmed
 from marketlake.operators.dedup import latest_by
 
 QUOTE_ORDER = ["time_msc", "_batch", "_seq"]
@@ -207,9 +207,3 @@ def attach_market_state(
         .withColumnRenamed("spec_digits", "digits")
         .withColumnRenamed("spec_trade_contract_size", "trade_contract_size")
     )
-
-
-def quote_price(side_col: str = "order_side") -> F.Column:
-    """Ask for BUY, bid for SELL, else NULL."""
-    side = F.col(side_col)
-    return F.when(side == "BUY", finite_positive("ask")).when(side == "SELL", finite_positive("bid"))

@@ -161,9 +161,3 @@ def canonical_time_text(ts: Column) -> Column:
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     frac = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.when(ts.isNotNull(), F.concat(whole, frac, F.lit("+00:00")))
-
-
-def normalize_symbol_column(c: str | Column) -> Column:
-    """A requested symbol with surrounding white space removed; empty becomes NULL."""
-    s = F.regexp_replace(col(c), r"^\s+|\s+$", "")
-    return F.when(s != "", s)

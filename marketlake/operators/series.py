@@ -306,18 +306,26 @@ def ticks_from(ticks: DataFrame, date: str, count: int, cls: str = "ALL") -> Dat
     return top_k(rows, ["symbol"], tick_order(False), count).withColumn("rank", F.col("rank").cast("int"))
 
 
-def recent_ticks(ticks: DataFrame, seconds: float, count: int = 10000) -> DataFrame:
+def recent_ticks(
+    ticks: DataFrame, seconds: float, count: int = 10000, end: str | None = None
+) -> DataFrame:
     """The newest ``count`` ticks per symbol within ``seconds`` of its last tick.
 
-    The window ends at each symbol's greatest ``time_msc`` (a per-symbol
-    aggregate joined back; Spark broadcasts it at run time when it is small).
-    ``count <= 0`` keeps the whole window.
+    By default the window ends at each symbol's greatest ``time_msc`` (a
+    per-symbol aggregate joined back; Spark broadcasts it at run time when it is
+    small); with ``end`` every symbol's window ends there instead. ``count <= 0``
+    keeps the whole window.
     """
+    if not seconds > 0:
+        raise ValueError("the window length must be positive")
     valid = ticks.where(F.col("time_msc").isNotNull())
-    ends = valid.groupBy("symbol").agg(F.max("time_msc").alias("__end"))
-    window = valid.join(ends, "symbol").where(
-        F.col("time_msc") >= F.col("__end") - F.make_dt_interval(secs=F.lit(float(seconds)))
-    ).drop("__end")
+    span = F.make_dt_interval(secs=F.lit(float(seconds)))
+    if end is not None:
+        stop = ts_literal(end)
+        window = valid.where((F.col("time_msc") <= stop) & (F.col("time_msc") >= stop - span))
+    else:
+        ends = valid.groupBy("symbol").agg(F.max("time_msc").alias("__end"))
+        window = valid.join(ends, "symbol").where(F.col("time_msc") >= F.col("__end") - span).drop("__end")
     w = Window.partitionBy("symbol").orderBy(*tick_order(True))
     ranked = window.withColumn("rank", F.row_number().over(w).cast("int"))
     if count > 0:

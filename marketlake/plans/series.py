@@ -8,7 +8,6 @@ the stored tables; the test suite checks the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import series
 from marketlake.sources.tables import Tables

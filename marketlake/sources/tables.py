@@ -91,3 +91,31 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def scan_dataset(
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    fmt: str = "parquet",
+    symbol: str | None = None,
+    timeframe: int | None = None,
+) -> DataFrame:
+    """Read an exported dataset file (Parquet, CSV with header, or JSON Lines) and normalise it.
+
+    The declared schema of ``kind`` is applied on read, so column types do not
+    depend on the exporter; times become UTC instants and required columns are
+    checked (see :func:`marketlake.operators.normalize.normalize_dataset`).
+    """
+    from marketlake.operators.normalize import normalize_dataset
+
+    reader = spark.read.schema(SCHEMAS[kind]) if kind in SCHEMAS else spark.read
+    if fmt == "parquet":
+        df = reader.parquet(path)
+    elif fmt == "csv":
+        df = reader.option("header", "true").csv(path)
+    elif fmt == "json":
+        df = reader.json(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+    return normalize_dataset(df, kind, symbol=symbol, timeframe=timeframe)

@@ -105,3 +105,34 @@ def test_published_reports_hold_the_report_rows(spark):
     assert catalog["cash_events"]["rows"] == reports.cash_events(t.history_deals).count()
     with pytest.raises(Exception):
         publish.publish_reports(spark, t, target)  # the same version is never overwritten
+
+
+def test_scan_dataset_reads_each_format(spark):
+    from marketlake.sources.tables import scan_dataset
+
+    deals = spark.read.schema(SCHEMAS["history_deals"]).parquet(f"{data_dir('odd')}/history_deals.parquet")
+    root = tempfile.mkdtemp(prefix="scan-", dir="/tmp")
+    files.export_frame(deals, f"{root}/d.json")
+    files.export_frame(deals, f"{root}/d.parquet")
+    a = scan_dataset(spark, f"{root}/d.json", "history_deals", "json")
+    b = scan_dataset(spark, f"{root}/d.parquet", "history_deals")
+    assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()], "json vs parquet")
+
+
+def test_timeframe_helpers(spark):
+    from marketlake.functions import timeframes as tf
+
+    assert tf.parse_timeframe("h1") == 16385 and tf.parse_timeframe(16408) == 16408
+    assert tf.parse_timeframe("MN1") == 49153
+    with pytest.raises(ValueError):
+        tf.parse_timeframe(42)
+    assert tf.timeframe_table(spark).count() == 21
+    df = spark.createDataFrame([("rate_EURUSD__m15",), ("rate_EURUSD__eurusd_h4",), ("rate_X__mn1",)], "n string")
+    got = [r[0] for r in df.select(tf.infer_series_seconds(F.col("n"))).collect()]
+    assert got == [900, 14400, None]
+
+
+def test_canonical_time_text(spark):
+    df = spark.createDataFrame([("2024-01-01T03:00:00+03:00",), ("1704067200.25",)], "v string")
+    out = [r[0] for r in df.select(normalize.canonical_time_text(normalize.parse_mixed_times(F.col("v")))).collect()]
+    assert out == ["2024-01-01T00:00:00+00:00", "2024-01-01T00:00:00.250000+00:00"]

@@ -78,3 +78,14 @@ def test_run_stats_new_and_redelivered(spark):
     out = {r["_batch"]: r for r in ingest.ingest_run_stats(spark.createDataFrame(rows, DEAL_DDL)).collect()}
     assert (out[1]["rows"], out[1]["new_keys"], out[1]["redelivered"]) == (2, 2, 0)
     assert (out[2]["rows"], out[2]["new_keys"], out[2]["redelivered"]) == (2, 1, 1)
+
+
+def test_dedup_history_picks_key_and_respects_scope(spark):
+    rows = [(1, 7, _day(1), 0, "X", 1, 1), (1, 7, _day(1), 0, "X", 2, 1), (2, 7, _day(9), 0, "X", 1, 2),
+            (2, 7, _day(9), 0, "X", 3, 2)]
+    df = spark.createDataFrame(rows, DEAL_DDL)
+    whole = dedup.dedup_history(df, "history_deals")
+    assert sorted((r["ticket"], r["_batch"]) for r in whole.collect()) == [(1, 2), (2, 3)]
+    scoped = dedup.dedup_history(df, "history_deals", [F.col("time") >= F.lit(_day(5))])
+    assert sorted((r["ticket"], r["_batch"]) for r in scoped.collect()) == [(1, 1), (1, 2), (2, 3)]
+    assert dedup.dedup_history(df.drop("ticket"), "history_deals").count() == 4
