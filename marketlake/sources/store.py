@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import utc_day
 from marketlake.operators.dedup import keep_one
-from marketlake.session import path_exists
+from marketlake.session import list_dirs, path_exists
 
 
 @dataclass(frozen=True)
@@ -117,6 +117,19 @@ class HistoryStore:
         path = f"{self.path}/v={days[newest]}/_day={newest}"
         return self.spark.read.parquet(path).agg(F.max(time_col)).first()[0]
 
+    def _next_version(self, committed: int) -> int:
+        """A version number above every folder ever started, committed or not.
+
+        A merge that died after writing data but before its manifest leaves an
+        unreferenced folder; the next merge must not reuse its number.
+        """
+        used = [committed]
+        for name in list_dirs(self.spark, self.path) + list_dirs(self.spark, f"{self.path}/_manifest"):
+            key, _, num = name.partition("=")
+            if key in ("v", "version") and num.isdigit():
+                used.append(int(num))
+        return max(used) + 1
+
     # --------------------------------------------------------------- merge
     def merge(self, delivered: DataFrame) -> int:
         """Merge one delivery, keeping the last arrival per key. Returns the new version."""
@@ -125,7 +138,7 @@ class HistoryStore:
         for name, expr in spec.extra_keys.items():
             incoming = incoming.withColumn(name, expr)
         version, days = self._manifest()
-        new_version = version + 1
+        new_version = self._next_version(version)
 
         touched = incoming.select("_day").distinct()
         if days:

@@ -89,3 +89,16 @@ def test_dedup_history_picks_key_and_respects_scope(spark):
     scoped = dedup.dedup_history(df, "history_deals", [F.col("time") >= F.lit(_day(5))])
     assert sorted((r["ticket"], r["_batch"]) for r in scoped.collect()) == [(1, 1), (1, 2), (2, 3)]
     assert dedup.dedup_history(df.drop("ticket"), "history_deals").count() == 4
+
+
+def test_merge_after_an_interrupted_merge(spark):
+    path = tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals"
+    store = HistoryStore(spark, path, "history_deals")
+    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1)], DEAL_DDL))
+    # A merge that wrote its data folder but died before committing the manifest.
+    spark.createDataFrame([(9, 7, _day(2), 0, "X", 2, 1)], DEAL_DDL).write.parquet(f"{path}/v=2/_day=d2024-01-02")
+    fresh = HistoryStore(spark, path, "history_deals")
+    assert sorted(r["ticket"] for r in fresh.read().collect()) == [1]
+    fresh.merge(spark.createDataFrame([(2, 7, _day(3), 0, "X", 3, 1)], DEAL_DDL))
+    assert fresh.version() == 3
+    assert sorted(r["ticket"] for r in fresh.read().collect()) == [1, 2]
