@@ -214,10 +214,14 @@ def append_snapshot_run(
     """
     spark = accounts.sparkSession
     runs_path = f"{store_dir}/snapshot_runs"
-    base = None
-    if path_exists(spark, runs_path):
-        base = spark.read.parquet(runs_path).agg(F.max("run_id")).first()[0]
-    base = 0 if base is None else int(base)
+    # Ids start above every id in use, including children of a run that died
+    # before its run row was written, so such orphans never join a new run.
+    base = 0
+    for table in ("snapshot_runs", "account_snapshots", "position_snapshots"):
+        path = f"{store_dir}/{table}"
+        if path_exists(spark, path):
+            top = spark.read.parquet(path).agg(F.max("run_id")).first()[0]
+            base = max(base, int(top or 0))
     logins = accounts.select("login").distinct()
     run_ids = cut_lineage(
         logins.withColumn("run_id", F.monotonically_increasing_id() + F.lit(base + 1))

@@ -39,3 +39,21 @@ def test_failed_runs_stay_invisible(spark):
     assert [r["run_id"] for r in snapshots.snapshot_view(pos, runs).collect()] == [2]
     series = snapshots.open_profit_series(runs, pos).collect()
     assert [(r["symbol"], r["profit"]) for r in series] == [("EURUSD", 2.0)]
+
+
+def test_orphaned_children_never_join_a_later_run(spark):
+    base = data_dir("odd")
+    accounts = spark.read.parquet(f"{base}/accounts.parquet")
+    positions = spark.read.parquet(f"{base}/positions.parquet")
+    store = tempfile.mkdtemp(prefix="snapshots-", dir="/tmp")
+    # Children of a run that died before its run row was written (made up for the test).
+    orphan = positions.limit(3).select(
+        F.lit(5).cast("bigint").alias("run_id"), "login", "ticket", F.col("identifier").alias("position_id"),
+        "symbol", "type", "volume", "price_open", "price_current", "profit", "swap", "comment", "magic",
+    )
+    orphan.write.parquet(f"{store}/position_snapshots")
+    snapshots.append_snapshot_run(accounts, positions, store, 1_780_000_000)
+    runs = spark.read.parquet(f"{store}/snapshot_runs")
+    assert runs.agg(F.min("run_id")).first()[0] > 5
+    view = snapshots.snapshot_view(spark.read.parquet(f"{store}/position_snapshots"), runs)
+    assert view.where("run_id = 5").count() == 0
