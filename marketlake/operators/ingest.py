@@ -107,20 +107,26 @@ def collect_rows(
     symbols: Sequence[str],
     start: str,
     end: str,
+    orders: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Bars and trade deals of the listed symbols in ``[start, end]``; no deduplication.
+    """Bars and trade deals (and optionally past orders) of the listed symbols in ``[start, end]``.
 
-    Every delivered copy is kept and cash events are not collected. An inverted
+    No deduplication: every delivered copy is kept. Cash events are not
+    collected. Orders are placed in the range by ``time_setup``. An inverted
     range is an error.
     """
     check_range(start, end)
     lo, hi = ts_literal(start), ts_literal(end)
     in_range = (F.col("time") >= lo) & (F.col("time") <= hi)
     listed = F.col("symbol").isin(list(symbols))
-    return {
+    parts = {
         "rates": rates.where(listed & in_range),
         "history_deals": deals.where(listed & in_range & is_trade("type")),
     }
+    if orders is not None:
+        setup = F.col("time_setup")
+        parts["history_orders"] = orders.where(listed & (setup >= lo) & (setup <= hi))
+    return parts
 
 
 def write_collected(parts: Mapping[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> None:

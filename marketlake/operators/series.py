@@ -271,8 +271,14 @@ def rate_targets(symbols: DataFrame, timeframes: Sequence[int]) -> DataFrame:
 # ---------------------------------------------------------------- ticks
 
 
-def tick_class(cls: str) -> Column:
-    """Tick class predicate: ALL, INFO (valid bid or ask) or TRADE (valid last)."""
+def tick_class(cls: str, flags_mask: int | None = None) -> Column:
+    """Tick class predicate: ALL, INFO (valid bid or ask) or TRADE (valid last).
+
+    With ``flags_mask`` the class is instead any tick whose ``flags`` share a bit
+    with the mask (2 bid, 4 ask, 8 last, 16 volume, 32 buy, 64 sell).
+    """
+    if flags_mask is not None:
+        return F.coalesce(F.col("flags").bitwiseAND(int(flags_mask)) != 0, F.lit(False))
     key = cls.upper()
     if key == "ALL":
         return F.lit(True)
@@ -284,7 +290,12 @@ def tick_class(cls: str) -> Column:
 
 
 def ticks_range(
-    ticks: DataFrame, symbols: Sequence[str], start: str, end: str, cls: str = "ALL"
+    ticks: DataFrame,
+    symbols: Sequence[str],
+    start: str,
+    end: str,
+    cls: str = "ALL",
+    flags_mask: int | None = None,
 ) -> DataFrame:
     """Ticks of the listed symbols with event time in ``[start, end]``, of one class.
 
@@ -297,7 +308,7 @@ def ticks_range(
     in_range = ((F.col("time_msc") >= lo) & (F.col("time_msc") <= hi)) | (
         F.col("time_msc").isNull() & (F.col("time") >= lo) & (F.col("time") <= hi)
     )
-    return ticks.where(F.col("symbol").isin(list(symbols)) & in_range & tick_class(cls))
+    return ticks.where(F.col("symbol").isin(list(symbols)) & in_range & tick_class(cls, flags_mask))
 
 
 def ticks_from(ticks: DataFrame, date: str, count: int, cls: str = "ALL") -> DataFrame:

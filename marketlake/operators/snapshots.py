@@ -203,9 +203,12 @@ def append_snapshot_run(
     positions: DataFrame,
     store_dir: str,
     observed_at: int,
+    symbols: list[str] | None = None,
 ) -> DataFrame:
     """Record one monitoring run per account into the snapshot store at ``store_dir``.
 
+    With ``symbols`` only positions of those symbols (exact text) are recorded.
+
     Run ids are allocated above the store's current maximum and frozen with a
     reliable checkpoint before any table is written, so a retried task can never
     give the children and the run row different ids. Account and position rows
@@ -226,6 +229,8 @@ def append_snapshot_run(
     run_ids = cut_lineage(
         logins.withColumn("run_id", F.monotonically_increasing_id() + F.lit(base + 1))
     )
+    if symbols is not None:
+        positions = positions.where(F.col("symbol").isin(list(symbols)))
     status = "ok"
     error_text = None
     try:

@@ -86,3 +86,14 @@ def test_load_rate_series_newest_rows_and_target_errors(spark):
         series.load_rate_series(rates, [("EURUSD", 16385), ("EURUSD", 16385)], 5)
     with pytest.raises(series.SeriesError):
         series.load_rate_series(rates, [("NOPE", 1)], 5)
+
+
+def test_tick_flags_mask(spark):
+    ddl = "symbol string, time timestamp, time_msc timestamp, bid double, ask double, last double, flags int"
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("X", t, t, 1.0, 1.1, 0.0, 6), ("X", t, t, 0.0, 0.0, 1.05, 8), ("X", t, t, None, None, None, None)]
+    ticks = spark.createDataFrame(rows, ddl)
+    got = series.ticks_range(ticks, ["X"], "2024-01-01 00:00:00", "2024-01-01 00:00:01", flags_mask=8).count()
+    assert got == 1
+    assert series.ticks_range(ticks, ["X"], "2024-01-01 00:00:00", "2024-01-01 00:00:01", "TRADE").count() == 1
+    assert series.ticks_range(ticks, ["X"], "2024-01-01 00:00:00", "2024-01-01 00:00:01", "INFO").count() == 1
