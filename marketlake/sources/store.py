@@ -38,6 +38,8 @@ class StoreSpec:
     day_source: Column
     extra_keys: dict[str, Column] = field(default_factory=dict)
     key_may_move: bool = False
+    #: Order of rows inside each day's files, so Parquet statistics prune symbol and time filters.
+    cluster_by: tuple[str, ...] = ()
 
 
 def _day(c: Column) -> Column:
@@ -52,11 +54,13 @@ def _day(c: Column) -> Column:
 def store_spec(kind: str) -> StoreSpec:
     """Key and partition rule of a stored dataset kind."""
     if kind == "history_deals":
-        return StoreSpec(("login", "ticket"), F.col("time"), key_may_move=True)
+        return StoreSpec(("login", "ticket"), F.col("time"), key_may_move=True, cluster_by=("symbol", "time"))
     if kind == "history_orders":
-        return StoreSpec(("login", "ticket"), F.col("time_setup"), key_may_move=True)
+        return StoreSpec(
+            ("login", "ticket"), F.col("time_setup"), key_may_move=True, cluster_by=("symbol", "time_setup")
+        )
     if kind == "rates":
-        return StoreSpec(("symbol", "timeframe", "time"), F.col("time"))
+        return StoreSpec(("symbol", "timeframe", "time"), F.col("time"), cluster_by=("symbol", "timeframe", "time"))
     if kind == "ticks":
         # One row per (symbol, time_msc), or per (symbol, time) where time_msc is NULL.
         alt = F.when(F.col("time_msc").isNull(), F.col("time"))
@@ -64,6 +68,7 @@ def store_spec(kind: str) -> StoreSpec:
             ("symbol", "time_msc", "__alt_time"),
             F.coalesce(F.col("time_msc"), F.col("time")),
             extra_keys={"__alt_time": alt},
+            cluster_by=("symbol", "time_msc"),
         )
     raise ValueError(f"no store layout for {kind!r}")
 
@@ -162,9 +167,11 @@ class HistoryStore:
         # The days actually written are gathered while writing (one small set per task).
         seen = Observation(f"days_v{new_version}")
         merged = merged.observe(seen, F.collect_set("_day").alias("days"))
-        # Rows are already hash-partitioned by key; sorting by day inside each task
-        # lets the writer stream one day at a time without another shuffle.
-        merged.sortWithinPartitions("_day").write.mode("errorifexists").partitionBy("_day").parquet(out)
+        # Rows are already hash-partitioned by key; sorting by day (then series and
+        # time) inside each task lets the writer stream one day at a time without
+        # another shuffle and keeps row-group statistics tight.
+        ordered = merged.sortWithinPartitions("_day", *spec.cluster_by)
+        ordered.write.mode("errorifexists").partitionBy("_day").parquet(out)
         written = set(seen.get.get("days") or [])
         manifest = {d: v for d, v in days.items() if d not in touched_days}
         manifest.update({d: new_version for d in written})
