@@ -25,6 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from marketlake.operators.normalize import parse_mixed_times
+from marketlake.session import ensure_workers_import_package
 
 #: How each declared Spark type is read from a SQLite column.
 _SQLITE_CASTS = {"bigint": int, "int": int, "double": float, "string": str, "boolean": bool}
@@ -108,6 +109,7 @@ def _list_files(path: str) -> list[str]:
 
 def register(spark: SparkSession) -> None:
     """Register the ``history_db`` data source with the session."""
+    ensure_workers_import_package(spark)
     spark.dataSource.register(HistoryDbSource)
 
 

@@ -37,6 +37,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from marketlake.session import ensure_workers_import_package
+
 ROUNDING = 1800.0
 RESIDUAL = 5.0
 MAX_TICK_AGE = ROUNDING / 2
@@ -260,6 +262,7 @@ def stream_clock_state(
         "retry_seconds": float(retry_seconds),
         "round_gap_seconds": float(round_gap_seconds),
     }
+    ensure_workers_import_package(observations.sparkSession)
     cols = observations.select("server", "symbol", "tick_epoch", "host_epoch", "bid", "ask")
     if not observations.isStreaming:
         return cols.groupBy("server").applyInPandas(make_batch_function(params), OUTPUT_SCHEMA)
