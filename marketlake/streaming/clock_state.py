@@ -246,8 +246,11 @@ def stream_clock_state(
 ) -> DataFrame:
     """Per-poll clock verdicts from a streaming or batch DataFrame of polls.
 
-    A stream keeps each server's state between micro-batches; a batch runs the
-    same state machine over each server's polls at once, so both give the same rows.
+    A stream keeps each server's state between micro-batches, so a task only
+    ever holds one micro-batch of one server's polls; this is the form to run
+    continuously. A batch runs the same state machine over each server's polls
+    at once (the machine is sequential per server), which suits backfills of a
+    bounded period; both give the same rows.
     """
     if min_agreeing_samples < 2:
         raise ValueError("min_agreeing_samples must be at least 2")
