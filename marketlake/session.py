@@ -137,3 +137,45 @@ def ensure_workers_import_package(spark: SparkSession) -> None:
     parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in parts:
         env["PYTHONPATH"] = os.pathsep.join([*parts, root])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty if it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isFile()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file (metadata, not data)."""
+    hadoop_path, fs = _fs(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small text file at ``path``: written under a temporary name, then renamed.
+
+    Fails if ``path`` already exists, so two writers cannot both commit it.
+    """
+    hadoop_path, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(hadoop_path) or not fs.rename(tmp, hadoop_path):
+        raise FileExistsError(f"{path} already exists")

@@ -10,7 +10,7 @@ replayed delivery yields the same table (keep-last is idempotent).
 Layout::
 
     <store>/v=<n>/_day=<d yyyy-MM-dd|none>/part-*.parquet
-    <store>/_manifest/version=<n>/part-*.parquet   (columns: _day, v)
+    <store>/_manifest/v<n>.json   ({"version": n, "days": {day: version}})
 
 A merge shuffles only the rows of the touched days (plus the delivery); rows
 of other days stay where they are. When a key's time can change between
@@ -20,6 +20,7 @@ touched too, so no stale copy survives in another day.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import utc_day
 from marketlake.operators.dedup import keep_one
-from marketlake.session import list_dirs, path_exists
+from marketlake.session import commit_text, list_dirs, list_files, read_text
 
 
 @dataclass(frozen=True)
@@ -88,14 +89,15 @@ class HistoryStore:
         """The newest committed manifest; remembered after this object's own merges."""
         if self._known is not None:
             return self._known
-        if not path_exists(self.spark, f"{self.path}/_manifest"):
+        numbers = [
+            int(name[1:-5]) for name in list_files(self.spark, f"{self.path}/_manifest")
+            if name.startswith("v") and name.endswith(".json") and name[1:-5].isdigit()
+        ]
+        if not numbers:
             return 0, {}
-        m = self.spark.read.parquet(f"{self.path}/_manifest")
-        latest = m.agg(F.max("version")).first()[0]
-        if latest is None:
-            return 0, {}
-        rows = m.where(F.col("version") == latest).select("_day", "v").collect()
-        return int(latest), {r["_day"]: int(r["v"]) for r in rows}
+        latest = max(numbers)
+        doc = json.loads(read_text(self.spark, f"{self.path}/_manifest/v{latest}.json"))
+        return latest, {day: int(v) for day, v in doc["days"].items()}
 
     def version(self) -> int:
         return self._manifest()[0]
@@ -129,9 +131,9 @@ class HistoryStore:
         unreferenced folder; the next merge must not reuse its number.
         """
         used = [committed]
-        for name in list_dirs(self.spark, self.path) + list_dirs(self.spark, f"{self.path}/_manifest"):
+        for name in list_dirs(self.spark, self.path):
             key, _, num = name.partition("=")
-            if key in ("v", "version") and num.isdigit():
+            if key == "v" and num.isdigit():
                 used.append(int(num))
         return max(used) + 1
 
@@ -175,12 +177,7 @@ class HistoryStore:
         written = set(seen.get.get("days") or [])
         manifest = {d: v for d, v in days.items() if d not in touched_days}
         manifest.update({d: new_version for d in written})
-        rows = [(d, v) for d, v in sorted(manifest.items())]
-        (
-            self.spark.createDataFrame(rows, "_day string, v int")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{self.path}/_manifest/version={new_version}")
-        )
+        doc = {"version": new_version, "days": dict(sorted(manifest.items()))}
+        commit_text(self.spark, f"{self.path}/_manifest/v{new_version}.json", json.dumps(doc))
         self._known = (new_version, manifest)
         return new_version
