@@ -97,3 +97,13 @@ def test_tick_flags_mask(spark):
     assert got == 1
     assert series.ticks_range(ticks, ["X"], "2024-01-01 00:00:00", "2024-01-01 00:00:01", "TRADE").count() == 1
     assert series.ticks_range(ticks, ["X"], "2024-01-01 00:00:00", "2024-01-01 00:00:01", "INFO").count() == 1
+
+
+def test_recent_ticks_with_explicit_end(spark):
+    ddl = "symbol string, time_msc timestamp, bid double, ask double, _batch bigint, _seq bigint"
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("X", t0 + dt.timedelta(seconds=s), 1.0, 1.1, 1, s) for s in range(0, 120, 10)]
+    ticks = spark.createDataFrame(rows, ddl)
+    out = series.recent_ticks(ticks, 30, 2, end="2024-01-01 00:01:00").collect()
+    assert [(r["rank"], r["time_msc"].second) for r in sorted(out, key=lambda r: r["rank"])] == [(1, 0), (2, 50)]
+    assert series.recent_ticks(ticks, 30, 0).count() == 4
