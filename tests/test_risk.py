@@ -262,3 +262,58 @@ def test_margin_and_volume_matches_plain_python(spark):
                 want = _py_volume(available * 0.1, price, i.trade_contract_size, nz(a.leverage),
                                   i.volume_min, nz(i.volume_max), nz(i.volume_step))
                 assert row[side] == pytest.approx(want, abs=1e-9), (a.login, i.symbol, side)
+
+
+ACCOUNT_DDL = (
+    "login bigint, server string, currency string, leverage int, balance double, credit double, "
+    "equity double, margin double, margin_free double, margin_level double, profit double, "
+    "trade_allowed boolean, time timestamp"
+)
+REQUEST_DDL = (
+    "request_id bigint, login bigint, requested_at timestamp, symbol string, order_side string, "
+    "volume double, order_filling_mode string, order_time_mode string"
+)
+
+
+def _unit_spec(symbol):
+    """A made-up instrument: contract size 1, lots of 0.01."""
+    return (symbol, T0, 0.01, 2, 1.0, 0.01, 100.0, 0.01, None, None, "USD", "USD", True, 4, 0, 1, "market")
+
+
+def test_symbol_exposure_sums_profit_and_gross_volume(spark):
+    from marketlake.operators import snapshots
+
+    pos = spark.createDataFrame([(7, "X", 0, 10.0, 0.1), (7, "X", 1, -5.0, 0.2)],
+                                "login bigint, symbol string, type int, profit double, volume double")
+    r = snapshots.symbol_exposure(pos).first()
+    assert r["profit"] == pytest.approx(5.0) and r["volume"] == pytest.approx(0.3) and r["positions"] == 2
+
+
+def test_group_ratio_replaces_the_candidates_symbol(spark):
+    symbols = spark.createDataFrame([_unit_spec("X")], SYMBOL_DDL)
+    ticks = spark.createDataFrame([_tick("X", 99.0, 100.0)], TICK_DDL)
+    accounts = spark.createDataFrame(
+        [(7, "s", "USD", 1, 1000.0, 0.0, 1000.0, 25.0, 975.0, 4000.0, 0.0, True, T0)], ACCOUNT_DDL
+    )
+    positions = spark.createDataFrame([(1, 7, "X", 0, 0.25)],
+                                      "ticket bigint, login bigint, symbol string, type int, volume double")
+    requests = spark.createDataFrame([(1, 7, T0, " X\t", "buy", 0.15, None, "GTC")], REQUEST_DDL)
+    out = risk.group_margin_ratio(requests, positions, accounts, symbols, ticks, ["X", "Y"], "replace_symbol")
+    assert out.first()["ratio"] == pytest.approx(0.015)
+    added = risk.group_margin_ratio(requests, positions, accounts, symbols, ticks, ["X", "Y"], "add")
+    assert added.first()["ratio"] == pytest.approx(0.040)
+
+
+def test_sizing_budget_from_free_margin(spark):
+    symbols = spark.createDataFrame([_unit_spec("X")], SYMBOL_DDL)
+    ticks = spark.createDataFrame([_tick("X", 99.0, 100.0)], TICK_DDL)
+    accounts = spark.createDataFrame(
+        [(7, "s", "USD", 1, 1000.0, 0.0, 1000.0, 0.0, 1000.0, None, 0.0, True, T0),
+         (8, "s", "USD", 1, 1000.0, 0.0, 1000.0, 0.0, -50.0, None, 0.0, True, T0)], ACCOUNT_DDL
+    )
+    out = {r["login"]: r for r in risk.margin_and_volume(accounts, symbols, ticks, 0.5, 0.2).collect()}
+    assert (out[7]["available"], out[7]["trade"]) == (pytest.approx(800.0), pytest.approx(400.0))
+    assert out[7]["buy_volume"] == pytest.approx(4.0) and out[7]["sell_volume"] == pytest.approx(4.04)
+    assert (out[8]["available"], out[8]["buy_volume"]) == (0.0, 0.0)
+    one_lot = {r["login"]: r for r in risk.margin_and_volume(accounts, symbols, ticks, 0.0, 0.2).collect()}
+    assert one_lot[7]["buy_volume"] == pytest.approx(0.01) and one_lot[8]["buy_volume"] == 0.0
