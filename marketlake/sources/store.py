@@ -75,7 +75,11 @@ def store_spec(kind: str) -> StoreSpec:
 
 
 class HistoryStore:
-    """A keep-last history of one dataset kind at ``path``."""
+    """A keep-last history of one dataset kind at ``path``.
+
+    One writer at a time: a store object reuses the manifest it committed
+    between its own merges. Readers may run concurrently with the writer.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kind: str):
         self.spark = spark
