@@ -7,8 +7,9 @@ input partition is one file and one range of row ids, read by an executor with
 the standard library's ``sqlite3`` in read-only mode. Nothing passes through
 the Spark driver except the file list and each file's row-id bounds.
 
-The row id gives arrival order inside a file (``_seq``); the file's position in
-the sorted file list gives the run (``_batch``). Time columns are stored as
+The files must sit on a file system every executor mounts (``sqlite3`` opens
+them as local files). The row id gives arrival order inside a file (``_seq``);
+the file's position in the sorted file list gives the run (``_batch``). Time columns are stored as
 text (ISO, sometimes epoch numbers) and are parsed to UTC instants in Spark.
 """
 
