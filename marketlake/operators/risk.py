@@ -51,10 +51,22 @@ def valid_positions(positions: DataFrame) -> DataFrame:
     )
 
 
-def market_table(symbols: DataFrame, ticks: DataFrame) -> DataFrame:
+def market_state(symbols: DataFrame, ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest spec and latest valid quote per instrument, computed once per job.
+
+    Jobs that need them in several branches pass these same two DataFrames
+    down, so each branch plans the same subtree and Spark reuses one exchange
+    (one scan of the ticks) instead of aggregating quotes per branch.
+    """
+    return latest_specs(symbols), latest_quotes(ticks)
+
+
+def market_table(
+    symbols: DataFrame, ticks: DataFrame, state: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Latest spec and latest valid quote per instrument, one row per symbol."""
-    spec = latest_specs(symbols)
-    return spec.join(latest_quotes(ticks), "symbol", "left")
+    spec, quotes = state or market_state(symbols, ticks)
+    return spec.join(quotes, "symbol", "left")
 
 
 def normalize_request_volumes(requests: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -76,6 +88,7 @@ def order_margin(
     ticks: DataFrame,
     accounts: DataFrame,
     model: MarginModel = linear_margin,
+    state: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Margin needed by each request at its symbol's current quote.
 
@@ -84,8 +97,9 @@ def order_margin(
     positive result. Output: request_id, margin, error.
     """
     req = clean_requests(requests)
-    spec = latest_specs(symbols).select("symbol", "trade_contract_size", F.lit(True).alias("__spec"))
-    quotes = latest_quotes(ticks).select("symbol", "bid", "ask", F.lit(True).alias("__quote"))
+    specs, latest = state or market_state(symbols, ticks)
+    spec = specs.select("symbol", "trade_contract_size", F.lit(True).alias("__spec"))
+    quotes = latest.select("symbol", "bid", "ask", F.lit(True).alias("__quote"))
     acc = accounts.select("login", "leverage")
     j = req.join(spec, "symbol", "left").join(quotes, "symbol", "left").join(acc, "login", "left")
     side = F.col("order_side")
@@ -148,6 +162,7 @@ def priced_position_groups(
     ticks: DataFrame,
     accounts: DataFrame,
     model: MarginModel = linear_margin,
+    state: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Open volume summed per (login, symbol, side) **before** pricing, then priced.
 
@@ -158,7 +173,7 @@ def priced_position_groups(
     groups = valid_positions(positions).groupBy("login", "symbol", "type").agg(
         F.sum("volume").alias("volume")
     )
-    mkt = market_table(symbols, ticks).select("symbol", "trade_contract_size", "bid", "ask")
+    mkt = market_table(symbols, ticks, state).select("symbol", "trade_contract_size", "bid", "ask")
     j = groups.join(mkt, "symbol", "left").join(accounts.select("login", "leverage"), "login", "left")
     price = F.when(F.col("type") == 0, F.col("ask")).otherwise(F.col("bid"))
     m = valid_margin(model(F.col("volume"), price, F.col("trade_contract_size"), F.col("leverage")))
@@ -200,12 +215,13 @@ def margin_by_symbol(
     symbols: DataFrame,
     ticks: DataFrame,
     model: MarginModel = linear_margin,
+    state: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Per (login, symbol) with positions: buy-side plus sell-side margin.
 
     A side that cannot be priced drops the whole symbol: margin NULL, failed true.
     """
-    g = priced_position_groups(positions, symbols, ticks, accounts, model)
+    g = priced_position_groups(positions, symbols, ticks, accounts, model, state)
     return g.groupBy("login", "symbol").agg(
         (F.count_if(F.col("margin").isNull()) > 0).alias("failed"),
         F.sum("margin").alias("__sum"),
@@ -217,9 +233,14 @@ def margin_by_symbol(
 
 
 def _requests_with_candidate(
-    requests: DataFrame, symbols: DataFrame, ticks: DataFrame, accounts: DataFrame, model: MarginModel
+    requests: DataFrame,
+    symbols: DataFrame,
+    ticks: DataFrame,
+    accounts: DataFrame,
+    model: MarginModel,
+    state: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    cand = order_margin(requests, symbols, ticks, accounts, model).select(
+    cand = order_margin(requests, symbols, ticks, accounts, model, state).select(
         "request_id", F.col("margin").alias("candidate")
     )
     req = clean_requests(requests)
@@ -264,8 +285,9 @@ def symbol_margin_ratio(
     ticks: DataFrame, model: MarginModel = linear_margin,
 ) -> DataFrame:
     """(The symbol's open-position margin, 0 without positions, + candidate) / equity."""
-    j = _requests_with_candidate(requests, symbols, ticks, accounts, model)
-    mbs = margin_by_symbol(positions, accounts, symbols, ticks, model).select(
+    state = market_state(symbols, ticks)
+    j = _requests_with_candidate(requests, symbols, ticks, accounts, model, state)
+    mbs = margin_by_symbol(positions, accounts, symbols, ticks, model, state).select(
         "login", "symbol", F.col("margin").alias("__pm"), F.lit(True).alias("__has")
     )
     j = j.join(mbs, ["login", "symbol"], "left")
@@ -288,13 +310,14 @@ def group_margin_ratio(
     """
     if mode not in ("add", "replace_symbol"):
         raise ValueError(f"mode must be add or replace_symbol, not {mode!r}")
-    mbs = margin_by_symbol(positions, accounts, symbols, ticks, model).where(
+    state = market_state(symbols, ticks)
+    mbs = margin_by_symbol(positions, accounts, symbols, ticks, model, state).where(
         F.col("symbol").isin(list(group))
     )
     totals = mbs.groupBy("login").agg(F.sum(F.coalesce(F.col("margin"), F.lit(0.0))).alias("__total"))
     own = mbs.select("login", "symbol", F.coalesce(F.col("margin"), F.lit(0.0)).alias("__own"))
     j = (
-        _requests_with_candidate(requests, symbols, ticks, accounts, model)
+        _requests_with_candidate(requests, symbols, ticks, accounts, model, state)
         .join(totals, "login", "left")
         .join(own, ["login", "symbol"], "left")
     )
