@@ -95,3 +95,14 @@ def test_filter_trade_history_is_exact_match(spark):
     assert [r["symbol"] for r in only] == ["EURUSD"]
     with_events = reports.filter_trade_history(deals, ["EURUSD"], include_account_events=True)
     assert sorted(r["symbol"] for r in with_events.collect()) == ["", "EURUSD"]
+
+
+def test_lookup_of_past_orders_by_setup_time(spark):
+    from marketlake.plans.reports import lookup_deals
+
+    ddl = "ticket bigint, time_setup timestamp, symbol string, position_id bigint"
+    rows = [(1, _t(1), "EURUSD", 5), (2, _t(30), "EURUSD", 6), (3, _t(2), "GBPJPY", 5)]
+    orders = spark.createDataFrame(rows, ddl)
+    got = lookup_deals(orders, "2024-01-01 00:00:00", "2024-01-01 00:10:00", group="*USD", time_col="time_setup")
+    assert [r["ticket"] for r in got.collect()] == [1]
+    assert sorted(r["ticket"] for r in lookup_deals(orders, position=5, time_col="time_setup").collect()) == [1, 3]
