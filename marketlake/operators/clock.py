@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_finite_positive
+from marketlake.functions.columns import is_finite, is_finite_positive
 
 #: Offsets are whole half hours.
 ROUNDING_SECONDS = 1800.0
@@ -42,11 +42,13 @@ def clock_samples(observations: DataFrame) -> DataFrame:
     the previous poll, is ``unstable_offset``; an offset beyond 14 h is
     ``implausible_offset``; otherwise the sample is ``accepted``.
     """
+    # A non-finite tick time is no tick at all.
+    cleaned = observations.withColumn("tick_epoch", F.when(is_finite("tick_epoch"), F.col("tick_epoch")))
     w = Window.partitionBy("server", "symbol").orderBy("host_epoch", "tick_epoch")
     tick, host = F.col("tick_epoch"), F.col("host_epoch")
     prev_tick = F.lag("tick_epoch").over(w)
     prev_host = F.lag("host_epoch").over(w)
-    base = observations.withColumn("__prev_tick", prev_tick).withColumn("__prev_host", prev_host)
+    base = cleaned.withColumn("__prev_tick", prev_tick).withColumn("__prev_host", prev_host)
     raw = tick - host
     offset = F.rint(raw / ROUNDING_SECONDS) * ROUNDING_SECONDS
     residual = raw - offset
@@ -63,7 +65,7 @@ def clock_samples(observations: DataFrame) -> DataFrame:
     )
     return base.select(
         "server", "symbol", "host_epoch", "tick_epoch",
-        raw.alias("raw"), offset.cast("bigint").alias("offset"), status.alias("status"),
+        raw.alias("raw"), F.when(is_finite(offset), offset.cast("bigint")).alias("offset"), status.alias("status"),
     )
 
 

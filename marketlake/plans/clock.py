@@ -19,10 +19,12 @@ def clock_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CLOCK_SAMPLES_BASE_SQL = """
-WITH o AS (SELECT *,
+WITH c AS (SELECT * REPLACE (CASE WHEN isfinite(tick_epoch) THEN tick_epoch END AS tick_epoch)
+  FROM clock_observations),
+o AS (SELECT *,
     lag(tick_epoch) OVER (PARTITION BY server, symbol ORDER BY host_epoch, tick_epoch) AS pt,
     lag(host_epoch) OVER (PARTITION BY server, symbol ORDER BY host_epoch, tick_epoch) AS ph
-  FROM clock_observations),
+  FROM c),
 r AS (SELECT *, tick_epoch - host_epoch AS raw,
     round_even((tick_epoch - host_epoch) / 1800.0, 0) * 1800.0 AS off FROM o)
 SELECT server, symbol, host_epoch, tick_epoch, raw, CAST(off AS BIGINT) AS "offset",
