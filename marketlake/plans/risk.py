@@ -180,8 +180,9 @@ def account_margin_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 ACCOUNT_MARGIN_RATIO_SQL = f"""
 SELECT request_id, CASE
   WHEN NOT coalesce(isfinite(account_margin) AND account_margin >= 0 AND equity > 0, false) THEN NULL
-  WHEN symbol IS NOT NULL AND symbol <> '' AND order_side IS NOT NULL AND volume IS NOT NULL
-       AND NOT isnan(volume) AND volume > 0 THEN (account_margin + candidate) / equity
+  WHEN symbol IS NOT NULL AND symbol <> '' AND order_side IS NOT NULL
+       AND coalesce((isfinite(volume) OR isinf(volume)) AND volume > 0, false)
+       THEN (account_margin + candidate) / equity
   ELSE account_margin / equity END AS ratio
 FROM ({REQUEST_CANDIDATES_SQL})
 """

@@ -197,7 +197,7 @@ SELECT symbol, time_msc, bid, ask, last, flags, _batch, _seq FROM ticks
 WHERE symbol IN ('EURUSD', 'US500')
   AND coalesce(time_msc, time) BETWEEN TIMESTAMPTZ '2026-03-16 00:00:00+00'
                                    AND TIMESTAMPTZ '2026-03-16 23:59:59.999+00'
-  AND ((bid > 0 AND NOT isnan(bid) AND NOT isinf(bid)) OR (ask > 0 AND NOT isnan(ask) AND NOT isinf(ask)))
+  AND (coalesce(isfinite(bid) AND bid > 0, false) OR coalesce(isfinite(ask) AND ask > 0, false))
 """
 
 
