@@ -33,3 +33,35 @@ def test_range_and_group_filters_reach_the_scan(spark):
 def test_top_k_windows_limit_before_the_shuffle(spark):
     plan = _plan(series.ticks_from(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+WRITING_JOBS = {
+    "collect_history", "append_snapshot_run", "export_deals", "update_deal_history",
+    "update_order_history", "update_rate_history", "update_tick_history",
+}
+
+
+def _planned_jobs():
+    import importlib
+    import inspect
+
+    out = []
+    for mod_name in ["reports", "series", "snapshots", "ingest", "risk", "orders", "clock", "datasets"]:
+        mod = importlib.import_module(f"marketlake.plans.{mod_name}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "base_dir"] and name not in WRITING_JOBS:
+                out.append(pytest.param(fn, id=f"{mod_name}.{name}"))
+    return out
+
+
+@pytest.mark.parametrize("job", _planned_jobs())
+def test_no_cross_products(spark, job):
+    from marketlake.operators.series import SeriesError
+
+    try:
+        df = job(spark, data_dir("odd"))
+    except SeriesError:
+        return
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
