@@ -56,7 +56,7 @@ def _planned_jobs():
 
 
 @pytest.mark.parametrize("job", _planned_jobs())
-def test_no_cross_products(spark, job):
+def test_no_cross_products_and_no_python(spark, job):
     from marketlake.operators.series import SeriesError
 
     try:
@@ -65,3 +65,5 @@ def test_no_cross_products(spark, job):
         return
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_node not in plan
