@@ -67,3 +67,20 @@ def test_no_cross_products_and_no_python(spark, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (reports.recent_deals, "time"),
+        (series.rates_range, "time"),
+        (series.panel_series, "time"),
+        (series.ticks_range, "time_msc"),
+        (series.ticks_from, "time_msc"),
+    ],
+    ids=lambda v: getattr(v, "__name__", v),
+)
+def test_time_ranges_reach_the_scan(spark, job, column):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    pushed = plan.split("PushedFilters: [", 1)[1].split("\n", 1)[0]
+    assert f"GreaterThanOrEqual({column}," in pushed
