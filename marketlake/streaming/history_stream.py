@@ -44,11 +44,13 @@ def start_history_stream(
     checkpoint_path: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    trigger_seconds: float | None = None,
 ) -> StreamingQuery:
     """Start ingesting Parquet files arriving in ``source_dir`` into the store at ``store_path``.
 
     With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running on the default trigger.
+    otherwise it keeps running, every ``trigger_seconds`` when given (larger
+    micro-batches mean fewer, larger merges).
     """
     store = HistoryStore(spark, store_path, kind)
     log_path = f"{store_path.rstrip('/')}/_ingest_log"
@@ -63,7 +65,10 @@ def start_history_stream(
         store.merge(batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{float(trigger_seconds)} seconds")
     return writer.start()
 
 
