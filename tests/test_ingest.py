@@ -102,3 +102,27 @@ def test_merge_after_an_interrupted_merge(spark):
     fresh.merge(spark.createDataFrame([(2, 7, _day(3), 0, "X", 3, 1)], DEAL_DDL))
     assert fresh.version() == 3
     assert sorted(r["ticket"] for r in fresh.read().collect()) == [1, 2]
+
+
+def test_continuous_stream_merges_landed_files(spark):
+    from marketlake.sources.tables import SCHEMAS
+    from marketlake.streaming.history_stream import read_history, start_history_stream
+
+    deals = spark.read.schema(SCHEMAS["history_deals"]).parquet(f"{data_dir('odd')}/history_deals.parquet")
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    cut = deals.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _batch)")).first()[0]
+    deals.where(F.col("_batch") <= cut).write.parquet(f"{work}/landing/a")
+    query = start_history_stream(
+        spark, f"{work}/landing", SCHEMAS["history_deals"], "history_deals",
+        f"{work}/store", f"{work}/checkpoint", available_now=False, trigger_seconds=1,
+    )
+    try:
+        query.processAllAvailable()
+        deals.where(F.col("_batch") > cut).write.parquet(f"{work}/landing/b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    cols = deals.columns
+    got = [tuple(r) for r in read_history(spark, f"{work}/store", "history_deals").select(*cols).collect()]
+    want = [tuple(r) for r in dedup.keep_one(deals, ["login", "ticket"]).select(*cols).collect()]
+    assert_same_rows(got, want, "continuous stream")
