@@ -123,12 +123,16 @@ def asof_latest(
 
     # (3) events in buckets that hold probes, ranked against the probes.
     ev_near = ev.join(probe_buckets, ["__k", "__b"], "left_semi")
-    stream = ev_near.select("__k", "__b", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("__id"), "__e").unionByName(
-        pr_valid.select(
-            "__k", "__b", "__t", F.lit(1).alias("__kind"), "__id",
-            F.lit(None).cast(ev.schema["__e"].dataType).alias("__e"),
-        )
+    # Events sort before probes at the same instant, so an event at exactly the
+    # probe time counts (event_time <= probe_time).
+    events_part = ev_near.select(
+        "__k", "__b", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("__id"), "__e"
+    )
+    probes_part = pr_valid.select(
+        "__k", "__b", "__t", F.lit(1).alias("__kind"), "__id",
+        F.lit(None).cast(ev.schema["__e"].dataType).alias("__e"),
     )
+    stream = events_part.unionByName(probes_part)
     upto = (
         Window.partitionBy("__k", "__b")
         .orderBy("__t", "__kind")
