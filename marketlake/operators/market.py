@@ -126,7 +126,8 @@ def asof_latest(
     # Events sort before probes at the same instant, so an event at exactly the
     # probe time counts (event_time <= probe_time).
     events_part = ev_near.select(
-        "__k", "__b", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("bigint").alias("__id"), "__e"
+        "__k", "__b", "__t", F.lit(0).alias("__kind"),
+        F.lit(None).cast(pr_valid.schema["__id"].dataType).alias("__id"), "__e",
     )
     probes_part = pr_valid.select(
         "__k", "__b", "__t", F.lit(1).alias("__kind"), "__id",
