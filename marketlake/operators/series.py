@@ -311,14 +311,21 @@ def ticks_range(
     return ticks.where(F.col("symbol").isin(list(symbols)) & in_range & tick_class(cls, flags_mask))
 
 
-def ticks_from(ticks: DataFrame, date: str, count: int, cls: str = "ALL") -> DataFrame:
+def ticks_from(
+    ticks: DataFrame, date: str, count: int, cls: str = "ALL", flags_mask: int | None = None
+) -> DataFrame:
     """The first ``count`` ticks per symbol at or after ``date``, ranked from 1."""
-    rows = ticks.where((F.col("time_msc") >= ts_literal(date)) & tick_class(cls))
+    rows = ticks.where((F.col("time_msc") >= ts_literal(date)) & tick_class(cls, flags_mask))
     return top_k(rows, ["symbol"], tick_order(False), count).withColumn("rank", F.col("rank").cast("int"))
 
 
 def recent_ticks(
-    ticks: DataFrame, seconds: float, count: int = 10000, end: str | None = None
+    ticks: DataFrame,
+    seconds: float,
+    count: int = 10000,
+    end: str | None = None,
+    cls: str = "ALL",
+    flags_mask: int | None = None,
 ) -> DataFrame:
     """The newest ``count`` ticks per symbol within ``seconds`` of its last tick.
 
@@ -329,7 +336,7 @@ def recent_ticks(
     """
     if not seconds > 0:
         raise ValueError("the window length must be positive")
-    valid = ticks.where(F.col("time_msc").isNotNull())
+    valid = ticks.where(F.col("time_msc").isNotNull() & tick_class(cls, flags_mask))
     span = F.make_dt_interval(secs=F.lit(float(seconds)))
     if end is not None:
         stop = ts_literal(end)
