@@ -162,7 +162,8 @@ def replay_into_store(
         return delivered.limit(0)
     for lo, hi in ingest.delivery_ranges((int(bounds[0]), int(bounds[1])), deliveries):
         store.merge(delivered.where(F.col("_batch").between(lo, hi)))
-    return store.read()
+    current = store.read()
+    return delivered.limit(0) if current is None else current
 
 
 def update_deal_history(spark: SparkSession, base_dir: str) -> DataFrame:
