@@ -126,3 +126,13 @@ def test_continuous_stream_merges_landed_files(spark):
     got = [tuple(r) for r in read_history(spark, f"{work}/store", "history_deals").select(*cols).collect()]
     want = [tuple(r) for r in dedup.keep_one(deals, ["login", "ticket"]).select(*cols).collect()]
     assert_same_rows(got, want, "continuous stream")
+
+
+def test_empty_delivery_changes_nothing(spark):
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1), (2, 7, None, 0, "X", 1, 2)], DEAL_DDL))
+    before = sorted(tuple(r) for r in store.read().select("ticket", "_batch").collect())
+    store.merge(spark.createDataFrame([], DEAL_DDL))
+    after = sorted(tuple(r) for r in store.read().select("ticket", "_batch").collect())
+    assert before == after == [(1, 1), (2, 1)]
+    assert store.version() == 2
