@@ -171,7 +171,9 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
     """
     hadoop_path, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    # A leading dot hides the temporary file from Spark's file sources.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{parent}/.{name}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))

@@ -21,6 +21,8 @@ touched too, so no stale copy survives in another day.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -143,7 +145,39 @@ class HistoryStore:
 
     # --------------------------------------------------------------- merge
     def merge(self, delivered: DataFrame) -> int:
-        """Merge one delivery, keeping the last arrival per key. Returns the new version."""
+        """Merge one delivery, keeping the last arrival per key. Returns the new version.
+
+        Every merge, failed or not, leaves one entry in the store's run log
+        (:meth:`run_log`).
+        """
+        started = time.time()
+        version = self._next_version(self._manifest()[0])
+        try:
+            stats = self._merge(delivered)
+        except Exception as exc:
+            self._log(version, started, "error", {"error": str(exc)[:2000]})
+            raise
+        self._log(stats["version"], started, "ok", stats)
+        return stats["version"]
+
+    def _log(self, version: int, started: float, status: str, stats: dict) -> None:
+        entry = {
+            "version": version, "status": status, "started": started,
+            "seconds": round(time.time() - started, 3),
+            **{k: v for k, v in stats.items() if k != "version"},
+        }
+        name = f"{self.path}/_log/v{version}-{status}-{uuid.uuid4().hex[:8]}.json"
+        commit_text(self.spark, name, json.dumps(entry))
+
+    def run_log(self) -> DataFrame:
+        """One row per merge: version, status, start (epoch seconds), duration, rows and days."""
+        schema = (
+            "version bigint, status string, started double, seconds double, rows_written bigint, "
+            "days_touched bigint, days_written bigint, error string"
+        )
+        return self.spark.read.schema(schema).json(f"{self.path}/_log")
+
+    def _merge(self, delivered: DataFrame) -> dict:
         spec = self.spec
         incoming = delivered.withColumn("_day", _day(spec.day_source))
         for name, expr in spec.extra_keys.items():
@@ -172,16 +206,22 @@ class HistoryStore:
         out = f"{self.path}/v={new_version}"
         # The days actually written are gathered while writing (one small set per task).
         seen = Observation(f"days_v{new_version}")
-        merged = merged.observe(seen, F.collect_set("_day").alias("days"))
+        merged = merged.observe(seen, F.collect_set("_day").alias("days"), F.count(F.lit(1)).alias("rows"))
         # Rows are already hash-partitioned by key; sorting by day (then series and
         # time) inside each task lets the writer stream one day at a time without
         # another shuffle and keeps row-group statistics tight.
         ordered = merged.sortWithinPartitions("_day", *spec.cluster_by)
         ordered.write.mode("errorifexists").partitionBy("_day").parquet(out)
-        written = set(seen.get.get("days") or [])
+        metrics = seen.get
+        written = set(metrics.get("days") or [])
         manifest = {d: v for d, v in days.items() if d not in touched_days}
         manifest.update({d: new_version for d in written})
         doc = {"version": new_version, "days": dict(sorted(manifest.items()))}
         commit_text(self.spark, f"{self.path}/_manifest/v{new_version}.json", json.dumps(doc))
         self._known = (new_version, manifest)
-        return new_version
+        return {
+            "version": new_version,
+            "rows_written": int(metrics.get("rows") or 0),
+            "days_touched": len(touched_days),
+            "days_written": len(written),
+        }

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import dedup, ingest
@@ -136,3 +137,16 @@ def test_empty_delivery_changes_nothing(spark):
     after = sorted(tuple(r) for r in store.read().select("ticket", "_batch").collect())
     assert before == after == [(1, 1), (2, 1)]
     assert store.version() == 2
+
+
+def test_every_merge_is_logged(spark):
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1), (2, 7, _day(2), 0, "X", 1, 2)], DEAL_DDL))
+    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 2, 1)], DEAL_DDL))
+    with pytest.raises(Exception):
+        store.merge(spark.createDataFrame([(3, "not-a-login")], "ticket bigint, login string"))  # made-up bad input
+    log = {(r["version"], r["status"]): r for r in store.run_log().collect()}
+    assert log[(1, "ok")]["rows_written"] == 2 and log[(1, "ok")]["days_written"] == 2
+    assert log[(2, "ok")]["rows_written"] == 1 and log[(2, "ok")]["days_touched"] == 1
+    assert any(status == "error" for _, status in log)
+    assert sorted(r["ticket"] for r in store.read().collect()) == [1, 2]
