@@ -24,19 +24,19 @@ from pyspark.sql import functions as F
 
 #: Pieces that byte-pair merges never cross.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States, and remembered pieces, after which the memory is emptied and filled anew.
-MOST_STATES = 200_000
-MOST_PIECES = 200_000
+#: Steps that are remembered; those met first are the most frequent.
+MOST_STEPS = 100_000
+#: Remembered pieces, after which their memory is emptied and filled anew.
+MOST_PIECES = 400_000
 
 
 class _State:
-    __slots__ = ("before", "open", "steps", "tail")
+    __slots__ = ("ends", "held", "steps")
 
-    def __init__(self, before: bytes | None, open_: tuple[bytes, ...]):
-        self.before = before  # the last token passed on
-        self.open = open_  # the last token of each prefix of the bytes held back
+    def __init__(self, ends: tuple[bytes | None, ...], held: bytes):
+        self.held = held  # the bytes held back
+        self.ends = ends  # the last token of each prefix of them, first that passed on before
         self.steps: dict[int, tuple[_State, bytes]] = {}
-        self.tail: bytes | None = None
 
 
 class Transducer:
@@ -46,88 +46,94 @@ class Transducer:
         self.ranks = ranks
         self._prefixes = {t[:i] for t in ranks for i in range(len(t))}
         self._longest = max(map(len, ranks))
-        self._fits: dict[tuple[bytes | None, bytes], bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        self._start = _State(None, ())
+        self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self._start = _State((None,), b"")
+        self._n_steps = 0
         self._states = {(None, b""): self._start}
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """Tokens by merging the leftmost pair of lowest rank until none is left."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while True:
+    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two parts that merging joins last to make a token; None if it never does."""
+        known = self._parts.get(token, self)
+        if known is not self:
+            return known
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
             pairs = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
             if not pairs:
-                return parts
+                break
             at = min(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        known = self._parts[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return known
 
     def _follows(self, left: bytes | None, right: bytes) -> bool:
-        """Whether merging can leave ``right`` just after ``left`` (None: at the start)."""
-        known = self._fits.get((left, right))
-        if known is None:
-            want = [right] if left is None else [left, right]
-            known = self._merged(b"".join(want)) == want
-            if len(self._fits) > 8 * MOST_STATES:
-                self._fits.clear()
-            self._fits[left, right] = known
-        return known
+        """Whether merging can leave ``right`` just after ``left`` (None: at the start).
+
+        Both tokens are taken apart, latest merge first. If the parts that touch would
+        have merged before the merge just undone, the two tokens never come about.
+        """
+        if len(right) > 1 and self._halves(right) is None:
+            return False
+        if left is None:
+            return True
+        ranks, limit = self.ranks, len(self.ranks) + 1
+        while ranks.get(left + right, limit) >= limit:
+            a = ranks[left] if len(left) > 1 else -1
+            b = ranks[right] if len(right) > 1 else -1
+            if a > b:
+                limit, left = a, self._halves(left)[1]
+            elif b >= 0:
+                limit, right = b + 1, self._halves(right)[0]  # of equal merges the left one comes first
+            else:
+                return True
+        return False
+
+    def _ids(self, ends: tuple[bytes | None, ...], at: int) -> bytes:
+        """Ids of the tokens that lead to a place."""
+        out = []
+        while at > 0:
+            out.append(self.ranks[ends[at]])
+            at -= len(ends[at])
+        return struct.pack(f"<{len(out)}I", *reversed(out))
 
     def _step(self, state: _State, byte: int) -> tuple[_State, bytes]:
-        held = self._held(state) + bytes([byte])
-        ends = (state.before, *state.open)  # the last token of each prefix, from the empty one on
-        for start in range(max(0, len(held) - self._longest), len(held)):
+        held, ends = state.held + bytes([byte]), state.ends
+        size = len(held)
+        nearest = max(0, size - self._longest)
+        for start in range(nearest, size):
             token = held[start:]
-            if token in self.ranks and self._follows(None, token) and self._follows(ends[start], token):
+            if token in self.ranks and self._follows(ends[start], token):
                 ends += (token,)
                 break
-        # Later tokens start where the rest may still grow into one; what lies before
-        # all of those places, on every way back from them, is settled.
-        live = [i for i in range(max(0, len(held) - self._longest), len(held) + 1) if held[i:] in self._prefixes]
-        common: set[int] | None = None
-        for at in live:
-            way = {at}
-            while at > 0:
-                at -= len(ends[at])
-                way.add(at)
-            common = way if common is None else common & way
-        cut = at = max(common)
-        out = []
-        while at > 0:
-            out.append(self.ranks[ends[at]])
-            at -= len(ends[at])
+        # Later tokens start where the rest may still grow into one. What lies before all
+        # of those places is settled up to where their ways back meet.
+        cut = size
+        for at in range(nearest, size):
+            if held[at:] in self._prefixes:
+                while at != cut:
+                    if at > cut:
+                        at -= len(ends[at])
+                    else:
+                        cut -= len(ends[cut])
         key = (ends[cut], held[cut:])
-        following = self._states.get(key)
-        if following is None:
-            following = self._states[key] = _State(ends[cut], ends[cut + 1 :])
-        return following, struct.pack(f"<{len(out)}I", *reversed(out))
-
-    @staticmethod
-    def _held(state: _State) -> bytes:
-        """The bytes held back, from the last tokens of their prefixes."""
-        return bytes(t[-1] for t in state.open)
+        following = self._states.get(key) or _State(ends[cut:], held[cut:])
+        step = following, self._ids(ends, cut) if cut else b""
+        if self._n_steps < MOST_STEPS:  # later ones are made again when they are needed
+            self._n_steps += 1
+            self._states[key] = following
+            state.steps[byte] = step
+        return step
 
     def encode(self, piece: bytes) -> bytes:
         """Token ids of a piece, as little-endian unsigned 32-bit integers."""
         if piece in self.ranks:
             return struct.pack("<I", self.ranks[piece])
-        if len(self._states) > MOST_STATES:
-            self._reset()
         state, out = self._start, []
         for byte in piece:
-            step = state.steps.get(byte)
-            if step is None:
-                step = state.steps[byte] = self._step(state, byte)
-            state, tokens = step
-            out.append(tokens)
-        if state.tail is None:
-            at, tail = len(state.open), []
-            while at > 0:
-                tail.append(self.ranks[state.open[at - 1]])
-                at -= len(state.open[at - 1])
-            state.tail = struct.pack(f"<{len(tail)}I", *reversed(tail))
-        out.append(state.tail)
+            state, tokens = state.steps.get(byte) or self._step(state, byte)
+            if tokens:
+                out.append(tokens)
+        out.append(self._ids(state.ends, len(state.held)))
         return b"".join(out)
 
 

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, mixing, passage_repeats, quality, simhash, suffix_repeats
-from marketlake.session import table_path
+from marketlake.llm import bpe, embeddings, languages, licenses, mixing, passage_repeats, quality, simhash, suffix_repeats, token_files
+from marketlake.session import new_work_dir, table_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,29 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources to their target weights takes."""
     mixed = mixing.mix(_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return embeddings.near_vectors(_table(spark, base_dir, "embeddings"), threshold=0.95)
+
+
+def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that carry a license statement."""
+    return licenses.find_licenses(_table(spark, base_dir, "documents"))
+
+
+def token_files_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's ids, read back from token files."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    path = new_work_dir(spark, "token-files")
+    encoded = token_files.encode_words(docs, _vocabulary("word_bpe_49k.json"), end_id=2)
+    token_files.write_token_ids(encoded.select(F.col("doc_id").alias("id"), "ids"), path)
+    read = token_files.read_token_ids(spark, path)
+    return read.select(F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each web page; letters are learned from labelled documents."""
+    model = languages.letter_model(_table(spark, base_dir, "documents"))
+    return languages.page_languages(_table(spark, base_dir, "pages"), model)

@@ -32,7 +32,7 @@ def _ids(data):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text())
+@given(st.text(st.characters(exclude_categories=("Cn", "Cs"))))  # letters of future Unicode versions are split by version
 def test_any_text_equals_library(library, coder, text):
     ids = coder.encode(text)
     assert _ids(ids) == library.encode_ordinary(text)
@@ -48,7 +48,7 @@ def test_random_letters_equal_library(library, coder):
 
 
 def test_memory_limits_change_nothing(library, monkeypatch):
-    monkeypatch.setattr(bpe, "MOST_STATES", 20)
+    monkeypatch.setattr(bpe, "MOST_STEPS", 20)
     monkeypatch.setattr(bpe, "MOST_PIECES", 5)
     small = bpe.ByteCoder(bpe._read(PATH))
     text = "unbelievablyinterconnectedness of Donaudampfschifffahrt " * 20 + "a" * 300
