@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.work import stored
+
 SHINGLE = 5
 #: Share of a template's shingles that a text must hold.
 CONTAINED = 0.8
@@ -77,7 +79,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = sorted({h for t in templates for h in t.template})
     texts = docs.select(F.col(id_col).alias("id"), _shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("shingles"))
     # Equal minima are a shared shingle, so bands can only match where a text has one.
-    texts = texts.where(F.exists("shingles", lambda h: h.isin(known)))
+    texts = stored(texts.where(F.exists("shingles", lambda h: h.isin(known))), "licensed")
     searches = []
     for size in sorted({len(t.template) for t in templates}):
         length, step, bands = _window_plan(size)
