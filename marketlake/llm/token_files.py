@@ -23,21 +23,23 @@ from marketlake.llm.work import stored
 LONGEST, SPAN = 20, 256
 #: Tokens after which a block ends with the document.
 BLOCK = 1 << 16
-MOST_WORDS = 400_000
+#: Remembered words, after which their memory is emptied, and texts encoded at a time.
+MOST_WORDS, TEXTS = 1_000_000, 500
 
 
 class _WordIds(dict):
     """Ids of each word met so far. White space always ends a token, so words are encoded alone."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
 
-    def learn(self, words: list[str]) -> None:
-        new = list({w for w in words if w not in self})
+    def learn(self, texts: list[list[str]]) -> None:
+        new = list({w for words in texts for w in words if w not in self})
         if len(self) + len(new) > MOST_WORDS:
             self.clear()
-            new = list(set(words))
+            new = list({w for words in texts for w in words})
         for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
             self[word] = np.array(encoded.ids, "<u4").tobytes()
 
@@ -54,13 +56,13 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: st
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = _WordIds(tokenizer_path)
 
-        def ids(text: str | None) -> bytes:
-            words = [w.decode() for w in text.encode().split()] if text else []
+        def ids(some: pd.Series) -> list[bytes]:
+            words = [[w.decode() for w in text.encode().split()] if text else [] for text in some]
             known.learn(words)
-            return b"".join(map(known.__getitem__, words)) + end
+            return [b"".join(map(known.__getitem__, own)) + end for own in words]
 
         for batch in texts:
-            yield batch.map(ids)
+            yield pd.Series([i for at in range(0, len(batch), TEXTS) for i in ids(batch.iloc[at : at + TEXTS])], dtype=object)
 
     return docs.withColumn(ids_col, encode(text_col))
 

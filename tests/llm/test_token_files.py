@@ -25,7 +25,7 @@ def library():
 def test_words_alone_equal_whole_texts(library, text):
     known = files._WordIds(PATH)
     words = [w.decode() for w in text.encode().split()]
-    known.learn(words)
+    known.learn([words])
     ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4").tolist()
     assert ids == library.encode(text, add_special_tokens=False).ids
 
