@@ -13,6 +13,8 @@ market data there is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,42 +37,40 @@ FAILURE_PRIORITY = ["implausible_offset", "unstable_offset", "not_advancing", "n
 def clock_samples(observations: DataFrame) -> DataFrame:
     """Score each poll: raw and rounded offset, and accepted or why not.
 
-    A poll is evidence when its tick time is present, differs from the previous
-    poll's, and the bid or ask is a positive finite price. ``raw = tick - host``
-    is rounded half-to-even to a multiple of 1800 s. A residual above 5 s, or
-    below ``-(5 + min(max(gap, 0), 900))`` where ``gap`` is the host time since
-    the previous poll, is ``unstable_offset``; an offset beyond 14 h is
+    A poll has a tick if its tick time is finite and positive; it is compared with the
+    last earlier poll of its symbol that has one. ``raw = tick - host`` is rounded
+    half-to-even to a multiple of 1800 s. A first tick only sets the baseline, and a
+    tick that repeats or has no price is ``not_advancing`` too. A residual above 5 s, or
+    below ``-(5 + min(max(gap, 0), 900))`` where ``gap`` is the host time since the
+    previous tick, is ``unstable_offset``; an offset beyond 14 h is
     ``implausible_offset``; otherwise the sample is ``accepted``.
     """
-    # A non-finite tick time is no tick at all.
-    cleaned = observations.withColumn("tick_epoch", F.when(is_finite("tick_epoch"), F.col("tick_epoch")))
-    w = Window.partitionBy("server", "symbol").orderBy("host_epoch", "tick_epoch")
-    tick, host = F.col("tick_epoch"), F.col("host_epoch")
-    prev_tick = F.lag("tick_epoch").over(w)
-    prev_host = F.lag("host_epoch").over(w)
-    base = cleaned.withColumn("__prev_tick", prev_tick).withColumn("__prev_host", prev_host)
+    host = F.col("host_epoch")
+    tick = F.when(is_finite_positive("tick_epoch"), F.col("tick_epoch"))
+    earlier = Window.partitionBy("server", "symbol").orderBy("host_epoch", "tick_epoch").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(tick.isNotNull(), F.struct(tick.alias("tick"), host.alias("host"))), ignorenulls=True).over(earlier)
+    base = observations.withColumn("__previous", previous)
     raw = tick - host
     offset = F.rint(raw / ROUNDING_SECONDS) * ROUNDING_SECONDS
     residual = raw - offset
-    gap = host - F.col("__prev_host")
-    age = F.least(F.greatest(F.coalesce(gap, F.lit(0.0)), F.lit(0.0)), F.lit(MAX_TICK_AGE_TOLERANCE))
-    live = is_finite_positive("bid") | is_finite_positive("ask")
-    advancing = F.coalesce(tick != F.col("__prev_tick"), F.lit(False))
+    gap = host - F.col("__previous.host")
+    age = F.least(F.greatest(gap, F.lit(0.0)), F.lit(MAX_TICK_AGE_TOLERANCE))
+    priced = is_finite_positive("bid") | is_finite_positive("ask") | is_finite_positive("last")
+    advancing = F.coalesce(tick != F.col("__previous.tick"), F.lit(False))
     status = (
         F.when(tick.isNull(), F.lit("no_live_tick"))
-        .when(~advancing | ~live, F.lit("not_advancing"))
+        .when(~advancing | ~priced, F.lit("not_advancing"))
         .when((residual > RESIDUAL_TOLERANCE) | (residual < -(F.lit(RESIDUAL_TOLERANCE) + age)), F.lit("unstable_offset"))
         .when(F.abs(offset) > MAX_PLAUSIBLE_OFFSET, F.lit("implausible_offset"))
         .otherwise(F.lit("accepted"))
     )
     return base.select(
-        "server", "symbol", "host_epoch", "tick_epoch",
-        raw.alias("raw"), F.when(is_finite(offset), offset.cast("bigint")).alias("offset"), status.alias("status"),
+        "server", "symbol", "host_epoch", tick.alias("tick_epoch"), raw.alias("raw"), offset.cast("bigint").alias("offset"), status.alias("status")
     )
 
 
-def clock_calibration(samples: DataFrame, min_agreeing_samples: int = 2) -> DataFrame:
-    """One verdict per server from its scored samples.
+def clock_calibration(samples: DataFrame, min_agreeing_samples: int = 2, by: Sequence[str] = ("server",)) -> DataFrame:
+    """One verdict per server (or other group of the columns ``by``) from its scored samples.
 
     Accepted samples count once per (symbol, tick time). Several distinct
     offsets give ``offset_disagreement``; no accepted sample gives the most
@@ -82,7 +82,7 @@ def clock_calibration(samples: DataFrame, min_agreeing_samples: int = 2) -> Data
     rank = F.when(F.col("status") == FAILURE_PRIORITY[0], 0)
     for i, s in enumerate(FAILURE_PRIORITY[1:], start=1):
         rank = rank.when(F.col("status") == s, i)
-    per_server = samples.groupBy("server").agg(
+    per_server = samples.groupBy(*by).agg(
         F.count_distinct(F.when(ok, F.struct("symbol", "tick_epoch"))).alias("samples"),
         F.count_distinct(F.when(ok, F.col("offset"))).alias("__n_off"),
         F.min(F.when(ok, F.col("offset"))).alias("__offset"),
@@ -103,7 +103,7 @@ def clock_calibration(samples: DataFrame, min_agreeing_samples: int = 2) -> Data
         .otherwise(F.lit("calibrated"))
     )
     return per_server.select(
-        "server",
+        *by,
         status.alias("status"),
         F.when(status == "calibrated", F.col("__offset")).alias("offset"),
         n.cast("bigint").alias("samples"),

@@ -121,7 +121,7 @@ def collect_rows(
     listed = F.col("symbol").isin(list(symbols))
     parts = {
         "rates": rates.where(listed & in_range),
-        "history_deals": deals.where(listed & in_range & is_trade("type")),
+        "history_deals": deals.where(listed & in_range & F.coalesce(F.col("type").isin(0, 1), F.lit(True))),
     }
     if orders is not None:
         setup = F.col("time_setup")

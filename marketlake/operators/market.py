@@ -75,17 +75,12 @@ def asof_latest(
     probe_id: str,
     bucket_seconds: int = 60,
     prefix: str = "",
-    broadcast_events: bool = False,
 ) -> DataFrame:
     """For each probe, the newest event of its key with ``event_time <= probe_time``.
 
     "Newest" is the greatest ``order`` tuple (which should start with the event
     time). Returns ``probe_id`` and the ``values`` (prefixed) for the probes
     that have such an event; callers join it back to the probes with a left join.
-
-    With ``broadcast_events`` (only for an event table whose size was checked,
-    such as instrument specs) the events are broadcast and matched by key and
-    time directly; the probes then move once, to pick each one's newest match.
     """
     bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
     fields = list(dict.fromkeys([*order, *values]))
@@ -103,9 +98,6 @@ def asof_latest(
         "__b", F.floor(F.unix_micros("__t") / bucket_us)
     )
 
-    if broadcast_events:
-        return _asof_broadcast(ev, pr_valid, values, probe_id, prefix)
-
     # (1) newest event per (key, bucket); (2) carried over earlier buckets. The
     # probe-bucket marks are distinct, so their rows carry the answer directly.
     per_bucket = ev.groupBy("__k", "__b").agg(F.max("__e").alias("__last"))
@@ -153,24 +145,6 @@ def asof_latest(
     )
 
 
-def _asof_broadcast(
-    ev: DataFrame, pr_valid: DataFrame, values: Sequence[str], probe_id: str, prefix: str
-) -> DataFrame:
-    matched = pr_valid.join(
-        F.broadcast(ev.select(F.col("__k").alias("__ek"), F.col("__t").alias("__et"), "__e")),
-        (F.col("__k") == F.col("__ek")) & (F.col("__et") <= F.col("__t")),
-    )
-    best = matched.groupBy("__id").agg(F.max("__e").alias("__best"))
-    return best.select(
-        F.col("__id").alias(probe_id),
-        *[F.col(f"__best.{c}").alias(f"{prefix}{c}") for c in values],
-    )
-
-
-#: Largest instrument-spec table matched by broadcast; beyond it the bucketed lookup runs.
-BROADCAST_SPEC_ROWS = 100_000
-
-
 def attach_market_state(
     requests: DataFrame,
     ticks: DataFrame,
@@ -183,20 +157,16 @@ def attach_market_state(
     Quote: the newest valid tick of the (trimmed) symbol at or before
     ``requested_at``. Spec: the newest instrument snapshot at or before it.
     Account: the request's login. ``price`` is the ask for BUY, the bid for SELL.
-    Spec snapshots are few per instrument; their table is counted and, when
-    small, broadcast instead of bucketed.
     """
     req = clean_requests(requests)
     quotes = asof_latest(
         req, valid_quotes(ticks), "symbol", "requested_at", "time_msc",
         QUOTE_ORDER, ["time_msc", "bid", "ask"], "request_id", bucket_seconds,
     )
-    small_specs = symbols.count() <= BROADCAST_SPEC_ROWS
     specs = asof_latest(
         req, symbols, "symbol", "requested_at", "time",
         ["time"], ["digits", "trade_contract_size", "point", "volume_min", "volume_max",
                    "volume_step", "trade_stops_level"], "request_id", 30 * 86400, prefix="spec_",
-        broadcast_events=small_specs,
     )
     acc = accounts.select("login", "leverage", "equity", "margin", "margin_free", "currency")
     side = F.col("order_side")

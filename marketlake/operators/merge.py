@@ -8,11 +8,14 @@ small aggregate (one row per series) joined back on the series key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.timeframes import NAME_BY_CODE, parse_timeframe
+from marketlake.functions.timeframes import parse_timeframe, timeframe_name
 from marketlake.operators import series
+from marketlake.operators.dedup import top_k
 
 
 def merge_account_rates(rates: DataFrame, rank_col: str = "account_rank") -> DataFrame:
@@ -21,38 +24,29 @@ def merge_account_rates(rates: DataFrame, rank_col: str = "account_rank") -> Dat
     return rates.join(owner, ["symbol", "timeframe", rank_col], "left_semi")
 
 
-def merge_latest_rates(rates: DataFrame, start_pos: int, count: int, rank_col: str = "account_rank") -> DataFrame:
-    """The merged series' newest bars, as :func:`marketlake.operators.series.latest_rates`."""
-    return series.latest_rates(merge_account_rates(rates, rank_col), start_pos, count)
-
-
 def merge_closed_rates(
     rates: DataFrame,
-    timeframes: list[str | int],
     count: int,
-    start_pos: int = 0,
+    timeframes: Sequence[str | int] | None = None,
     rank_col: str = "account_rank",
-    key_by: str = "code",
 ) -> DataFrame:
-    """Per-account closed bars merged; timeframes given by code or name.
+    """The newest ``count`` closed bars of every merged series, with ``timeframe_name``.
 
-    The forming bar (position 0) is dropped only when ``start_pos`` is 0. A
-    requested series without bars fails the job. ``key_by='name'`` labels rows
-    with the timeframe name instead of the code.
+    ``timeframes`` (codes or names) restricts the series. The newest bar of a series may
+    still be forming and is left out; a series without another one fails the job, as
+    does a requested timeframe without bars.
     """
-    codes = [parse_timeframe(t) for t in timeframes]
-    wanted = rates.where(F.col("timeframe").isin(codes))
-    merged = merge_account_rates(wanted, rank_col)
-    first = 1 if start_pos == 0 else start_pos
-    out = series.latest_rates(merged, first, count)
-    empty = [
-        c for c in codes
-        if c not in {r["timeframe"] for r in merged.select("timeframe").distinct().collect()}
-    ]
+    merged = merge_account_rates(rates, rank_col)
+    codes = None if timeframes is None else [parse_timeframe(t) for t in timeframes]
+    if codes is not None:
+        merged = merged.where(F.col("timeframe").isin(codes))
+    # One row for each series; only those at fault come to the driver, a few to name.
+    sizes = merged.groupBy("symbol", "timeframe").agg(F.count_distinct("time").alias("n"))
+    empty = [(r["symbol"], r["timeframe"]) for r in sizes.where("n < 2").limit(10).collect()]
+    if codes is not None:
+        found = {r["timeframe"] for r in sizes.select("timeframe").distinct().collect()}
+        empty += [(None, c) for c in codes if c not in found]
     if empty:
-        raise ValueError(f"no bars for timeframes {[NAME_BY_CODE.get(c, c) for c in empty]}")
-    if key_by == "name":
-        from marketlake.functions.timeframes import timeframe_name
-
-        out = out.withColumn("timeframe_name", timeframe_name(F.col("timeframe")))
-    return out
+        raise ValueError(f"no closed bars for series {empty}")
+    newest = top_k(merged, series.SERIES, [F.col("time").desc()], count + 1, rank_col="__rn").where("__rn > 1").drop("__rn")
+    return newest.withColumn("timeframe_name", timeframe_name(F.col("timeframe")))

@@ -127,21 +127,19 @@ def trade_stats(deals: DataFrame) -> DataFrame:
 
 
 def win_rate(stats: DataFrame) -> DataFrame:
-    """Win rate in percent (NULL when there are no deals) and the rank by total profit.
+    """Win rate in percent (NULL when there are no deals) and the dense rank by total profit.
 
     ``stats`` is the output of :func:`trade_stats`, one row per symbol. The rank
     is a global order, so it runs in one task over that per-symbol table; a
     window (which spills if it must) is safer there than collecting the list
     into the driver.
     """
-    w = Window.orderBy(F.col("total_profit").desc_nulls_last(), F.col("symbol"))
+    w = Window.orderBy(F.col("total_profit").desc_nulls_last())
     return stats.select(
         "symbol",
-        "total_deals",
-        "winning_deals",
-        "total_profit",
         F.try_divide(F.col("winning_deals") * F.lit(100.0), F.col("total_deals")).alias("win_rate"),
-        F.row_number().over(w).alias("profit_rank"),
+        "total_profit",
+        F.dense_rank().over(w).alias("profit_rank"),
     )
 
 

@@ -116,21 +116,19 @@ def order_margin(
     return j.select("request_id", F.when(error.isNull(), m).alias("margin"), error.alias("error"))
 
 
-#: Largest instrument list carried to every account as one value.
-MAX_INSTRUMENTS = 200_000
+#: Groups that instruments are dealt to; each account meets them group by group.
+INSTRUMENT_GROUPS = 64
 
 
-def _instrument_list(per_symbol: DataFrame, fields: Sequence[str], symbols: DataFrame) -> Column:
-    """All instruments as one array, as a scalar subquery.
+def _with_instruments(accounts: DataFrame, per_symbol: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every account with every instrument (struct ``i``), as an equi-join on hash groups.
 
-    The list holds at most one entry per instrument of the spec table, so it is
-    bounded by the broker's instrument universe, never by trading volume. That
-    bound is checked on the (small) spec table before the list is built.
+    All pairs are the result asked for. The groups spread them over tasks however few
+    files the accounts come from, and however many instruments there are.
     """
-    n = symbols.select("symbol").distinct().count()
-    if n > MAX_INSTRUMENTS:
-        raise ValueError(f"{n} instruments exceed the per-account list bound of {MAX_INSTRUMENTS}")
-    return per_symbol.select(F.collect_list(F.struct(*fields)).alias("v")).scalar()
+    groups = F.sequence(F.lit(0), F.lit(INSTRUMENT_GROUPS - 1))
+    dealt = per_symbol.select(F.struct(*fields).alias("i"), F.pmod(F.hash("symbol"), F.lit(INSTRUMENT_GROUPS)).alias("__group"))
+    return accounts.withColumn("__group", F.explode(groups)).join(dealt, "__group").drop("__group")
 
 
 def minimum_margins(
@@ -143,8 +141,8 @@ def minimum_margins(
     mkt = market_table(symbols, ticks).where(
         F.col("bid").isNotNull() & F.col("volume_min").isNotNull()
     )
-    inst = _instrument_list(mkt, ["symbol", "volume_min", "trade_contract_size", "bid", "ask"], symbols)
-    rows = accounts.select("login", "currency", "leverage", F.explode(inst).alias("i"))
+    fields = ["symbol", "volume_min", "trade_contract_size", "bid", "ask"]
+    rows = _with_instruments(accounts.select("login", "currency", "leverage"), mkt, fields)
     lev = F.col("leverage")
     return rows.select(
         "login",
@@ -349,13 +347,10 @@ def margin_and_volume(
     mkt = market_table(symbols, ticks).where(
         F.col("bid").isNotNull() & F.col("volume_min").isNotNull()
     )
-    inst = _instrument_list(
-        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"], symbols
-    )
+    fields = ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"]
     available = F.greatest(F.coalesce(F.col("margin_free"), F.lit(0.0)), F.lit(0.0)) * (1.0 - preserved_margin_ratio)
-    rows = accounts.select(
-        "login", "leverage", available.alias("available"), F.explode(inst).alias("i")
-    ).withColumn("trade", F.col("available") * F.lit(unit_margin_ratio))
+    rows = _with_instruments(accounts.select("login", "leverage", available.alias("available")), mkt, fields)
+    rows = rows.withColumn("trade", F.col("available") * F.lit(unit_margin_ratio))
 
     def size(price: Column) -> Column:
         args = (F.col("i.trade_contract_size"), F.col("leverage"))
@@ -375,22 +370,22 @@ def margin_and_volume(
 def volume_by_margin_table(
     accounts: DataFrame, symbols: DataFrame, ticks: DataFrame, model: MarginModel = linear_margin
 ) -> DataFrame:
-    """Largest tradable volume per account, instrument and side whose margin fits the free margin."""
-    mkt = market_table(symbols, ticks).where(F.col("bid").isNotNull() & F.col("volume_min").isNotNull())
-    inst = _instrument_list(
-        mkt, ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"], symbols
-    )
+    """Largest tradable volume per account, instrument and side whose margin fits the free margin.
+
+    It is 0 where no volume fits or the lot limits are missing.
+    """
+    mkt = market_table(symbols, ticks).where(F.col("bid").isNotNull())
+    fields = ["symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask"]
     budget = F.greatest(F.coalesce(F.col("margin_free"), F.lit(0.0)), F.lit(0.0))
     sides = F.array(F.lit("BUY"), F.lit("SELL"))
-    rows = accounts.select(
-        "login", "leverage", budget.alias("budget"), F.explode(inst).alias("i")
-    ).select("*", F.explode(sides).alias("side"))
+    rows = _with_instruments(accounts.select("login", "leverage", budget.alias("budget")), mkt, fields)
+    rows = rows.select("*", F.explode(sides).alias("side"))
     price = F.when(F.col("side") == "BUY", F.col("i.ask")).otherwise(F.col("i.bid"))
     vol = volume_by_margin(
         F.col("budget"), price, F.col("i.trade_contract_size"), F.col("leverage"),
         F.col("i.volume_min"), F.col("i.volume_max"), F.col("i.volume_step"), model,
     )
-    return rows.select("login", F.col("i.symbol").alias("symbol"), "side", "budget", vol.alias("volume"))
+    return rows.select("login", F.col("i.symbol").alias("symbol"), "side", F.coalesce(vol, F.lit(0.0)).alias("volume"))
 
 
 def order_limits(

@@ -123,13 +123,17 @@ class SeriesError(ValueError):
 
 
 def load_rate_series(
-    rates: DataFrame, targets: Sequence[tuple[str, int]], count: int
+    rates: DataFrame, targets: Sequence[tuple[str, int]] | None, count: int
 ) -> DataFrame:
     """The newest ``count`` bar times of each requested series, one row per time.
 
+    Without ``targets`` every stored series is loaded.
+
     A target listed twice is rejected before any work; a target without rows
     fails the job (one small aggregate over the requested series).
     """
+    if targets is None:
+        return top_k(bars(rates), SERIES, [F.col("time").desc()], count, rank_col="__rn").drop("__rn")
     seen: set[tuple[str, int]] = set()
     dups = sorted({t for t in targets if t in seen or seen.add(t)})
     if dups:

@@ -19,18 +19,19 @@ def clock_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CLOCK_SAMPLES_BASE_SQL = """
-WITH c AS (SELECT * REPLACE (CASE WHEN isfinite(tick_epoch) THEN tick_epoch END AS tick_epoch)
+WITH c AS (SELECT * REPLACE (CASE WHEN isfinite(tick_epoch) AND tick_epoch > 0 THEN tick_epoch END AS tick_epoch), tick_epoch AS given
   FROM clock_observations),
 o AS (SELECT *,
-    lag(tick_epoch) OVER (PARTITION BY server, symbol ORDER BY host_epoch, tick_epoch) AS pt,
-    lag(host_epoch) OVER (PARTITION BY server, symbol ORDER BY host_epoch, tick_epoch) AS ph
-  FROM c),
+    last_value(tick_epoch IGNORE NULLS) OVER w AS pt,
+    last_value(CASE WHEN tick_epoch IS NOT NULL THEN host_epoch END IGNORE NULLS) OVER w AS ph
+  FROM c WINDOW w AS (PARTITION BY server, symbol ORDER BY host_epoch, given NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 r AS (SELECT *, tick_epoch - host_epoch AS raw,
     round_even((tick_epoch - host_epoch) / 1800.0, 0) * 1800.0 AS off FROM o)
 SELECT server, symbol, host_epoch, tick_epoch, raw, CAST(off AS BIGINT) AS "offset",
   CASE WHEN tick_epoch IS NULL THEN 'no_live_tick'
        WHEN NOT coalesce(tick_epoch <> pt, false)
-            OR NOT (coalesce(isfinite(bid) AND bid > 0, false) OR coalesce(isfinite(ask) AND ask > 0, false))
+            OR NOT (coalesce(isfinite(bid) AND bid > 0, false) OR coalesce(isfinite(ask) AND ask > 0, false)
+                 OR coalesce(isfinite(last) AND last > 0, false))
          THEN 'not_advancing'
        WHEN raw - off > 5 OR raw - off < -(5 + least(greatest(coalesce(host_epoch - ph, 0), 0), 900))
          THEN 'unstable_offset'

@@ -14,7 +14,7 @@ from marketlake.operators import normalize
 from marketlake.operators.normalize import epoch_to_timestamp
 from marketlake.session import new_work_dir, table_path
 from marketlake.sources import files
-from marketlake.sources.tables import SCHEMAS, Tables
+from marketlake.sources.tables import SCHEMAS, Tables, scan_dataset
 
 DEAL_COLUMNS = [
     "ticket", "order", "time", "type", "entry", "symbol", "volume", "price", "profit",
@@ -24,9 +24,8 @@ DEAL_COLUMNS = [
 
 def normalize_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported deals read with their declared schema, validated and normalised."""
-    deals = Tables(spark, base_dir).history_deals
-    out = normalize.normalize_dataset(deals, "history_deals")
-    return out.select(*DEAL_COLUMNS)
+    deals = scan_dataset(spark, table_path(base_dir, "history_deals"), "history_deals")
+    return deals.select(*DEAL_COLUMNS)
 
 
 NORMALIZE_DATASET_SQL = """
@@ -46,31 +45,12 @@ TABLE_KINDS = {
 
 
 def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each stored table checked against its kind's required columns, with its row count."""
-    parts = []
+    """Required columns that each stored table lacks; only the files' schemas are read."""
+    rows = []
     for table, kind in TABLE_KINDS.items():
-        df = spark.read.parquet(table_path(base_dir, table))
-        missing = normalize.missing_columns(df.columns, kind)
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table"),
-                F.lit(kind).alias("kind"),
-                F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing"),
-                F.lit(not missing).alias("valid"),
-                "rows",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-VALIDATE_SCHEMA_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS \"table\", '{k}' AS kind, CAST([] AS VARCHAR[]) AS missing, true AS valid, "
-    f"count(*) AS rows FROM {t}"
-    for t, k in TABLE_KINDS.items()
-)
+        missing = normalize.missing_columns(spark.read.parquet(table_path(base_dir, table)).columns, kind)
+        rows.append((table, missing, not missing))
+    return spark.createDataFrame(rows, "table_name string, missing array<string>, valid boolean")
 
 
 def normalize_times(spark: SparkSession, base_dir: str) -> DataFrame:

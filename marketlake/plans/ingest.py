@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import ingest
+from marketlake.operators.normalize import validate_schema
 from marketlake.session import new_work_dir
 from marketlake.sources.store import HistoryStore
 from marketlake.sources.tables import Tables
@@ -122,28 +123,12 @@ WHERE symbol IN ('EURUSD', 'XAUUSD', 'US500')
   AND time BETWEEN TIMESTAMPTZ '2026-04-01 00:00:00+00' AND TIMESTAMPTZ '2026-04-30 23:59:59+00'
 UNION ALL
 SELECT 'history_deals', symbol, time, CAST(NULL AS INTEGER), ticket, _batch, _seq FROM history_deals
-WHERE symbol IN ('EURUSD', 'XAUUSD', 'US500') AND type IN (0, 1)
+WHERE symbol IN ('EURUSD', 'XAUUSD', 'US500') AND coalesce(type IN (0, 1), true)
   AND time BETWEEN TIMESTAMPTZ '2026-04-01 00:00:00+00' AND TIMESTAMPTZ '2026-04-30 23:59:59+00'
 """
 
 # ------------------------------------------------------------------ history merges
 
-DEAL_HISTORY_COLUMNS = [
-    "ticket", "login", "time", "type", "entry", "symbol", "volume", "price", "profit",
-    "position_id", "_batch", "_seq",
-]
-ORDER_HISTORY_COLUMNS = [
-    "ticket", "login", "time_setup", "time_done", "type", "state", "symbol", "volume_initial",
-    "volume_current", "price_open", "_batch", "_seq",
-]
-RATE_HISTORY_COLUMNS = [
-    "symbol", "timeframe", "time", "open", "high", "low", "close", "tick_volume", "spread",
-    "real_volume", "_batch", "_seq",
-]
-TICK_HISTORY_COLUMNS = [
-    "symbol", "time", "time_msc", "bid", "ask", "last", "volume", "flags", "_batch", "_seq",
-]
-
 #: Deliveries the stored batches are replayed in, oldest first.
 REPLAY_DELIVERIES = 4
 
@@ -156,6 +141,7 @@ def replay_into_store(
     Each range is one incremental merge; the result is the store's final table,
     which must equal a one-shot keep-last of the whole log.
     """
+    validate_schema(delivered, kind)
     bounds = delivered.agg(F.min("_batch"), F.max("_batch")).first()
     store = HistoryStore(spark, new_work_dir(spark, f"store-{kind}"), kind)
     if bounds[0] is None:
@@ -163,40 +149,34 @@ def replay_into_store(
     for lo, hi in ingest.delivery_ranges((int(bounds[0]), int(bounds[1])), deliveries):
         store.merge(delivered.where(F.col("_batch").between(lo, hi)))
     current = store.read()
-    return delivered.limit(0) if current is None else current
+    return delivered.limit(0) if current is None else current.select(delivered.columns)
 
 
 def update_deal_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal history kept current by incremental keep-last merges of delivered batches."""
-    out = replay_into_store(spark, Tables(spark, base_dir).history_deals, "history_deals")
-    return out.select(*DEAL_HISTORY_COLUMNS)
+    return replay_into_store(spark, Tables(spark, base_dir).history_deals, "history_deals")
 
 
 UPDATE_DEAL_HISTORY_SQL = """
-SELECT ticket, login, time, type, entry, symbol, volume, price, profit, position_id, _batch, _seq
-FROM history_deals
+SELECT * FROM history_deals
 QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq DESC) = 1
 """
 
 
 def update_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order history kept current by incremental keep-last merges of delivered batches."""
-    out = replay_into_store(spark, Tables(spark, base_dir).history_orders, "history_orders")
-    return out.select(*ORDER_HISTORY_COLUMNS)
+    return replay_into_store(spark, Tables(spark, base_dir).history_orders, "history_orders")
 
 
 UPDATE_ORDER_HISTORY_SQL = """
-SELECT ticket, login, time_setup, time_done, type, state, symbol, volume_initial, volume_current,
-  price_open, _batch, _seq
-FROM history_orders
+SELECT * FROM history_orders
 QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq DESC) = 1
 """
 
 
 def update_rate_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bar history where a re-fetched bar, including a revised forming bar, replaces the stored one."""
-    out = replay_into_store(spark, Tables(spark, base_dir).rates, "rates")
-    return out.select(*RATE_HISTORY_COLUMNS)
+    return replay_into_store(spark, Tables(spark, base_dir).rates, "rates")
 
 
 UPDATE_RATE_HISTORY_SQL = """
@@ -208,12 +188,11 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timeframe, time ORDER BY _batch
 
 def update_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick history keeping the last arrival per symbol and millisecond."""
-    out = replay_into_store(spark, Tables(spark, base_dir).ticks, "ticks")
-    return out.select(*TICK_HISTORY_COLUMNS)
+    return replay_into_store(spark, Tables(spark, base_dir).ticks, "ticks")
 
 
 UPDATE_TICK_HISTORY_SQL = """
-SELECT symbol, time, time_msc, bid, ask, last, volume, flags, _batch, _seq FROM ticks
+SELECT * FROM ticks
 QUALIFY row_number() OVER (
   PARTITION BY symbol, time_msc, CASE WHEN time_msc IS NULL THEN time END
   ORDER BY _batch DESC, _seq DESC) = 1

@@ -57,12 +57,11 @@ def normalize_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 NORMALIZE_VOLUME_SQL = f"""
 WITH r AS ({CLEAN_REQUESTS_SQL}), s AS ({LATEST_SPECS_SQL}),
 j AS (SELECT r.request_id, r.volume AS v, s.volume_min AS mn, s.volume_max AS mx,
-        CASE WHEN isfinite(s.volume_step) AND s.volume_step > 0 THEN s.volume_step ELSE s.volume_min END AS st,
-        isfinite(s.volume_max) AND s.volume_max > 0 AS cap
+        s.volume_step AS st, isfinite(s.volume_max) AND s.volume_max > 0 AS cap
       FROM r LEFT JOIN s ON r.symbol = s.symbol),
 c AS (SELECT *, CASE WHEN cap THEN least(v, mx) ELSE v END AS cv FROM j)
 SELECT request_id,
-  CASE WHEN mn IS NULL OR NOT isfinite(v) OR NOT isfinite(mn) OR mn <= 0 OR NOT isfinite(st) OR cv < mn
+  CASE WHEN mn IS NULL OR NOT isfinite(v) OR NOT isfinite(mn) OR mn <= 0 OR st IS NULL OR NOT isfinite(st) OR st <= 0 OR cv < mn
        THEN 0.0
        ELSE round(CASE WHEN cap THEN least(mn + floor((cv - mn) / st + 1e-12) * st, mx)
                        ELSE mn + floor((cv - mn) / st + 1e-12) * st END, 10) END AS volume

@@ -104,17 +104,13 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time DESC) BE
 
 
 def load_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 500 newest closes of EURUSD H1, GBPUSD H1 and XAUUSD H4, for analysis."""
-    rates = Tables(spark, base_dir).rates
-    targets = [("EURUSD", 16385), ("GBPUSD", 16385), ("XAUUSD", 16388)]
-    return series.load_rate_series(rates, targets, 500).select("symbol", "timeframe", "time", "close")
+    """The 500 newest closes of every stored series, for analysis."""
+    return series.load_rate_series(Tables(spark, base_dir).rates, None, 500).select("symbol", "timeframe", "time", "close")
 
 
 LOAD_RATE_SERIES_SQL = f"""
 WITH b AS ({BARS_SQL})
 SELECT symbol, timeframe, time, close FROM b
-WHERE (symbol = 'EURUSD' AND timeframe = 16385) OR (symbol = 'GBPUSD' AND timeframe = 16385)
-   OR (symbol = 'XAUUSD' AND timeframe = 16388)
 QUALIFY row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time DESC) <= 500
 """
 

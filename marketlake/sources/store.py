@@ -24,6 +24,8 @@ import json
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -191,9 +193,9 @@ class HistoryStore:
             for name, expr in spec.extra_keys.items():
                 current = current.withColumn(name, expr)
             if spec.key_may_move:
-                moved = current.join(
-                    incoming.select(*spec.keys).distinct(), list(spec.keys), "left_semi"
-                ).select("_day")
+                keys = incoming.select(*(F.col(k).alias(f"__{k}") for k in spec.keys)).distinct()
+                same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in spec.keys))
+                moved = current.join(keys, same, "left_semi").select("_day")
                 touched = touched.union(moved).distinct()
             touched_days = {r["_day"] for r in touched.collect()}
             affected = current.where(F.col("_day").isin(sorted(touched_days)))
@@ -206,11 +208,11 @@ class HistoryStore:
         out = f"{self.path}/v={new_version}"
         # The days actually written are gathered while writing (one small set per task).
         seen = Observation(f"days_v{new_version}")
-        merged = merged.observe(seen, F.collect_set("_day").alias("days"), F.count(F.lit(1)).alias("rows"))
-        # Rows are already hash-partitioned by key; sorting by day (then series and
-        # time) inside each task lets the writer stream one day at a time without
-        # another shuffle and keeps row-group statistics tight.
-        ordered = merged.sortWithinPartitions("_day", *spec.cluster_by)
+        # A day goes to few tasks, more if it is large, and so to few files of a good size;
+        # sorting by series and time keeps row-group statistics tight.
+        dealt = merged.hint("rebalance", "_day")
+        dealt = dealt.observe(seen, F.collect_set("_day").alias("days"), F.count(F.lit(1)).alias("rows"))
+        ordered = dealt.sortWithinPartitions("_day", *spec.cluster_by)
         ordered.write.mode("errorifexists").partitionBy("_day").parquet(out)
         metrics = seen.get
         written = set(metrics.get("days") or [])

@@ -8,6 +8,7 @@ filters straight into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketlake.session import table_path
 
@@ -69,6 +70,15 @@ SCHEMAS: dict[str, str] = {
         "deviation int, order_filling_mode string, order_time_mode string, magic bigint, "
         "comment string, dry_run boolean, request string, response string, error string"
     ),
+    "account_rates": (
+        "login bigint, fetch_rank bigint, symbol string, timeframe int, time timestamp, open double, "
+        "high double, low double, close double, tick_volume bigint, spread int, real_volume bigint"
+    ),
+    "market_depth": "symbol string, time_msc timestamp, type int, price double, volume double",
+    "terminal_snapshots": (
+        "run_id bigint, name string, connected boolean, trade_allowed boolean, trade_expert boolean, "
+        "company string, language string"
+    ),
 }
 
 
@@ -103,19 +113,23 @@ def scan_dataset(
 ) -> DataFrame:
     """Read an exported dataset file (Parquet, CSV with header, or JSON Lines) and normalise it.
 
-    The declared schema of ``kind`` is applied on read, so column types do not
-    depend on the exporter; times become UTC instants and required columns are
-    checked (see :func:`marketlake.operators.normalize.normalize_dataset`).
+    The file's own columns are checked first: a missing required one fails the job.
+    Columns that ``kind`` declares get their declared types, others pass through;
+    times become UTC instants (see :func:`marketlake.operators.normalize.normalize_dataset`).
     """
-    from marketlake.operators.normalize import normalize_dataset
+    from marketlake.operators.normalize import SchemaError, missing_columns, normalize_dataset
 
-    reader = spark.read.schema(SCHEMAS[kind]) if kind in SCHEMAS else spark.read
-    if fmt == "parquet":
-        df = reader.parquet(path)
-    elif fmt == "csv":
-        df = reader.option("header", "true").csv(path)
-    elif fmt == "json":
-        df = reader.json(path)
-    else:
+    if fmt not in ("parquet", "csv", "json"):
         raise ValueError(f"unsupported format {fmt!r}")
+    reader = spark.read.format(fmt).options(**({"header": "true"} if fmt == "csv" else {}))
+    found = reader.load(path).schema
+    given = {"symbol"} if symbol is not None else set()
+    missing = [c for c in missing_columns(found.names, kind) if c not in given]
+    if missing:
+        raise SchemaError(f"{kind} is missing required columns: {', '.join(missing)}")
+    declared = {f.name: f for f in T.StructType.fromDDL(SCHEMAS[kind])} if kind in SCHEMAS else {}
+    fields = [declared.get(f.name, f) for f in found]
+    if fmt == "json":  # read by name, and found in alphabetical order
+        fields.sort(key=lambda f: list(declared).index(f.name) if f.name in declared else len(declared))
+    df = reader.schema(T.StructType(fields)).load(path)
     return normalize_dataset(df, kind, symbol=symbol, timeframe=timeframe)

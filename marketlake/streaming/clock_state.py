@@ -1,274 +1,50 @@
-"""Stateful clock calibration over a stream of server-tick polls.
+"""Continuous clock calibration from a stream of server-tick polls.
 
-Recorded polls arrive as a stream; each server keeps a calibration state across
-micro-batches (``applyInPandasWithState`` grouped by server). Polls are
-processed in host-time order, so the result does not depend on how the stream
-is cut into micro-batches; a poll older than the newest one already processed
-for its server is counted and skipped.
-
-Per server:
-
-- A burst of polls (a gap of more than ``round_gap_seconds`` starts a new
-  burst) is one calibration attempt while uncalibrated. The attempt succeeds as
-  soon as ``min_agreeing_samples`` distinct accepted samples agree and none
-  disagrees; it fails with ``offset_disagreement`` on a second offset, or, when
-  the burst ends, with ``insufficient_agreement`` or the most informative
-  failure seen. After a failure, new attempts wait ``retry_seconds``.
-- A calibration expires after ``max_age_seconds``. Once ``recheck_seconds``
-  have passed since the last check, advancing samples are checked against it:
-  an agreeing sample confirms it; a disagreeing or unusable sample invalidates
-  it, unless its raw offset is still explained by the cached offset given its
-  age (forgiven once per symbol; the same disagreement on that symbol's next
-  check invalidates).
-
-Each poll yields one row: the verdict in force after it and, when calibrated,
-the tick time corrected to UTC. Per-group Python is used because the state
-machine is sequential; each group is one server's polls, whose number is set by
-the polling schedule, not by market data volume.
+A stream only adds polls to a table. Verdicts are computed from that table with the
+column code of the batch calibration, so a late poll counts like any other and the
+result does not depend on how the stream was cut. Polls of a server that follow each
+other within seconds form a burst; each burst gives one verdict, and the last one that
+decided something stays in force until it expires or another burst decides again.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from marketlake.session import ensure_workers_import_package
-
-ROUNDING = 1800.0
-RESIDUAL = 5.0
-MAX_TICK_AGE = ROUNDING / 2
-MAX_CACHED_AGE = ROUNDING - RESIDUAL
-MAX_PLAUSIBLE = 14 * 3600.0
-MAX_FUTURE_SKEW = 120.0
-FAILURE_PRIORITY = ["implausible_offset", "unstable_offset", "not_advancing", "no_live_tick"]
-
-OUTPUT_SCHEMA = (
-    "server string, symbol string, host_epoch double, tick_epoch double, status string, "
-    "offset bigint, time_utc double, event string"
-)
-STATE_SCHEMA = "state string"
-
-
-def _round_half_even(x: float) -> float:
-    return float(round(x))
-
-
-def _score(obs: dict, prev: dict | None) -> tuple[str, float | None, float | None]:
-    """(status, rounded offset, raw offset) of one poll against the symbol's previous poll."""
-    tick = obs["tick_epoch"]
-    if tick is None or (isinstance(tick, float) and math.isnan(tick)):
-        return "no_live_tick", None, None
-    live = any(
-        v is not None and not (isinstance(v, float) and math.isnan(v)) and math.isfinite(v) and v > 0
-        for v in (obs["bid"], obs["ask"])
-    )
-    if prev is None or prev.get("tick_epoch") is None or tick == prev["tick_epoch"] or not live:
-        return "not_advancing", None, tick - obs["host_epoch"]
-    raw = tick - obs["host_epoch"]
-    offset = _round_half_even(raw / ROUNDING) * ROUNDING
-    age = min(max(obs["host_epoch"] - prev["host_epoch"], 0.0), MAX_TICK_AGE)
-    residual = raw - offset
-    if residual > RESIDUAL or residual < -(RESIDUAL + age):
-        return "unstable_offset", None, raw
-    if abs(offset) > MAX_PLAUSIBLE:
-        return "implausible_offset", None, raw
-    return "accepted", offset, raw
-
-
-def _explained_by_cached(raw: float, cached: float, obs: dict, prev: dict | None) -> bool:
-    """Whether an advancing sample's raw offset is still explained by the cached offset."""
-    if prev is None:
-        return False
-    elapsed = max(0.0, obs["host_epoch"] - prev["host_epoch"])
-    prev_age = max(0.0, cached - (prev["tick_epoch"] - prev["host_epoch"])) if prev.get("tick_epoch") is not None else 0.0
-    tolerance = min(elapsed + prev_age, MAX_CACHED_AGE)
-    return cached - (tolerance + RESIDUAL) <= raw <= cached + RESIDUAL
-
-
-def _new_state() -> dict:
-    return {
-        "cal": None,            # {"offset": x, "at": host}
-        "status": "uncalibrated",
-        "checked_at": None,
-        "failed_at": None,
-        "last_host": None,
-        "burst_end": None,
-        "attempt": {"samples": {}, "failures": []},
-        "prev": {},             # symbol -> {"tick_epoch", "host_epoch"}
-        "pending": {},          # symbol -> disagreeing offset forgiven once
-        "late": 0,
-    }
-
-
-def _close_attempt(st: dict, need: int, host: float) -> None:
-    """End an uncalibrated burst: record why it failed, if it did."""
-    att = st["attempt"]
-    if st["cal"] is None and (att["samples"] or att["failures"]):
-        if len(att["samples"]) >= 1:
-            st["status"] = "insufficient_agreement"
-        else:
-            worst = next((f for f in FAILURE_PRIORITY if f in att["failures"]), "no_live_tick")
-            st["status"] = worst
-        st["failed_at"] = host
-    st["attempt"] = {"samples": {}, "failures": []}
-
-
-def step(st: dict, obs: dict, params: dict) -> dict:
-    """Advance one server's state by one poll; returns the output row."""
-    host = obs["host_epoch"]
-    sym = obs["symbol"]
-    if st["burst_end"] is not None and host - st["burst_end"] > params["round_gap_seconds"]:
-        _close_attempt(st, params["min_agreeing_samples"], st["burst_end"])
-    st["burst_end"] = host
-    st["last_host"] = host
-    prev = st["prev"].get(sym)
-    status, offset, raw = _score(obs, prev)
-    event = "sample"
-
-    cal = st["cal"]
-    if cal is not None and host - cal["at"] > params["max_age_seconds"]:
-        st["cal"], cal = None, None
-        st["status"] = "uncalibrated"
-        st["attempt"] = {"samples": {}, "failures": []}
-        event = "expired"
-
-    if cal is not None:
-        due = st["checked_at"] is None or host - st["checked_at"] >= params["recheck_seconds"]
-        if due and status != "not_advancing" and status != "no_live_tick":
-            st["checked_at"] = host
-            if status == "accepted" and offset == cal["offset"]:
-                st["pending"].pop(sym, None)
-                event = "confirmed"
-            else:
-                explained = raw is not None and _explained_by_cached(raw, cal["offset"], obs, prev)
-                repeat = sym in st["pending"] and (offset is None or st["pending"][sym] == offset)
-                if explained and not repeat:
-                    st["pending"][sym] = offset
-                    event = "forgiven"
-                else:
-                    st["cal"], cal = None, None
-                    st["status"] = "uncalibrated"
-                    st["pending"] = {}
-                    st["attempt"] = {"samples": {}, "failures": []}
-                    event = "invalidated"
-    if cal is None and event != "invalidated":
-        waiting = st["failed_at"] is not None and host - st["failed_at"] < params["retry_seconds"]
-        if not waiting:
-            att = st["attempt"]
-            if status == "accepted":
-                att["samples"][f"{sym}|{obs['tick_epoch']!r}"] = offset
-                offsets = set(att["samples"].values())
-                if len(offsets) > 1:
-                    st["status"] = "offset_disagreement"
-                    st["failed_at"] = host
-                    st["attempt"] = {"samples": {}, "failures": []}
-                    event = "failed"
-                elif len(att["samples"]) >= params["min_agreeing_samples"]:
-                    st["cal"] = cal = {"offset": offset, "at": host}
-                    st["checked_at"] = host
-                    st["status"] = "calibrated"
-                    st["pending"] = {}
-                    st["failed_at"] = None
-                    st["attempt"] = {"samples": {}, "failures": []}
-                    event = "calibrated"
-            else:
-                att["failures"].append(status)
-    st["prev"][sym] = {"tick_epoch": obs["tick_epoch"], "host_epoch": host} if obs["tick_epoch"] is not None else prev or {}
-    if not st["prev"][sym]:
-        st["prev"].pop(sym)
-
-    out_offset = int(cal["offset"]) if cal is not None else None
-    time_utc = None
-    if cal is not None and obs["tick_epoch"] is not None:
-        corrected = obs["tick_epoch"] - cal["offset"]
-        time_utc = corrected if corrected <= host + MAX_FUTURE_SKEW else None
-    return {
-        "server": obs["server"], "symbol": sym, "host_epoch": host, "tick_epoch": obs["tick_epoch"],
-        "status": "calibrated" if cal is not None else st["status"],
-        "offset": out_offset, "time_utc": time_utc, "event": event,
-    }
-
-
-OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-
-
-def _advance(st: dict, pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
-    """Run one server's polls (any order) through the state machine in host-time order."""
-    pdf = pdf.sort_values(["host_epoch", "symbol", "tick_epoch"], kind="mergesort", na_position="first")
-    rows = []
-    for rec in pdf.to_dict("records"):
-        if rec["tick_epoch"] is not None and isinstance(rec["tick_epoch"], float) and math.isnan(rec["tick_epoch"]):
-            rec["tick_epoch"] = None
-        if rec["host_epoch"] is None or (isinstance(rec["host_epoch"], float) and math.isnan(rec["host_epoch"])):
-            continue
-        if st["last_host"] is not None and rec["host_epoch"] < st["last_host"]:
-            st["late"] += 1
-            continue
-        rows.append(step(st, rec, params))
-    return pd.DataFrame(rows, columns=OUTPUT_COLUMNS)
-
-
-def make_state_function(params: dict):
-    """The per-server state function for ``applyInPandasWithState``."""
-
-    def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else _new_state()
-        parts = [f for f in frames if len(f)]
-        if parts:
-            out = _advance(st, pd.concat(parts, ignore_index=True), params)
-            state.update((json.dumps(st),))
-            yield out
-
-    return run
-
-
-def make_batch_function(params: dict):
-    """The same state machine over all of one server's polls at once (``applyInPandas``)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _advance(_new_state(), pdf, params)
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-    return run
+from marketlake.operators.clock import clock_calibration, clock_samples
 
 
-def stream_clock_state(
-    observations: DataFrame,
-    min_agreeing_samples: int = 2,
-    max_age_seconds: float = 6 * 3600.0,
-    recheck_seconds: float = 300.0,
-    retry_seconds: float = 30.0,
-    round_gap_seconds: float = 10.0,
+def clock_state(
+    polls: DataFrame, burst_gap_seconds: float = 10.0, max_age_seconds: float = 6 * 3600.0, min_agreeing_samples: int = 2
 ) -> DataFrame:
-    """Per-poll clock verdicts from a streaming or batch DataFrame of polls.
+    """The verdict of each burst of polls and the clock offset in force after it.
 
-    A stream keeps each server's state between micro-batches, so a task only
-    ever holds one micro-batch of one server's polls; this is the form to run
-    continuously. A batch runs the same state machine over each server's polls
-    at once (the machine is sequential per server), which suits backfills of a
-    bounded period; both give the same rows.
+    Returns server, burst_start, burst_end (host epoch seconds), status (of the burst,
+    see :func:`marketlake.operators.clock.clock_calibration`) and offset. A calibrated
+    burst sets the offset. Offsets that disagree, be it between two symbols, void it.
+    Other bursts leave it as it is while it is no older than ``max_age_seconds``.
     """
-    if min_agreeing_samples < 2:
-        raise ValueError("min_agreeing_samples must be at least 2")
-    for name, v in (("max_age_seconds", max_age_seconds), ("recheck_seconds", recheck_seconds),
-                    ("retry_seconds", retry_seconds), ("round_gap_seconds", round_gap_seconds)):
-        if not v > 0:
-            raise ValueError(f"{name} must be positive")
-    params = {
-        "min_agreeing_samples": int(min_agreeing_samples),
-        "max_age_seconds": float(max_age_seconds),
-        "recheck_seconds": float(recheck_seconds),
-        "retry_seconds": float(retry_seconds),
-        "round_gap_seconds": float(round_gap_seconds),
-    }
-    ensure_workers_import_package(observations.sparkSession)
-    cols = observations.select("server", "symbol", "tick_epoch", "host_epoch", "bid", "ask")
-    if not observations.isStreaming:
-        return cols.groupBy("server").applyInPandas(make_batch_function(params), OUTPUT_SCHEMA)
-    return cols.groupBy("server").applyInPandasWithState(
-        make_state_function(params), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    samples = clock_samples(polls.where(F.col("host_epoch").isNotNull()))
+    in_time = Window.partitionBy("server").orderBy("host_epoch")
+    pause = F.col("host_epoch") - F.lag("host_epoch").over(in_time)
+    begins = F.when(F.coalesce(pause <= burst_gap_seconds, F.lit(False)), None).otherwise(F.col("host_epoch"))
+    samples = samples.withColumn("__begins", begins)
+    samples = samples.withColumn("burst_start", F.last("__begins", ignorenulls=True).over(in_time))
+    ends = samples.groupBy("server", "burst_start").agg(F.max("host_epoch").alias("burst_end"))
+    bursts = clock_calibration(samples, min_agreeing_samples, by=("server", "burst_start")).join(ends, ["server", "burst_start"])
+    decided = F.when(F.col("status").isin("calibrated", "offset_disagreement"), F.struct("offset", F.col("burst_end").alias("at")))
+    last = F.last(decided, ignorenulls=True).over(Window.partitionBy("server").orderBy("burst_start"))
+    bursts = bursts.withColumn("__last", last)
+    in_force = F.when(F.col("burst_end") - F.col("__last.at") <= max_age_seconds, F.col("__last.offset"))
+    return bursts.select("server", "burst_start", "burst_end", "status", in_force.alias("offset"))
+
+
+def start_poll_stream(polls: DataFrame, path: str, checkpoint: str, **trigger: object) -> StreamingQuery:
+    """Add a stream of polls to the table at ``path``; a batch that is run again replaces itself."""
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/delivery={number}")
+
+    return polls.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

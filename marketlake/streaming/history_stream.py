@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.operators.normalize import validate_schema
 from marketlake.sources.store import HistoryStore
 
 TIME_COLUMN = {"history_deals": "time", "history_orders": "time_setup", "rates": "time", "ticks": "time_msc"}
@@ -58,7 +59,7 @@ def start_history_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    stream = reader.parquet(source_dir)
+    stream = validate_schema(reader.parquet(source_dir), kind)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         _log_batch(spark, store, batch, batch_id, log_path)

@@ -1,72 +1,36 @@
-"""The stateful clock calibration, run in its batch form on made-up poll sequences."""
+"""Clock verdicts over made-up bursts of polls."""
 
-from marketlake.streaming.clock_state import stream_clock_state
+from marketlake.streaming.clock_state import clock_state
 
 DDL = "server string, symbol string, tick_epoch double, host_epoch double, bid double, ask double, last double"
-H0 = 1_700_000_000.0
+START = 1_700_000_000.0
 
 
-def _burst(start, offset, symbols=("EURUSD", "GBPUSD"), polls=3):
-    """One calibration round: each symbol polled ``polls`` times a second apart (made-up polls)."""
-    rows = []
-    for i, sym in enumerate(symbols):
-        for k in range(polls):
-            host = start + i * polls + k
-            rows.append(("srv", sym, host + offset - 0.2, host, 1.1, 1.2, 0.0))
-    return rows
+def _burst(start, offsets):
+    """Three polls a second apart for each symbol, whose ticks are ahead by its offset."""
+    return [
+        ("srv", symbol, start + k + offset - 0.2, start + k, 1.1, 1.2, 0.0)
+        for k in range(3)
+        for symbol, offset in offsets.items()
+    ]
 
 
-def _run(spark, rows, **kw):
-    out = stream_clock_state(spark.createDataFrame(rows, DDL), **kw).toPandas()
-    return out.sort_values("host_epoch").reset_index(drop=True)
+def _states(spark, rows, **options):
+    found = clock_state(spark.createDataFrame(rows, DDL), **options).orderBy("burst_start").collect()
+    return [(r.status, r.offset) for r in found]
 
 
-def test_calibrates_and_corrects(spark):
-    out = _run(spark, _burst(H0, 10800))
-    last = out.iloc[-1]
-    assert last["status"] == "calibrated" and last["offset"] == 10800
-    assert abs(last["time_utc"] - (last["host_epoch"] - 0.2)) < 1e-6
-    assert "calibrated" in set(out["event"])
+def test_one_refuting_symbol_voids_the_offset(spark):
+    rows = _burst(START, {"A": 3600, "B": 3600}) + _burst(START + 60, {"A": 3600, "B": 7200}) + _burst(START + 120, {"A": 7200, "B": 7200})
+    assert _states(spark, rows) == [("calibrated", 3600), ("offset_disagreement", None), ("calibrated", 7200)]
 
 
-def test_offset_change_invalidates_on_recheck(spark):
-    rows = _burst(H0, 10800) + _burst(H0 + 600, 7200)
-    out = _run(spark, rows)
-    events = list(out["event"])
-    assert "invalidated" in events
-    assert out.iloc[-1]["status"] == "calibrated" and out.iloc[-1]["offset"] == 7200
+def test_offset_stays_until_it_expires(spark):
+    silent = [("srv", "A", None, START + pause, None, None, None) for pause in (600.0, 8000.0)]
+    states = _states(spark, _burst(START, {"A": -1800}) + silent, max_age_seconds=3600)
+    assert states == [("calibrated", -1800), ("no_live_tick", -1800), ("no_live_tick", None)]
 
 
-def test_expiry_forces_recalibration(spark):
-    rows = _burst(H0, 3600) + _burst(H0 + 7 * 3600, 3600)
-    out = _run(spark, rows)
-    assert "expired" in set(out["event"])
-    assert out.iloc[-1]["status"] == "calibrated"
-
-
-def test_failed_attempt_waits_before_retry(spark):
-    bad = [("srv", "EURUSD", H0 + 10, H0 + k, 1.1, 1.2, 0.0) for k in range(3)]  # tick never advances
-    good = _burst(H0 + 20, 3600)
-    out = _run(spark, bad + good, retry_seconds=60)
-    assert out.iloc[-1]["status"] == "not_advancing"
-    later = _burst(H0 + 200, 3600)
-    out = _run(spark, bad + good + later, retry_seconds=60)
-    assert out.iloc[-1]["status"] == "calibrated"
-
-
-def test_one_bucket_delay_is_forgiven_once(spark):
-    rows = _burst(H0, 3600)
-    # 1200 s later a tick arrives that is 1000 s old: explained by the time since the last poll.
-    rows.append(("srv", "EURUSD", H0 + 1200 + 3600 - 1000, H0 + 1200, 1.1, 1.2, 0.0))
-    out = _run(spark, rows)
-    assert out.iloc[-1]["event"] == "forgiven" and out.iloc[-1]["status"] == "calibrated"
-    # The same kind of disagreement on that symbol's next check invalidates.
-    rows.append(("srv", "EURUSD", H0 + 1600 + 3600 - 1000, H0 + 1600, 1.1, 1.2, 0.0))
-    assert _run(spark, rows).iloc[-1]["event"] == "invalidated"
-
-
-def test_too_old_tick_is_not_forgiven(spark):
-    rows = _burst(H0, 3600)
-    # 400 s later a tick 1000 s old: more delay than the elapsed time explains.
-    rows.append(("srv", "EURUSD", H0 + 400 + 3600 - 1000, H0 + 400, 1.1, 1.2, 0.0))
-    assert _run(spark, rows).iloc[-1]["event"] == "invalidated"
+def test_late_polls_count(spark):
+    rows = _burst(START, {"A": 3600}) + _burst(START + 60, {"A": 3600})
+    assert _states(spark, rows[3:] + rows[:3]) == _states(spark, rows)

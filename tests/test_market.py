@@ -1,4 +1,4 @@
-"""As-of lookups: bucketed and broadcast paths against a brute-force scan."""
+"""As-of lookups: bucketed lookups against a brute-force scan."""
 
 import pandas as pd
 import pytest
@@ -18,14 +18,14 @@ def _brute(requests: pd.DataFrame, ticks: pd.DataFrame) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("bucket, broadcast", [(1, False), (60, False), (86400, False), (60, True)])
-def test_asof_matches_brute_force(spark, bucket, broadcast):
+@pytest.mark.parametrize("bucket", [1, 60, 86400])
+def test_asof_matches_brute_force(spark, bucket):
     base = data_dir("odd")
     ticks = valid_quotes(spark.read.parquet(f"{base}/ticks.parquet"))
     requests = spark.read.parquet(f"{base}/trade_requests.parquet").select("request_id", "symbol", "requested_at")
     got = asof_latest(
         requests, ticks, "symbol", "requested_at", "time_msc", ["time_msc", "_batch", "_seq"],
-        ["time_msc", "bid", "ask"], "request_id", bucket_seconds=bucket, broadcast_events=broadcast,
+        ["time_msc", "bid", "ask"], "request_id", bucket_seconds=bucket,
     )
     rows = [(r[0], pd.Timestamp(r[1]).tz_localize(None) if pd.Timestamp(r[1]).tzinfo else pd.Timestamp(r[1]), r[2], r[3])
             for r in got.collect()]
