@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Pieces that byte-pair merges never cross.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps that are remembered; those met first are the most frequent.
-MOST_STEPS = 100_000
+MOST_STEPS = 50_000
 #: Remembered pieces, after which their memory is emptied and filled anew.
-MOST_PIECES = 400_000
+MOST_PIECES = 100_000
 
 
 class _State:
@@ -189,11 +189,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
     """
     rank_file = _read(ranks_path)
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file)
-        for batch in texts:
-            yield batch.map(lambda t: coder.encode(t) if t else b"")
+        for batch in texts:  # one text at a time becomes a Python object
+            yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in batch], pa.binary())
 
     return docs.withColumn(ids_col, encode(text_col))
 
@@ -205,10 +205,10 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", text_co
     """
     rank_file = _read(ranks_path)
 
-    @F.pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file)
         for batch in ids:
-            yield batch.map(lambda i: "".join(coder.decode(i)) if i else "")
+            yield pa.array(["".join(coder.decode(i.as_py())) if i.is_valid else "" for i in batch], pa.string())
 
     return tokens.withColumn(text_col, decode(ids_col))
