@@ -40,7 +40,7 @@ RULES = (
     Threshold("mean_word_chars", low=2, high=15),
     Threshold("symbol_ratio", high=0.1),
     Threshold("stop_word_ratio", low=0.02),
-    Threshold("dup_line_ratio", high=0.3),
+    Threshold("dup_line_ratio", high=0.5),  # a short text may well say one of three lines twice
 )
 
 

@@ -23,6 +23,8 @@ from marketlake.llm.work import stored
 
 #: Symbols that are hashed at a time; their arrays stay in a core's cache.
 CHUNK = 1 << 16
+#: Windows of one text that are hashed at a time; longer texts are taken in pieces.
+PIECE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,12 @@ class WindowRule:
 def _runs(batches: Iterator[pa.RecordBatch], rule: WindowRule) -> Iterator[pa.RecordBatch]:
     """One row for each anchor: gram, context, id, place."""
 
-    def flush(rows: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
+    def flush(rows: list[int], offsets: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(p) for p in parts])
         ends = np.cumsum(sizes)
         runs = anchor_runs(np.concatenate(parts), ends, rule.length, rule.gram)
         at = np.searchsorted(ends, runs.first, side="right")
-        first = runs.first - (ends - sizes)[at]
+        first = runs.first - (ends - sizes)[at] + np.array(offsets)[at]
         place = first << 16 | (runs.last - runs.first) << 8 | (runs.anchor - runs.first)
         return pa.record_batch(
             [
@@ -58,19 +60,20 @@ def _runs(batches: Iterator[pa.RecordBatch], rule: WindowRule) -> Iterator[pa.Re
         )
 
     for batch in batches:
-        ids, rows, parts, size = batch.column(0), [], [], 0
+        ids, rows, offsets, parts, size = batch.column(0), [], [], [], 0
         for row, text in enumerate(batch.column(1)):
             symbols = rule.symbols(text.as_buffer().to_pybytes() if text.is_valid else b"")
-            if len(symbols) < rule.length:
-                continue
-            rows.append(row)
-            parts.append(symbols)
-            size += len(symbols)
-            if size >= CHUNK:
-                yield flush(rows, parts)
-                rows, parts, size = [], [], 0
+            # Pieces overlap, so that each window lies in one of them.
+            for offset in range(0, len(symbols) - rule.length + 1, PIECE):
+                rows.append(row)
+                offsets.append(offset)
+                parts.append(symbols[offset : offset + PIECE + rule.length - 1])
+                size += len(parts[-1])
+                if size >= CHUNK:
+                    yield flush(rows, offsets, parts)
+                    rows, offsets, parts, size = [], [], [], 0
         if rows:
-            yield flush(rows, parts)
+            yield flush(rows, offsets, parts)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], rule: WindowRule) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,11 @@
 
 import random
 
+import pyarrow as pa
+
+from marketlake.llm import repeats
 from marketlake.llm.passage_repeats import cut_repeated_passages
-from marketlake.llm.suffix_repeats import cut_repeated_strings
+from marketlake.llm.suffix_repeats import _byte_symbols, cut_repeated_strings
 
 SCHEMA = "doc_id long, text string, cut string, first string"
 
@@ -80,3 +83,16 @@ def test_empty_table_stays_empty(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert cut_repeated_strings(none).count() == 0
     assert cut_repeated_passages(none).count() == 0
+
+
+def test_long_texts_in_pieces_cover_each_window_once(monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE", 250)
+    rule = repeats.WindowRule(100, 32, _byte_symbols, lambda data, start, end: data, 1, within_text=True)
+    sizes = {1: 99, 2: 100, 3: 349, 4: 350, 5: 5000}
+    rng = random.Random(1)
+    texts = pa.record_batch([pa.array(list(sizes)), pa.array(["".join(rng.choices("abcd ", k=n)) for n in sizes.values()])], names=["id", "text"])
+    starts = {i: [] for i in sizes}
+    for batch in repeats._runs(iter([texts]), rule):
+        for i, place in zip(batch["id"].to_pylist(), batch["place"].to_pylist()):
+            starts[i] += range(place >> 16, (place >> 16) + (place >> 8 & 255) + 1)
+    assert {i: sorted(s) for i, s in starts.items()} == {i: list(range(max(0, n - 99))) for i, n in sizes.items()}
