@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import float_text, is_finite, json_text, not_empty
 from marketlake.operators.dedup import latest_by
+from marketlake.operators.market import latest_specs
+from marketlake.operators.series import latest_tick
 from marketlake.session import cut_lineage, path_exists
 
 ACCOUNT_STATE_COLUMNS = [
@@ -28,15 +30,13 @@ ACCOUNT_STATE_COLUMNS = [
 
 #: Fixed column lists of instrument, tick and position state, as monitoring reads them.
 SYMBOL_STATE_COLUMNS = [
-    ("symbol", "string"), ("point", "double"), ("digits", "int"), ("trade_contract_size", "double"),
+    ("symbol", "string"), ("visible", "boolean"), ("trade_mode", "int"), ("digits", "int"), ("point", "double"),
     ("volume_min", "double"), ("volume_max", "double"), ("volume_step", "double"),
-    ("trade_tick_size", "double"), ("trade_tick_value", "double"), ("currency_profit", "string"),
-    ("currency_margin", "string"), ("trade_stops_level", "int"), ("filling_mode", "int"),
-    ("trade_exemode", "string"),
+    ("trade_contract_size", "double"), ("trade_tick_size", "double"), ("trade_tick_value", "double"),
+    ("trade_stops_level", "int"), ("filling_mode", "int"), ("trade_exemode", "string"),
 ]
 TICK_STATE_COLUMNS = [
-    ("symbol", "string"), ("time", "timestamp"), ("bid", "double"), ("ask", "double"),
-    ("last", "double"), ("volume", "bigint"),
+    ("tick_time", "bigint"), ("bid", "double"), ("ask", "double"), ("last", "double"), ("tick_volume", "bigint"),
 ]
 POSITION_STATE_COLUMNS = [
     ("ticket", "bigint"), ("time", "timestamp"), ("type", "int"), ("symbol", "string"),
@@ -127,6 +127,36 @@ def state_gauges(accounts: DataFrame, positions: DataFrame) -> DataFrame:
     return wide.select("login", *values).unpivot("login", names, "gauge", "value")
 
 
+TERMINAL_GAUGES = ["connected", "trade_allowed", "trade_expert"]
+
+
+def terminal_gauges(runs: DataFrame, accounts: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Terminal flags of each account's latest successful run as named gauges, 1 or 0.
+
+    A gauge is NULL if its flag is, or if that run recorded no terminal; older runs
+    are never used as a fallback.
+    """
+    latest = latest_account_state(runs, accounts).select("login", "run_id")
+    wide = latest.join(terminals, "run_id", "left")
+    flags = [F.col(g).cast("double").alias(g) for g in TERMINAL_GAUGES]
+    long = wide.select("login", "run_id", *flags).unpivot(["login", "run_id"], TERMINAL_GAUGES, "gauge", "value")
+    return long.select("login", "gauge", "value", "run_id")
+
+
+def instrument_state(symbols: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Latest spec and latest raw tick of every listed instrument, in fixed columns.
+
+    Tick columns are NULL for an instrument without a tick; ``tick_time`` is in whole
+    seconds since 1970. Columns that the source lacks are NULL, others vanish.
+    """
+    last = latest_tick(ticks).withColumns(
+        {"of": F.col("symbol"), "tick_time": F.unix_seconds("time"), "tick_volume": F.col("volume")}
+    )
+    tick = last.select("of", *(c for c, _ in TICK_STATE_COLUMNS))
+    spec = stable_state_columns(latest_specs(symbols), SYMBOL_STATE_COLUMNS)
+    return spec.join(tick, spec["symbol"] == tick["of"], "left").drop("of")
+
+
 def stable_state_columns(
     state: DataFrame, columns=ACCOUNT_STATE_COLUMNS, keep_extra: bool = False
 ) -> DataFrame:
