@@ -50,6 +50,17 @@ def _bar_position(desc: bool = True) -> Column:
     return F.row_number().over(Window.partitionBy(*SERIES).orderBy(order))
 
 
+def _first_bars(rates: DataFrame, order: Column, k: int) -> DataFrame:
+    """The first ``k`` bars of each series by time, numbered from 1 in ``__rn``.
+
+    Arrivals of later bar times are out before the shuffle: ``dense_rank`` counts
+    times, so all arrivals of the first ``k`` times stay for the choice of the last one.
+    """
+    times = Window.partitionBy(*SERIES).orderBy(order)
+    near = rates.withColumn("__time_no", F.dense_rank().over(times)).where(F.col("__time_no") <= k).drop("__time_no")
+    return top_k(bars(near), SERIES, [order], k, rank_col="__rn")
+
+
 def rates_range(
     rates: DataFrame, series: Sequence[tuple[str, int]], start: str, end: str
 ) -> DataFrame:
@@ -81,16 +92,13 @@ def rates_from(
     Forward takes the oldest bars at or after the date; backward the newest at
     or before it.
     """
-    b = bars(rates)
     if direction == "forward":
-        b = b.where(F.col("time") >= ts_literal(date))
-        order = [F.col("time").asc()]
+        rows, order = rates.where(F.col("time") >= ts_literal(date)), F.col("time").asc()
     elif direction == "backward":
-        b = b.where(F.col("time") <= ts_literal(date))
-        order = [F.col("time").desc()]
+        rows, order = rates.where(F.col("time") <= ts_literal(date)), F.col("time").desc()
     else:
         raise ValueError(f"direction must be forward or backward, not {direction!r}")
-    return top_k(b, SERIES, order, count, rank_col="__pos").drop("__pos")
+    return _first_bars(rows, order, count).drop("__rn")
 
 
 def latest_rates(rates: DataFrame, start_pos: int, count: int) -> DataFrame:
@@ -98,7 +106,7 @@ def latest_rates(rates: DataFrame, start_pos: int, count: int) -> DataFrame:
 
     Position 0 is the newest bar, which may still be forming.
     """
-    b = top_k(bars(rates), SERIES, [F.col("time").desc()], start_pos + count, rank_col="__rn")
+    b = _first_bars(rates, F.col("time").desc(), start_pos + count)
     return b.where(F.col("__rn") > start_pos).withColumn(
         "position", (F.col("__rn") - 1).cast("int")
     ).drop("__rn")
@@ -114,7 +122,7 @@ def drop_forming_bar(rates: DataFrame) -> DataFrame:
 
 def latest_closed_rates(rates: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` closed bars per series: positions 2 .. count + 1 from the newest."""
-    b = top_k(bars(rates), SERIES, [F.col("time").desc()], count + 1, rank_col="__rn")
+    b = _first_bars(rates, F.col("time").desc(), count + 1)
     return b.where(F.col("__rn") >= 2).drop("__rn")
 
 
@@ -133,7 +141,7 @@ def load_rate_series(
     fails the job (one small aggregate over the requested series).
     """
     if targets is None:
-        return top_k(bars(rates), SERIES, [F.col("time").desc()], count, rank_col="__rn").drop("__rn")
+        return _first_bars(rates, F.col("time").desc(), count).drop("__rn")
     seen: set[tuple[str, int]] = set()
     dups = sorted({t for t in targets if t in seen or seen.add(t)})
     if dups:
@@ -148,7 +156,7 @@ def load_rate_series(
     missing = [t for t in targets if t not in present]
     if missing:
         raise SeriesError(f"missing or empty targets: {missing}")
-    b = top_k(bars(picked), SERIES, [F.col("time").desc()], count, rank_col="__rn")
+    b = _first_bars(picked, F.col("time").desc(), count)
     return b.drop("__rn")
 
 

@@ -84,3 +84,10 @@ def test_time_ranges_reach_the_scan(spark, job, column):
     plan = _plan(job(spark, data_dir("sf0.001")))
     pushed = plan.split("PushedFilters: [", 1)[1].split("\n", 1)[0]
     assert f"GreaterThanOrEqual({column}," in pushed
+
+
+@pytest.mark.parametrize("job", [series.latest_rates, series.latest_closed_rates, series.rates_from, series.load_rate_series])
+def test_bars_are_limited_before_the_first_shuffle(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.rindex("WindowGroupLimit") :]
+    assert "dense_rank" in below.splitlines()[0] and "Window " not in below
