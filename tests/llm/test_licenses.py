@@ -2,7 +2,7 @@
 
 import random
 
-from marketlake.llm.licenses import STATEMENTS, _window_plan, find_licenses
+from marketlake.llm.licenses import _APACHE_HEADER, _GNU_HEADER, GNU, STATEMENTS, TEXTS, _window_plan, find_licenses
 
 
 def test_every_statement_is_found(spark):
@@ -31,3 +31,28 @@ def test_bands_follow_likeness():
     length, step, bands = _window_plan(40)
     assert (length, step) == (49, 10)
     assert (1 - 32 / 57) ** bands <= 1e-4
+
+
+def test_texts_headers_and_notices_with_changed_words(spark):
+    texts = {p.name.removesuffix(".txt"): p.read_text("utf-8") for p in TEXTS.glob("*.txt")}
+    headers = {name: _GNU_HEADER.format(thing="program", name=f"GNU {kind}General Public License", version=version) for name, (kind, _, version) in GNU.items()}
+    headers["Apache-2.0"] = _APACHE_HEADER
+    rows, want = [], set()
+
+    def add(text, *names):
+        want.update((len(rows), name) for name in names)
+        rows.append((len(rows), f"Made up for this test. {text} Nothing more."))
+
+    for name, text in [*texts.items(), *headers.items()]:
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        add(" ".join(words), name)
+    add("Yours under the MIT License.", "MIT")
+    add("This book is shared under the GNU General Public License, version 3.", "GPL-3.0")
+    add("This book is shared under the GNU General Public License, version 2.", "GPL-2.0")
+    add("Use it under the terms of the Apache License 2.0, or licensed under GPLv3", "Apache-2.0", "GPL-3.0")
+    add("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause")
+    add("Pictures are under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0")
+    add("They met under the MIT dome and left under the bridge.")
+    got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want
