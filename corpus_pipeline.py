@@ -4,14 +4,15 @@ Quality rules drop junk, near copies shrink to one document each, long strings s
 before are cut out, sources are mixed to their target weights, and the texts become
 token ids. Every stage works on all that the one before it kept; its result is
 written to the shared work folder and read again. All stages but the last return the
-columns of ``documents``.
+columns of ``documents``. Rows that repeat a doc_id must repeat its text; one of them
+is kept. A document without an id is kept too, once for each text.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe, mixing, quality, simhash, suffix_repeats
@@ -26,10 +27,21 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     )
 
 
+def _document() -> Column:
+    """What tells documents apart: the id, or the text where there is none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows with one id, one is kept. Rows without an id are in no group; of those with
+    the same text, one is kept.
+    """
     groups = simhash.near_copies(docs, shingle=3, distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = kept.unionByName(docs.where("doc_id IS NULL"))
+    return kept.withColumn("_document", _document()).dropDuplicates(["_document"]).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +54,14 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix wants it, in rows of its own."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """Take each document as often as the mix wants it, in rows of its own.
+
+    A document without an id is known by its text. Each document should have one row, as
+    after :func:`drop_near_copies`; of several, one is mixed.
+    """
+    known = docs.withColumn("_document", _document()).dropDuplicates(["_document"])
+    copies = mixing.mix(known, id_col="_document").where("copies > 0").select("_document", "copies")
+    taken = known.join(copies, "_document").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return taken.select(docs.columns)
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -33,3 +35,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert kept[4] == kept[3]
     assert pipeline.run(spark, str(tmp_path)).count() == docs.count()
     assert all(r.n_tokens > 100 for r in docs.collect())
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    rng = random.Random(5)
+
+    def prose():
+        return " ".join(f"stone{rng.randrange(900)}" for _ in range(80))
+
+    rows = [(i, prose(), "en", f"s{i % 2}", 1) for i in range(12)]
+    nameless = [(None, prose(), "en", "s1", 1) for _ in range(2)]
+    docs = spark.createDataFrame([*rows, rows[3], rows[3], *nameless, nameless[0]], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = pipeline.drop_near_copies(spark, docs, str(tmp_path)).cache()
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in [*rows, *nameless])
+    # One source alone is taken once, whole.
+    alone = docs.withColumn("source", F.lit("s"))
+    for given in (alone, kept.withColumn("source", F.lit("s"))):
+        taken = pipeline.mix_sources(spark, given, str(tmp_path)).collect()
+        assert sorted(r.text for r in taken) == sorted(r[1] for r in [*rows, *nameless])
