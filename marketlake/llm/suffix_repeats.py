@@ -1,8 +1,8 @@
 """Long byte strings that occur earlier in a collection are cut out.
 
 A suffix array of the whole collection would order all positions; only strings of
-a given length matter here, so positions are ranked by prefix doubling no further
-than that length, over sampled positions (:mod:`marketlake.llm.repeats`).
+a given length matter here, so sampled positions are grouped by hashes of what follows
+them, at growing lengths up to that one (:mod:`marketlake.llm.repeats`).
 """
 
 from __future__ import annotations
