@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, embeddings, languages, licenses, mixing, passage_repeats, quality, simhash, suffix_repeats, token_files
+from marketlake.llm import bpe, clustering, embeddings, languages, licenses, mixing, passage_repeats, quality, simhash, suffix_repeats, token_files
 from marketlake.session import new_work_dir, table_path
 
 
@@ -90,3 +90,10 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of each web page; letters are learned from labelled documents."""
     model = languages.letter_model(_table(spark, base_dir, "documents"))
     return languages.page_languages(_table(spark, base_dir, "pages"), model)
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The centroid of each embedding, its distance and how tight the cluster is."""
+    found = clustering.cluster(_table(spark, base_dir, "embeddings"), dims=64, k=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
