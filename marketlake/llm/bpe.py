@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 #: Pieces that byte-pair merges never cross.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Steps that are remembered; those met first are the most frequent.
-MOST_STEPS = 50_000
-#: Remembered pieces, after which their memory is emptied and filled anew.
-MOST_PIECES = 100_000
+#: Steps and pairs of neighbours that are remembered; those met first are the most frequent.
+MOST_STEPS = 100_000
+#: Remembered pieces; half of them are dropped when there are as many.
+MOST_PIECES = 800_000
 
 
 class _State:
@@ -49,6 +49,7 @@ class Transducer:
         self._parts: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._start = _State((None,), b"")
         self._n_steps = 0
+        self._neighbours: dict[tuple[bytes | None, bytes], bool] = {}
         self._states = {(None, b""): self._start}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -102,9 +103,16 @@ class Transducer:
         nearest = max(0, size - self._longest)
         for start in range(nearest, size):
             token = held[start:]
-            if token in self.ranks and self._follows(ends[start], token):
-                ends += (token,)
-                break
+            if token in self.ranks:
+                pair = ends[start], token
+                follows = self._neighbours.get(pair)
+                if follows is None:
+                    follows = self._follows(*pair)
+                    if len(self._neighbours) < MOST_STEPS:
+                        self._neighbours[pair] = follows
+                if follows:
+                    ends += (token,)
+                    break
         # Later tokens start where the rest may still grow into one. What lies before all
         # of those places is settled up to where their ways back meet.
         cut = size
@@ -138,30 +146,43 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Ids of each piece met so far."""
+    """Ids of each piece met so far; those of an older half stay if they are met again."""
 
     def __init__(self, transducer: Transducer):
         self._encode = transducer.encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MOST_PIECES:
+        if len(self) >= MOST_PIECES // 2:
+            self._older = dict(self)
             self.clear()
-        ids = self[piece] = self._encode(piece.encode())
+        ids = self._older.get(piece)
+        ids = self[piece] = self._encode(piece.encode()) if ids is None else ids
         return ids
 
 
-class ByteCoder:
-    """Texts to token ids and back, by a file of base64 tokens and ranks."""
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Ranks by token, from lines of base64 tokens and ranks."""
+    return {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+
+
+class Encoder:
+    """Texts to token ids."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         self._find = regex.compile(SPLIT).findall
-        self._pieces = _Pieces(Transducer(ranks))
-        self._bytes = {r: t for t, r in ranks.items()}
+        self._pieces = _Pieces(Transducer(_ranks(rank_file)))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self._find(text)))
 
+
+class Decoder:
+    """Token ids to texts."""
+
+    def __init__(self, rank_file: bytes):
+        self._bytes = {r: t for t, r in _ranks(rank_file).items()}
+
     def decode(self, ids: bytes, at_once: int = 65_536) -> Iterator[str]:
         """Text in parts; a character split between tokens waits for its last byte."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -171,9 +192,14 @@ class ByteCoder:
         yield decoder.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def _coder(rank_file: bytes) -> ByteCoder:
-    return ByteCoder(rank_file)
+@lru_cache(maxsize=1)  # a worker process keeps it from task to task
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(rank_file)
+
+
+@lru_cache(maxsize=1)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
 def _read(path: str) -> bytes:
@@ -191,7 +217,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
 
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(rank_file)
+        coder = _encoder(rank_file)
         for batch in texts:  # one text at a time becomes a Python object
             yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in batch], pa.binary())
 
@@ -207,7 +233,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", text_co
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(rank_file)
+        coder = _decoder(rank_file)
         for batch in ids:
             yield pa.array(["".join(coder.decode(i.as_py())) if i.is_valid else "" for i in batch], pa.string())
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from marketlake.llm.work import stored
 LONGEST, SPAN = 20, 256
 #: Tokens after which a block ends with the document.
 BLOCK = 1 << 16
-#: Remembered words, after which their memory is emptied, and texts encoded at a time.
-MOST_WORDS, TEXTS = 1_000_000, 500
+#: Remembered words, half of which are dropped when there are as many, and texts encoded at a time.
+MOST_WORDS, TEXTS = 1_200_000, 500
 
 
 class _WordIds(dict):
@@ -34,14 +35,25 @@ class _WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._older: dict[bytes, bytes] = {}
 
-    def learn(self, texts: list[list[str]]) -> None:
-        new = list({w for words in texts for w in words if w not in self})
-        if len(self) + len(new) > MOST_WORDS:
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Make sure that all words of some texts are known."""
+        new = {w for words in texts for w in words if w not in self}
+        if len(self) + len(new) > MOST_WORDS // 2:
+            self._older = dict(self)
             self.clear()
-            new = list({w for words in texts for w in words})
-        for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
+            new = {w for words in texts for w in words}
+        met = new & self._older.keys()
+        self.update((w, self._older[w]) for w in met)
+        new = list(new - met)
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+
+
+@lru_cache(maxsize=1)  # a worker process keeps it from task to task
+def _word_ids(path: str) -> _WordIds:
+    return _WordIds(path)
 
 
 def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -54,10 +66,10 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: st
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _WordIds(tokenizer_path)
+        known = _word_ids(tokenizer_path)
 
         def ids(some: pd.Series) -> list[bytes]:
-            words = [[w.decode() for w in text.encode().split()] if text else [] for text in some]
+            words = [text.encode().split() if text else [] for text in some]
             known.learn(words)
             return [b"".join(map(known.__getitem__, own)) + end for own in words]
 
@@ -201,19 +213,17 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, first, docs, sizes, offsets, bits = (c[row] for c in batch.columns)
+                first, docs, sizes, offsets, bits = (c[row] for c in batch.columns)
                 ends = np.cumsum(sizes.values.to_numpy())
                 ids = code.decode(bits.as_py(), offsets.values.to_numpy(), int(ends[-1]))
                 starts = ends - sizes.values.to_numpy()
                 own = pa.array([ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-                yield pa.record_batch(
-                    [pa.repeat(part, len(ends)), docs.values, pa.array(starts + first.as_py()), own], names=["part", "id", "start", "ids"]
-                )
+                yield pa.record_batch([docs.values, pa.array(starts + first.as_py()), own], names=["id", "start", "ids"])
 
     # One row for each written partition: where its tokens start in the whole.
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
-    columns = ("part", "first", "docs", "sizes", "offsets", "bits")
-    found = blocks.select(*columns).mapInArrow(documents, f"part int, id {kind}, start long, ids binary")
-    return found.join(parts, "part").select("id", (F.col("start") + F.col("ahead")).alias("start"), "ids")
+    placed = blocks.join(F.broadcast(parts), "part")
+    columns = ((F.col("first") + F.col("ahead")).alias("first"), "docs", "sizes", "offsets", "bits")
+    return placed.select(*columns).mapInArrow(documents, f"id {kind}, start long, ids binary")

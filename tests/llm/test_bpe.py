@@ -23,8 +23,13 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def coder():
-    return bpe.ByteCoder(bpe._read(PATH))
+def encoder():
+    return bpe.Encoder(bpe._read(PATH))
+
+
+@pytest.fixture(scope="module")
+def decoder():
+    return bpe.Decoder(bpe._read(PATH))
 
 
 def _ids(data):
@@ -32,25 +37,31 @@ def _ids(data):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.characters(exclude_categories=("Cn", "Cs"))))  # letters of future Unicode versions are split by version
-def test_any_text_equals_library(library, coder, text):
-    ids = coder.encode(text)
+@given(st.text())
+def test_any_text_equals_library(library, encoder, decoder, text):
+    ids = encoder.encode(text)
     assert _ids(ids) == library.encode_ordinary(text)
-    assert "".join(coder.decode(ids, 1)) == text
+    assert "".join(decoder.decode(ids, 1)) == text
+
+
+def test_code_points_of_all_planes_equal_library(library, encoder):
+    for start in range(0x80, 0x32000, 0x400):  # also those that no Unicode version had assigned yet
+        text = "".join(f"a{chr(c)}1{chr(c)}\u0301 " for c in range(start, start + 0x400) if not 0xD800 <= c < 0xE000)
+        assert _ids(encoder.encode(text)) == library.encode_ordinary(text), hex(start)
 
 
-def test_random_letters_equal_library(library, coder):
+def test_random_letters_equal_library(library, encoder):
     rng = random.Random(3)
     parts = ["th", "e", "in", "g", "tion", "é", "sch", "a", "aa", "ñ", "日", "0", "ly", "S", "!!", "==", "\n", "  "]
     for _ in range(4000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 30)))
-        assert _ids(coder.encode(text)) == library.encode_ordinary(text), text
+        assert _ids(encoder.encode(text)) == library.encode_ordinary(text), text
 
 
 def test_memory_limits_change_nothing(library, monkeypatch):
     monkeypatch.setattr(bpe, "MOST_STEPS", 20)
     monkeypatch.setattr(bpe, "MOST_PIECES", 5)
-    small = bpe.ByteCoder(bpe._read(PATH))
+    small = bpe.Encoder(bpe._read(PATH))
     text = "unbelievablyinterconnectedness of Donaudampfschifffahrt " * 20 + "a" * 300
     assert _ids(small.encode(text)) == library.encode_ordinary(text)
 
