@@ -8,6 +8,7 @@ each 256th token, so a reader decodes from all these places at once with one tab
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,27 +29,55 @@ BLOCK = 1 << 16
 MOST_WORDS, TEXTS = 1_200_000, 500
 
 
-class _WordIds(dict):
+#: Letters that every Unicode version knows as such; a token ends between one of them and a sign.
+_LETTERS = "".join(chr(c) for c in range(0x250) if chr(c).isalpha())
+_SIGNED = re.compile(rf"(.*[{_LETTERS}])([.,;:!?*$%&#|<>()]+)", re.DOTALL)
+_PLAIN = re.compile(f"[{_LETTERS}]+")
+#: Plain words encoded as one text.
+_JOINED = 256
+
+
+class _WordIds:
     """Ids of each word met so far. White space always ends a token, so words are encoded alone."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self.known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words, those of letters only by many at a time."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
+        found, rest = {}, [w for w in words if not _PLAIN.fullmatch(w)]
+        for group, encoded in zip(groups, self._tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids, own = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
+            ends = [*(4 * (np.flatnonzero(own[1:] != own[:-1]) + 1)).tolist(), len(ids)]
+            if len(ends) == len(group):
+                found.update(zip(group, (ids[start:end] for start, end in zip([0, *ends], ends))))
+            else:  # a tokenizer that splits such words
+                rest += group
+        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        return found
+
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that all words of some texts are known."""
-        new = {w for words in texts for w in words if w not in self}
-        if len(self) + len(new) > MOST_WORDS // 2:
-            self._older = dict(self)
-            self.clear()
-            new = {w for words in texts for w in words}
-        met = new & self._older.keys()
-        self.update((w, self._older[w]) for w in met)
-        new = list(new - met)
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        words = set().union(*texts)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > MOST_WORDS // 2:
+            self._older, self.known, new = self.known, {}, words
+        known = self.known
+        met = new.intersection(self._older)
+        known.update((w, self._older[w]) for w in met)
+        # A word with signs at its end takes the ids of its letters and of the signs.
+        new -= met
+        signed = {w: parts.groups() for w in new if (parts := _SIGNED.fullmatch(w.decode()))}
+        alone = {w.decode() for w in new.difference(signed)}
+        alone.update(p for own in signed.values() for p in own if p.encode() not in known)
+        known.update((w.encode(), ids) for w, ids in self._encode(list(alone)).items())
+        known.update((w, known[core.encode()] + known[signs.encode()]) for w, (core, signs) in signed.items())
 
 
 @lru_cache(maxsize=1)  # a worker process keeps it from task to task
@@ -66,12 +95,12 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: st
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _word_ids(tokenizer_path)
+        memory = _word_ids(tokenizer_path)
 
         def ids(some: pd.Series) -> list[bytes]:
             words = [text.encode().split() if text else [] for text in some]
-            known.learn(words)
-            return [b"".join(map(known.__getitem__, own)) + end for own in words]
+            memory.learn(words)
+            return [b"".join(map(memory.known.__getitem__, own)) + end for own in words]
 
         for batch in texts:
             yield pd.Series([i for at in range(0, len(batch), TEXTS) for i in ids(batch.iloc[at : at + TEXTS])], dtype=object)
@@ -174,7 +203,7 @@ def write_token_ids(tokens: DataFrame, path: str) -> None:
     Only the counts of ids pass through the machine that starts the job; the
     vocabulary bounds them.
     """
-    tokens = stored(tokens.select("id", "ids"), "ids")
+    tokens = stored(tokens.select("id", "ids"), "ids", compression="zstd")  # half of their bytes are zero
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)

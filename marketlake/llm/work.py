@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketlake.session import new_work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     The table outlives lost executors, is computed once however often it is used,
@@ -16,6 +16,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)

@@ -23,19 +23,19 @@ def library():
 @settings(max_examples=200, deadline=None)
 @given(st.text())
 def test_words_alone_equal_whole_texts(library, text):
-    known = files._WordIds(PATH)
+    memory = files._WordIds(PATH)
     words = text.encode().split()
-    known.learn([words])
-    ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4").tolist()
+    memory.learn([words])
+    ids = np.frombuffer(b"".join(map(memory.known.__getitem__, words)), "<u4").tolist()
     assert ids == library.encode(text, add_special_tokens=False).ids
 
 
 def test_forgotten_words_are_learned_again(library, monkeypatch):
     monkeypatch.setattr(files, "MOST_WORDS", 8)
-    known = files._WordIds(PATH)
+    memory = files._WordIds(PATH)
     for words in (b"a bc d", b"bc ef g", b"a ef hij", b"bc a k l m n"):
-        known.learn([words.split()])
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words.split())), "<u4").tolist()
+        memory.learn([words.split()])
+        ids = np.frombuffer(b"".join(map(memory.known.__getitem__, words.split())), "<u4").tolist()
         assert ids == library.encode(words.decode(), add_special_tokens=False).ids
 
 
