@@ -52,7 +52,7 @@ def _order(keep: str, order: Sequence[str]) -> list[Column]:
 
 def keep_one(
     df: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str | Column],
     keep: str = "last",
     order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:

@@ -8,14 +8,19 @@ state the expected results in plain SQL over the stored tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketlake.functions.columns import ts_literal
 from marketlake.operators import ingest
-from marketlake.operators.normalize import validate_schema
-from marketlake.session import new_work_dir
-from marketlake.sources.store import HistoryStore
-from marketlake.sources.tables import Tables
+from marketlake.operators.refresh import refresh
+from marketlake.session import cut_lineage, new_work_dir
+from marketlake.sources.files import write_keyed_table
+from marketlake.sources.history import History, read_parts
+from marketlake.sources.tables import SCHEMAS, Tables, read_delivery
 
 #: End of the stored span minus the default 24 h first-run lookback.
 FALLBACK_START = "2026-05-31 00:00:00"
@@ -133,28 +138,30 @@ WHERE symbol IN ('EURUSD', 'XAUUSD', 'US500') AND coalesce(type IN (0, 1), true)
 REPLAY_DELIVERIES = 4
 
 
-def replay_into_store(
-    spark: SparkSession, delivered: DataFrame, kind: str, deliveries: int = REPLAY_DELIVERIES
-) -> DataFrame:
-    """Replay a delivery log into a fresh store, a few contiguous batch ranges at a time.
+def replay(spark: SparkSession, base_dir: str, kind: str, deliveries: int = REPLAY_DELIVERIES) -> History:
+    """Merge a delivery log into a fresh history, a few contiguous batch ranges at a time.
 
-    Each range is one incremental merge; the result is the store's final table,
-    which must equal a one-shot keep-last of the whole log.
+    The result must equal a one-shot keep-last of the whole log.
     """
-    validate_schema(delivered, kind)
+    delivered = read_delivery(spark, base_dir, kind)
+    history = History(spark, new_work_dir(spark, f"history-{kind}"), kind)
     bounds = delivered.agg(F.min("_batch"), F.max("_batch")).first()
-    store = HistoryStore(spark, new_work_dir(spark, f"store-{kind}"), kind)
     if bounds[0] is None:
-        return delivered.limit(0)
+        history.load(delivered)
+        return history
     for lo, hi in ingest.delivery_ranges((int(bounds[0]), int(bounds[1])), deliveries):
-        store.merge(delivered.where(F.col("_batch").between(lo, hi)))
-    current = store.read()
-    return delivered.limit(0) if current is None else current.select(delivered.columns)
+        history.merge(delivered.where(F.col("_batch").between(lo, hi)))
+    return history
+
+
+def _replayed(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    columns = T.StructType.fromDDL(SCHEMAS[kind]).names
+    return replay(spark, base_dir, kind).read().select(*columns)
 
 
 def update_deal_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal history kept current by incremental keep-last merges of delivered batches."""
-    return replay_into_store(spark, Tables(spark, base_dir).history_deals, "history_deals")
+    return _replayed(spark, base_dir, "history_deals")
 
 
 UPDATE_DEAL_HISTORY_SQL = """
@@ -165,7 +172,7 @@ QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq
 
 def update_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order history kept current by incremental keep-last merges of delivered batches."""
-    return replay_into_store(spark, Tables(spark, base_dir).history_orders, "history_orders")
+    return _replayed(spark, base_dir, "history_orders")
 
 
 UPDATE_ORDER_HISTORY_SQL = """
@@ -176,7 +183,7 @@ QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq
 
 def update_rate_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bar history where a re-fetched bar, including a revised forming bar, replaces the stored one."""
-    return replay_into_store(spark, Tables(spark, base_dir).rates, "rates")
+    return _replayed(spark, base_dir, "rates")
 
 
 UPDATE_RATE_HISTORY_SQL = """
@@ -188,7 +195,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timeframe, time ORDER BY _batch
 
 def update_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick history keeping the last arrival per symbol and millisecond."""
-    return replay_into_store(spark, Tables(spark, base_dir).ticks, "ticks")
+    return _replayed(spark, base_dir, "ticks")
 
 
 UPDATE_TICK_HISTORY_SQL = """
@@ -201,7 +208,6 @@ QUALIFY row_number() OVER (
 
 def dedup_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival per (login, ticket) among orders set up from May 2026; older rows untouched."""
-    from marketlake.functions.columns import ts_literal
     from marketlake.operators.dedup import keep_one_in_scope
 
     orders = Tables(spark, base_dir).history_orders
@@ -218,3 +224,95 @@ SELECT ticket, login, time_setup, state, volume_current, _batch, _seq FROM histo
 WHERE time_setup >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch, _seq) = 1
 """
+
+
+def refresh_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One incremental run at the end of May over bars and deals stored until mid-May.
+
+    Returns where each series started, what was fetched and stored, and where the next run starts.
+    """
+    kinds = ("rates", "history_deals")
+    offered = {kind: read_delivery(spark, base_dir, kind) for kind in kinds}  # checked before anything is written
+    reports = []
+    for kind, rows in offered.items():
+        history = History(spark, new_work_dir(spark, f"refresh-{kind}"), kind)
+        history.merge(rows.where(F.col("time") < ts_literal("2026-05-15 00:00:00")))
+        report = refresh(history, rows, ts_literal("2026-05-30 00:00:00"), ts_literal("2026-05-31 00:00:00"))
+        reports.append(report.select(F.lit(kind).alias("dataset"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
+REFRESH_HISTORY_SQL = """
+WITH offered AS (
+  SELECT 'rates' AS dataset, NULL::BIGINT AS login, symbol, timeframe, symbol AS any_symbol, false AS event,
+         time, _batch, _seq, concat_ws('|', symbol, timeframe, time) AS key FROM rates WHERE time IS NOT NULL
+  UNION ALL
+  SELECT 'history_deals', login, CASE WHEN type IN (0, 1) THEN nullif(symbol, '') END, NULL, nullif(symbol, ''),
+         coalesce(type NOT IN (0, 1), true), time, _batch, _seq, concat_ws('|', login, ticket)
+  FROM history_deals WHERE time IS NOT NULL),
+old AS (SELECT * FROM offered WHERE time < TIMESTAMPTZ '2026-05-15 00:00:00+00'
+        QUALIFY row_number() OVER (PARTITION BY dataset, key ORDER BY _batch DESC, _seq DESC) = 1),
+series AS (SELECT DISTINCT dataset, login, symbol, timeframe, event FROM offered WHERE event OR symbol IS NOT NULL),
+starts AS (SELECT s.*, coalesce((SELECT max(o.time) FROM old o WHERE o.dataset = s.dataset
+    AND o.login IS NOT DISTINCT FROM s.login AND o.timeframe IS NOT DISTINCT FROM s.timeframe
+    AND CASE WHEN s.event THEN o.event ELSE o.any_symbol = s.symbol END), TIMESTAMPTZ '2026-05-30 00:00:00+00') AS start FROM series s),
+due AS (SELECT o.* FROM offered o JOIN starts s ON o.dataset = s.dataset AND o.login IS NOT DISTINCT FROM s.login
+    AND o.symbol IS NOT DISTINCT FROM s.symbol AND o.timeframe IS NOT DISTINCT FROM s.timeframe AND o.event = s.event
+    WHERE o.time BETWEEN s.start AND TIMESTAMPTZ '2026-05-31 00:00:00+00'),
+stored AS (SELECT * FROM (SELECT * FROM old UNION ALL SELECT * FROM due)
+           QUALIFY row_number() OVER (PARTITION BY dataset, key ORDER BY _batch DESC, _seq DESC) = 1)
+SELECT s.dataset, s.login, s.symbol, s.timeframe, s.start,
+  (SELECT count(*) FROM due d WHERE d.dataset = s.dataset AND d.login IS NOT DISTINCT FROM s.login AND d.symbol IS NOT DISTINCT FROM s.symbol
+     AND d.timeframe IS NOT DISTINCT FROM s.timeframe AND d.event = s.event) AS fetched,
+  (SELECT count(*) FROM stored d WHERE d.dataset = s.dataset AND d.login IS NOT DISTINCT FROM s.login AND d.symbol IS NOT DISTINCT FROM s.symbol
+     AND d.timeframe IS NOT DISTINCT FROM s.timeframe AND d.event = s.event) AS stored,
+  coalesce((SELECT max(o.time) FROM stored o WHERE o.dataset = s.dataset
+    AND o.login IS NOT DISTINCT FROM s.login AND o.timeframe IS NOT DISTINCT FROM s.timeframe
+    AND CASE WHEN s.event THEN o.event ELSE o.any_symbol = s.symbol END), TIMESTAMPTZ '2026-05-30 00:00:00+00') AS next_start
+FROM starts s
+"""
+
+
+def dedup_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean all four stored histories of repeats from May on; rows before and after by table and day."""
+    counts = []
+    for kind in ("rates", "ticks", "history_orders", "history_deals"):
+        history = History(spark, new_work_dir(spark, f"clean-{kind}"), kind)
+        history.load(read_delivery(spark, base_dir, kind))
+        before = cut_lineage(history.rows().groupBy("_day").agg(F.count("*").alias("rows_before")))
+        history.clean(ts_literal("2026-05-01 00:00:00"))
+        after = history.rows().groupBy("_day").agg(F.count("*").alias("rows_after"))
+        day = F.substring("_day", 2, 10).try_cast("date")
+        both = before.join(after, "_day", "left")
+        counts.append(both.select(F.lit(kind).alias("table_name"), day.alias("day"), "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+DEDUP_HISTORY_SQL = """
+WITH r AS (
+  SELECT 'rates' AS table_name, concat_ws('|', symbol, timeframe, time) AS key, time AS t, _batch, _seq FROM rates
+  UNION ALL SELECT 'ticks', concat_ws('|', symbol, coalesce(time_msc::VARCHAR, 's' || time::VARCHAR, '')), coalesce(time_msc, time), _batch, _seq FROM ticks
+  UNION ALL SELECT 'history_orders', concat_ws('|', login, ticket), time_setup, _batch, _seq FROM history_orders
+  UNION ALL SELECT 'history_deals', concat_ws('|', login, ticket), time, _batch, _seq FROM history_deals),
+n AS (SELECT *, coalesce(t >= TIMESTAMPTZ '2026-05-01 00:00:00+00', false) AS scoped FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY table_name, key, scoped ORDER BY _batch DESC, _seq DESC) AS rn FROM n)
+SELECT table_name, CAST(t AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows_before,
+  count(*) FILTER (WHERE NOT scoped OR rn = 1) AS rows_after
+FROM k GROUP BY ALL
+"""
+
+
+def write_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two overlapping exports of past orders in one table that keeps the last row of each order."""
+    orders, path = read_delivery(spark, base_dir, "history_orders"), new_work_dir(spark, "orders")
+    write_keyed_table(orders.where(F.col("time_setup") < ts_literal("2026-05-01 00:00:00")), path, ["login", "ticket"])
+    write_keyed_table(orders.where(F.col("time_setup") >= ts_literal("2026-04-15 00:00:00")), path, ["login", "ticket"], "append")
+    return read_parts(spark, path).select("ticket", "login", "time_setup", "state", "volume_current", "_batch", "_seq", "export")
+
+
+WRITE_TABLE_SQL = """
+SELECT ticket, login, time_setup, state, volume_current, _batch, _seq, export FROM (
+  SELECT *, 1 AS export FROM history_orders WHERE time_setup < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+  UNION ALL SELECT *, 2 FROM history_orders WHERE time_setup >= TIMESTAMPTZ '2026-04-15 00:00:00+00')
+QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY export DESC, _batch DESC, _seq DESC) = 1
+"""

@@ -1,6 +1,6 @@
 """Stream jobs over the stored tables: deliveries are landed as files, then streamed.
 
-The stored delivery log is laid out as files in a landing folder (one file per
+The stored delivery log is laid out as files in a landing folder (one folder per
 contiguous range of ingest batches); the first half is streamed, the stream is
 stopped, the rest lands, and the stream restarts from its checkpoint.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.ingest import delivery_ranges
 from marketlake.session import new_work_dir
-from marketlake.sources.tables import SCHEMAS, Tables
+from marketlake.sources.tables import SCHEMAS, Tables, read_delivery
+from marketlake.streaming.clock_state import clock_state, start_poll_stream
 from marketlake.streaming.history_stream import read_history, run_to_completion, start_history_stream
 
 LANDING_FILES = 4
@@ -24,9 +25,12 @@ def _land(delivered: DataFrame, landing: str, ranges, first: int = 0) -> None:
 
 
 def stream_with_restart(spark: SparkSession, delivered: DataFrame, kind: str) -> DataFrame:
+    """The history after a stream that was stopped halfway and started again."""
     work = new_work_dir(spark, f"stream-{kind}")
     landing, store, ckpt = f"{work}/landing", f"{work}/store", f"{work}/checkpoint"
     bounds = delivered.agg(F.min("_batch"), F.max("_batch")).first()
+    if bounds[0] is None:
+        return delivered
     ranges = delivery_ranges((int(bounds[0]), int(bounds[1])), LANDING_FILES)
     half = len(ranges) // 2
     _land(delivered, landing, ranges[:half])
@@ -37,8 +41,22 @@ def stream_with_restart(spark: SparkSession, delivered: DataFrame, kind: str) ->
 
 
 def stream_deal_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_with_restart(spark, Tables(spark, base_dir).history_deals, "history_deals")
+    """Deal history fed by a stream of delivered files."""
+    return stream_with_restart(spark, read_delivery(spark, base_dir, "history_deals"), "history_deals")
 
 
 def stream_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_with_restart(spark, Tables(spark, base_dir).ticks, "ticks")
+    """Tick history fed by a stream of delivered files."""
+    return stream_with_restart(spark, read_delivery(spark, base_dir, "ticks"), "ticks")
+
+
+def stream_clock_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clock verdicts from a stream with one restart; each half of the polls lands before a run."""
+    polls = Tables(spark, base_dir).clock_observations
+    work = new_work_dir(spark, "clock-stream")
+    for half in (0, 1):  # dealt by content, so that many polls of the second half are late
+        own = F.pmod(F.xxhash64("symbol", "host_epoch"), F.lit(2)) == half
+        polls.where(own).write.parquet(f"{work}/landing/{half}")
+        stream = spark.readStream.schema(SCHEMAS["clock_observations"]).option("recursiveFileLookup", "true").parquet(f"{work}/landing")
+        start_poll_stream(stream, f"{work}/polls", f"{work}/checkpoint").awaitTermination()
+    return clock_state(spark.read.schema(SCHEMAS["clock_observations"]).parquet(f"{work}/polls"))

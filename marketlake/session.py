@@ -94,6 +94,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Reliable checkpoints survive the loss of the executors that computed them.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -120,25 +121,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
 
 
-def ensure_workers_import_package(spark: SparkSession) -> None:
-    """Let Python workers import this package when it is not installed on them.
-
-    Jobs that run library Python code on executors (the stateful clock stream,
-    the history-database reader) need ``marketlake`` importable there. On a
-    cluster it is normally installed on executors or shipped with
-    ``--py-files``; otherwise the folder holding the package is added to the
-    workers' ``PYTHONPATH``, which helps wherever workers share the driver's
-    file system (local runs).
-    """
-    import marketlake
-
-    root = os.path.dirname(os.path.dirname(os.path.abspath(marketlake.__file__)))
-    env = spark.sparkContext.environment
-    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if root not in parts:
-        env["PYTHONPATH"] = os.pathsep.join([*parts, root])
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

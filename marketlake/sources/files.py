@@ -9,8 +9,16 @@ are written in parallel without passing through the driver.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators.dedup import ARRIVAL, keep_one
+from marketlake.operators.normalize import SchemaError
+from marketlake.sources.history import overwrite_parts, read_parts
 
 FORMATS = {"csv", "json", "parquet"}
 EXTENSIONS = {".csv": "csv", ".json": "json", ".parquet": "parquet", ".pq": "parquet"}
@@ -71,8 +79,8 @@ def write_table(
 ) -> bool:
     """Write a Parquet table: ``append``, ``replace`` or ``fail`` if it exists.
 
-    A frame without columns is skipped (returns False). Keep-last deduplication
-    on write is the history store's job (:class:`marketlake.sources.store.HistoryStore`).
+    A frame without columns is skipped (returns False). See :func:`write_keyed_table` for
+    a table that keeps the last row of each key.
     """
     if if_exists not in WRITE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}, not {if_exists!r}")
@@ -83,3 +91,33 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return True
+
+
+def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str], if_exists: str = "fail", order: Sequence[str] = ARRIVAL) -> int:
+    """Write an export to a table with one row per key; returns the export's number, from 1.
+
+    Each export is a partition ``export``. The last row of a key counts: that of the later
+    export and, within one, the greatest by ``order``. ``append`` rewrites only earlier
+    exports that lose rows, ``replace`` leaves only the new rows, ``fail`` raises if the
+    table exists. All partitions change together once everything is written, so a failed
+    write leaves the table as it was. Missing key columns are an error.
+    """
+    if if_exists not in WRITE_MODES:
+        raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}, not {if_exists!r}")
+    missing = sorted({*keys, *order} - set(df.columns))
+    if missing:
+        raise SchemaError(f"the export is missing columns: {', '.join(missing)}")
+    stored = read_parts(df.sparkSession, path)
+    if stored is not None and if_exists == "fail":
+        raise FileExistsError(f"{path} already exists")
+    numbers = [] if stored is None else [r[0] for r in df.sparkSession.read.parquet(path).select("export").distinct().collect()]
+    number = max(numbers, default=0) + 1
+    rows = keep_one(df, keys, order=order).withColumn("export", F.lit(number))
+    emptied = numbers
+    if stored is not None and if_exists == "append":
+        new = df.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+        emptied = [r[0] for r in stored.join(new, same, "left_semi").select("export").distinct().collect()]
+        rows = stored.where(F.col("export").isin(emptied)).join(new, same, "left_anti").unionByName(rows, allowMissingColumns=True)
+    overwrite_parts(rows, path, "export", emptied)
+    return number

@@ -90,6 +90,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def read_delivery(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Read a delivered table with its declared schema, after a check of the columns that its files have.
+
+    The declared schema alone would make up a missing column as NULL.
+    """
+    from marketlake.operators.normalize import validate_schema
+
+    validate_schema(spark.read.parquet(table_path(base_dir, kind)), kind)
+    return read_table(spark, base_dir, kind)
+
+
 class Tables:
     """Lazy accessor for the stored tables of one folder: ``Tables(spark, d).ticks``."""
 

@@ -20,17 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators.normalize import validate_schema
-from marketlake.sources.store import HistoryStore
+from marketlake.sources.history import History
 
-TIME_COLUMN = {"history_deals": "time", "history_orders": "time_setup", "rates": "time", "ticks": "time_msc"}
 
-
-def _log_batch(spark: SparkSession, store: HistoryStore, batch: DataFrame, batch_id: int, log_path: str) -> None:
-    time_col = TIME_COLUMN[store.kind]
-    cursor = store.newest_time(time_col)
+def _log_batch(store: History, batch: DataFrame, batch_id: int, log_path: str) -> None:
+    time_col, cursors = store.layout.time, store.cursors()
+    cursor = None if cursors is None else cursors.agg(F.max("newest")).first()[0]
     stats = batch.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col(time_col) < F.lit(cursor), 1)).alias("behind_cursor")
+        F.count(F.when(time_col < F.lit(cursor), 1)).alias("behind_cursor")
         if cursor is not None else F.lit(0).cast("long").alias("behind_cursor"),
     ).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "rows", "behind_cursor")
     stats.write.mode("append").parquet(log_path)
@@ -53,16 +51,19 @@ def start_history_stream(
     otherwise it keeps running, every ``trigger_seconds`` when given (larger
     micro-batches mean fewer, larger merges).
     """
-    store = HistoryStore(spark, store_path, kind)
+    store = History(spark, store_path, kind)
     log_path = f"{store_path.rstrip('/')}/_ingest_log"
     # Each delivery may be a folder of part files; read every file below the landing folder.
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    stream = validate_schema(reader.parquet(source_dir), kind)
+    stream = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        _log_batch(spark, store, batch, batch_id, log_path)
+        files = batch.inputFiles()
+        if files:  # the declared schema would make up a missing column as NULL
+            validate_schema(spark.read.parquet(*files), kind)
+        _log_batch(store, batch, batch_id, log_path)
         store.merge(batch)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
@@ -82,4 +83,4 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = Non
 
 def read_history(spark: SparkSession, store_path: str, kind: str) -> DataFrame | None:
     """The current table of a stream-fed store."""
-    return HistoryStore(spark, store_path, kind).read()
+    return History(spark, store_path, kind).read()

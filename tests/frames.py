@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -44,6 +45,8 @@ def _norm_value(v):
         return v.to_datetime64()
     if isinstance(v, (float, np.floating)):
         return None if math.isnan(v) else float(v)
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v).to_datetime64()
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):

@@ -7,7 +7,7 @@ import pytest
 from marketlake.operators import merge, reports
 from marketlake.operators.normalize import SchemaError
 from marketlake.operators.risk import volume_by_margin_table
-from marketlake.plans.ingest import replay_into_store
+from marketlake.plans.ingest import update_deal_history
 from marketlake.sources.tables import SCHEMAS, scan_dataset
 
 T0 = dt.datetime(2026, 3, 2)
@@ -38,11 +38,12 @@ def test_missing_column_fails_and_extra_column_stays(spark, tmp_path):
     full = spark.createDataFrame([], SCHEMAS["history_deals"]).selectExpr("*", "1 AS extra")
     full.write.parquet(str(tmp_path / "full"))
     full.drop("profit", "price").write.parquet(str(tmp_path / "short"))
+    full.drop("profit", "price").write.parquet(str(tmp_path / "history_deals.parquet"))
     assert "extra" in scan_dataset(spark, str(tmp_path / "full"), "history_deals").columns
     with pytest.raises(SchemaError, match="price, profit"):
         scan_dataset(spark, str(tmp_path / "short"), "history_deals")
     with pytest.raises(SchemaError, match="price, profit"):
-        replay_into_store(spark, full.drop("profit", "price"), "history_deals")
+        update_deal_history(spark, str(tmp_path))
 
 
 def test_series_without_a_closed_bar_is_named(spark):

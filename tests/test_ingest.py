@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import dedup, ingest
-from marketlake.sources.store import HistoryStore
+from marketlake.sources.history import History
 from tests.frames import assert_same_rows, data_dir
 
 DEAL_DDL = "ticket bigint, login bigint, time timestamp, type int, symbol string, _batch bigint, _seq bigint"
@@ -52,19 +52,17 @@ def test_split_ingest_equals_one_shot(spark):
     deals = spark.read.parquet(f"{data_dir('odd')}/history_deals.parquet")
     cols = deals.columns
     expected = _rows(dedup.keep_one(deals, ["login", "ticket"]).select(*cols))
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
     bounds = deals.agg(F.min("_batch"), F.max("_batch")).first()
     for lo, hi in ingest.delivery_ranges((bounds[0], bounds[1]), 3):
         store.merge(deals.where(F.col("_batch").between(lo, hi)))
     assert_same_rows(_rows(store.read().select(*cols)), expected, "split ingest")
-    version = store.version()
     store.merge(deals.where(F.col("_batch") == bounds[1]))  # replay the last delivery
-    assert store.version() == version + 1
     assert_same_rows(_rows(store.read().select(*cols)), expected, "replayed delivery")
 
 
 def test_corrected_time_leaves_no_stale_copy(spark):
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
     first = spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1)], DEAL_DDL)
     moved = spark.createDataFrame([(1, 7, _day(3), 0, "X", 2, 1)], DEAL_DDL)
     store.merge(first)
@@ -92,17 +90,24 @@ def test_dedup_history_picks_key_and_respects_scope(spark):
     assert dedup.dedup_history(df.drop("ticket"), "history_deals").count() == 4
 
 
-def test_merge_after_an_interrupted_merge(spark):
-    path = tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals"
-    store = HistoryStore(spark, path, "history_deals")
-    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1)], DEAL_DDL))
-    # A merge that wrote its data folder but died before committing the manifest.
-    spark.createDataFrame([(9, 7, _day(2), 0, "X", 2, 1)], DEAL_DDL).write.parquet(f"{path}/v=2/_day=d2024-01-02")
-    fresh = HistoryStore(spark, path, "history_deals")
-    assert sorted(r["ticket"] for r in fresh.read().collect()) == [1]
-    fresh.merge(spark.createDataFrame([(2, 7, _day(3), 0, "X", 3, 1)], DEAL_DDL))
-    assert fresh.version() == 3
-    assert sorted(r["ticket"] for r in fresh.read().collect()) == [1, 2]
+def test_failed_merge_leaves_rows_and_cursors(spark):
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1), (2, 7, _day(1), 2, "", 1, 2)], DEAL_DDL))
+
+    def state():
+        return sorted(map(tuple, store.read().select("ticket", "_batch").collect())), sorted(map(str, store.cursors().collect()))
+
+    before = state()
+    later = spark.createDataFrame([(1, 7, _day(1), 0, "X", 2, 1), (3, 7, _day(5), 0, "X", 2, 2)], DEAL_DDL)
+    broken = later.withColumn("ticket", F.when(F.col("ticket") == 3, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("ticket")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.merge(broken)
+    assert state() == before
+    store.merge(later)
+    after = state()
+    assert after[0] == [(1, 2), (2, 1), (3, 2)] and after[1] != before[1]
+    store.merge(later)
+    assert state() == after
 
 
 def test_continuous_stream_merges_landed_files(spark):
@@ -130,23 +135,60 @@ def test_continuous_stream_merges_landed_files(spark):
 
 
 def test_empty_delivery_changes_nothing(spark):
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
     store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1), (2, 7, None, 0, "X", 1, 2)], DEAL_DDL))
     before = sorted(tuple(r) for r in store.read().select("ticket", "_batch").collect())
     store.merge(spark.createDataFrame([], DEAL_DDL))
     after = sorted(tuple(r) for r in store.read().select("ticket", "_batch").collect())
     assert before == after == [(1, 1), (2, 1)]
-    assert store.version() == 2
 
 
 def test_every_merge_is_logged(spark):
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
     store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 1, 1), (2, 7, _day(2), 0, "X", 1, 2)], DEAL_DDL))
     store.merge(spark.createDataFrame([(1, 7, _day(1), 0, "X", 2, 1)], DEAL_DDL))
     with pytest.raises(Exception):
         store.merge(spark.createDataFrame([(3, "not-a-login")], "ticket bigint, login string"))  # made-up bad input
-    log = {(r["version"], r["status"]): r for r in store.run_log().collect()}
-    assert log[(1, "ok")]["rows_written"] == 2 and log[(1, "ok")]["days_written"] == 2
-    assert log[(2, "ok")]["rows_written"] == 1 and log[(2, "ok")]["days_touched"] == 1
-    assert any(status == "error" for _, status in log)
+    log = store.run_log().orderBy("started").collect()
+    assert [(r["status"], r["rows_written"], r["days_written"]) for r in log] == [("ok", 2, 2), ("ok", 1, 1), ("error", None, None)]
     assert sorted(r["ticket"] for r in store.read().collect()) == [1, 2]
+
+
+def test_cleaning_again_removes_nothing(spark):
+    store = History(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/deals", "history_deals")
+    rows = [(1, 7, _day(1), 0, "X", 1, 1), (1, 7, _day(1), 0, "X", 2, 1), (2, 7, _day(9), 0, "X", 1, 2), (2, 7, _day(12), 0, "X", 3, 2),
+            (3, 7, _day(10), 0, "X", 1, 3), (4, 7, None, 0, "X", 1, 4), (4, 7, None, 0, "X", 1, 4)]
+    store.load(spark.createDataFrame(rows, DEAL_DDL))
+    since = F.lit("2024-01-05 00:00:00+00:00").cast("timestamp")
+    assert store.clean(since)["days_written"] == 2  # the day of the moved ticket loses its only row
+    left = sorted((r["ticket"], r["_batch"]) for r in store.read().collect())
+    assert left == [(1, 1), (1, 2), (2, 3), (3, 1), (4, 1), (4, 1)]
+    assert store.clean(since) == {"rows_written": 0, "days_written": 0}
+    assert sorted((r["ticket"], r["_batch"]) for r in store.read().collect()) == left
+
+
+def test_keyed_table_modes(spark, tmp_path):
+    from marketlake.operators.normalize import SchemaError
+    from marketlake.sources.files import write_keyed_table
+    from marketlake.sources.history import read_parts
+
+    path, keys = str(tmp_path / "orders"), ["login", "ticket"]
+
+    def export(*tickets):
+        return spark.createDataFrame([(t, 7, _day(1), 0, "X", b, 1) for t, b in tickets], DEAL_DDL)
+
+    def state():
+        return sorted((r["ticket"], r["_batch"], r["export"]) for r in read_parts(spark, path).collect())
+
+    assert write_keyed_table(export((1, 1), (1, 5), (2, 1)), path, keys) == 1
+    with pytest.raises(FileExistsError):
+        write_keyed_table(export((9, 9)), path, keys)
+    with pytest.raises(SchemaError, match="login"):
+        write_keyed_table(export((9, 9)).drop("login"), path, keys, "append")
+    assert state() == [(1, 5, 1), (2, 1, 1)]
+    assert write_keyed_table(export((1, 2), (3, 1)), path, keys, "append") == 2  # a later export wins over a greater batch
+    assert state() == [(1, 2, 2), (2, 1, 1), (3, 1, 2)]
+    write_keyed_table(export((2, 0)), path, keys, "append")
+    assert state() == [(1, 2, 2), (2, 0, 3), (3, 1, 2)]
+    write_keyed_table(export((8, 1)), path, keys, "replace")
+    assert state() == [(8, 1, 4)]

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlake.operators import dedup
-from marketlake.sources.store import HistoryStore
+from marketlake.sources.history import History
 from tests.frames import assert_same_rows
 
 DDL = "ticket bigint, login bigint, time timestamp, type int, symbol string, _batch bigint, _seq bigint"
@@ -34,7 +34,7 @@ def test_split_merges_equal_one_pass(spark, data, cut):
     ]
     df = spark.createDataFrame(full, DDL)
     want = [tuple(r) for r in dedup.keep_one(df, ["login", "ticket"]).select(*df.columns).collect()]
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="prop-", dir="/tmp") + "/s", "history_deals")
+    store = History(spark, tempfile.mkdtemp(prefix="prop-", dir="/tmp") + "/s", "history_deals")
     for part in (df.where(f"_batch <= {cut}"), df.where(f"_batch > {cut}")):
         if part.count():
             store.merge(part)
