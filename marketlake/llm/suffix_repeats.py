@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.anchors import stir
@@ -57,3 +57,13 @@ def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     joined = docs.join(found, docs[id_col] == found["_cut_id"], "left")
     return joined.withColumn("cut", cut(F.col(text_col), F.col("_cut_at"))).drop("_cut_id", "_cut_at")
+
+
+def whole_characters(kept: Column) -> Column:
+    """Text of UTF-8 bytes, without those of characters that a cut has split. Null stays null."""
+
+    @F.pandas_udf("string")
+    def decode(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: None if data is None else bytes(data).decode("utf-8", "ignore"))
+
+    return decode(kept)

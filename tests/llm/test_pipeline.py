@@ -53,3 +53,11 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     for given in (alone, kept.withColumn("source", F.lit("s"))):
         taken = pipeline.mix_sources(spark, given, str(tmp_path)).collect()
         assert sorted(r.text for r in taken) == sorted(r[1] for r in [*rows, *nameless])
+
+
+def test_cuts_leave_replacement_characters_alone(spark, tmp_path):
+    shared = "é" * 60  # 120 bytes; made-up texts, the second of which had a broken character before
+    rows = [(1, "x" + shared, "en", "s", 1), (2, "a � b " + shared[:55] + "c", "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in pipeline.cut_repeated_strings(spark, docs, str(tmp_path)).collect()}
+    assert left[2] == "a � b c"
