@@ -21,7 +21,7 @@ from marketlake.session import table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass all quality rules."""
+    """Keep the documents that pass all quality rules. Null and empty texts don't."""
     return quality.judge(docs.withColumnRenamed("n_chars", "_n_chars")).where("kept").select(
         "doc_id", "text", "lang", "source", F.col("_n_chars").alias("n_chars")
     )
@@ -47,8 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out strings of 100 bytes or more that occur earlier; drop what is then blank."""
     cut = suffix_repeats.cut_repeated_strings(docs, length=100)
-    # A cut inside a character leaves bytes that are no UTF-8.
-    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("�"), F.lit("")))
+    changed = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept"))
+    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(suffix_repeats.whole_characters(changed))
     kept = cut.select("doc_id", text.alias("text"), "lang", "source")
     return kept.select("*", F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")).where(F.trim("text") != "")
 
@@ -66,7 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text: doc_id, source, n_tokens, ids (little-endian, 32 bits each)."""
+    """Token ids of each text: doc_id, source, n_tokens, ids (little-endian, 32 bits each).
+
+    A null or empty text has no ids (empty, not null).
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = bpe.encode_texts(docs, path).select("doc_id", "source", "ids")
     return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
