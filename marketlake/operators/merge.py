@@ -29,12 +29,14 @@ def merge_closed_rates(
     count: int,
     timeframes: Sequence[str | int] | None = None,
     rank_col: str = "account_rank",
+    report_empty: bool = False,
 ) -> DataFrame:
     """The newest ``count`` closed bars of every merged series, with ``timeframe_name``.
 
     ``timeframes`` (codes or names) restricts the series. The newest bar of a series may
     still be forming and is left out; a series without another one fails the job, as
-    does a requested timeframe without bars.
+    does a requested timeframe without bars. With ``report_empty`` such a series gets a
+    row of its own instead, without a time but with an ``error``.
     """
     merged = merge_account_rates(rates, rank_col)
     codes = None if timeframes is None else [parse_timeframe(t) for t in timeframes]
@@ -42,11 +44,19 @@ def merge_closed_rates(
         merged = merged.where(F.col("timeframe").isin(codes))
     # One row for each series; only those at fault come to the driver, a few to name.
     sizes = merged.groupBy("symbol", "timeframe").agg(F.count_distinct("time").alias("n"))
+    newest = top_k(merged, series.SERIES, [F.col("time").desc()], count + 1, rank_col="__rn").where("__rn > 1").drop("__rn")
+    if report_empty:
+        errors = sizes.where("n < 2").select("symbol", "timeframe", F.lit("no_closed_bar").alias("error"))
+        if codes is not None:
+            asked = merged.sparkSession.createDataFrame([(c,) for c in codes], "timeframe int")
+            missing = asked.join(sizes.select("timeframe").distinct(), "timeframe", "left_anti")
+            errors = errors.unionByName(missing.withColumn("error", F.lit("no_bars")), allowMissingColumns=True)
+        found = newest.withColumn("error", F.lit(None).cast("string")).unionByName(errors, allowMissingColumns=True)
+        return found.withColumn("timeframe_name", timeframe_name(F.col("timeframe")))
     empty = [(r["symbol"], r["timeframe"]) for r in sizes.where("n < 2").limit(10).collect()]
     if codes is not None:
         found = {r["timeframe"] for r in sizes.select("timeframe").distinct().collect()}
         empty += [(None, c) for c in codes if c not in found]
     if empty:
         raise ValueError(f"no closed bars for series {empty}")
-    newest = top_k(merged, series.SERIES, [F.col("time").desc()], count + 1, rank_col="__rn").where("__rn > 1").drop("__rn")
     return newest.withColumn("timeframe_name", timeframe_name(F.col("timeframe")))

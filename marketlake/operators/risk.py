@@ -138,9 +138,7 @@ def minimum_margins(
     model: MarginModel = linear_margin,
 ) -> DataFrame:
     """Buy and sell margin of one minimum lot for every account and priced instrument."""
-    mkt = market_table(symbols, ticks).where(
-        F.col("bid").isNotNull() & F.col("volume_min").isNotNull()
-    )
+    mkt = market_table(symbols, ticks).where(F.col("bid").isNotNull())
     fields = ["symbol", "volume_min", "trade_contract_size", "bid", "ask"]
     rows = _with_instruments(accounts.select("login", "currency", "leverage"), mkt, fields)
     lev = F.col("leverage")
@@ -363,7 +361,7 @@ def margin_and_volume(
 
     return rows.select(
         "login", F.col("i.symbol").alias("symbol"), "available", "trade",
-        size(F.col("i.ask")).alias("buy_volume"), size(F.col("i.bid")).alias("sell_volume"),
+        *(F.coalesce(size(F.col(f"i.{price}")), F.lit(0.0)).alias(f"{side}_volume") for side, price in (("buy", "ask"), ("sell", "bid"))),
     )
 
 
@@ -389,7 +387,11 @@ def volume_by_margin_table(
 
 
 def order_limits(
-    symbols: DataFrame, ticks: DataFrame, stop_loss_ratio: float, take_profit_ratio: float
+    symbols: DataFrame,
+    ticks: DataFrame,
+    stop_loss_ratio: float,
+    take_profit_ratio: float,
+    state: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Entry, stop-loss and take-profit prices for a long and a short order per instrument.
 
@@ -401,7 +403,7 @@ def order_limits(
     for name, r in (("stop_loss_ratio", stop_loss_ratio), ("take_profit_ratio", take_profit_ratio)):
         if not 0 <= r < 1:
             raise ValueError(f"{name} must lie in [0, 1)")
-    mkt = market_table(symbols, ticks).where(F.col("bid").isNotNull())
+    mkt = market_table(symbols, ticks, state).where(F.col("bid").isNotNull())
     d = F.coalesce(F.col("digits"), F.lit(8))
     sides = F.array(F.lit("long"), F.lit("short"))
     rows = mkt.select("*", F.explode(sides).alias("side"))
@@ -461,6 +463,45 @@ def position_side(positions: DataFrame) -> DataFrame:
     return agg.withColumn("side", side)
 
 
+def account_trade_plan(
+    positions: DataFrame,
+    accounts: DataFrame,
+    symbols: DataFrame,
+    ticks: DataFrame,
+    preserved_margin_ratio: float,
+    unit_margin_ratio: float,
+    stop_loss_ratio: float,
+    take_profit_ratio: float,
+    model: MarginModel = linear_margin,
+) -> DataFrame:
+    """What each account could trade in the symbols it holds, and protective prices for the side held.
+
+    One row for each account and symbol with valid positions, and only those are sized.
+    ``available`` and ``budget`` come from the free margin as in :func:`margin_and_volume`,
+    prices from :func:`order_limits`. Without an account, a quote or a spec the volumes
+    are NULL; prices are NULL too where the side is mixed.
+    """
+    free = F.greatest(F.coalesce("margin_free", F.lit(0.0)), F.lit(0.0))
+    available = free * (1.0 - preserved_margin_ratio)
+    funds = accounts.select("login", "leverage", available.alias("available"), (available * unit_margin_ratio).alias("budget"))
+    state = market_state(symbols, ticks)
+    market = market_table(symbols, ticks, state).where(F.col("bid").isNotNull())
+    market = market.select("symbol", "volume_min", "volume_max", "volume_step", "trade_contract_size", "bid", "ask")
+    limits = order_limits(symbols, ticks, stop_loss_ratio, take_profit_ratio, state)
+    limits = limits.select("symbol", "side", "entry", F.col("sl").alias("stop_loss"), F.col("tp").alias("take_profit"), "error")
+    held = position_side(positions).select("login", "symbol", "side")
+    rows = held.join(funds, "login", "left").join(market, "symbol", "left").join(limits, ["symbol", "side"], "left")
+
+    def volume(price: str) -> Column:
+        found = volume_by_margin(F.col("budget"), F.col(price), F.col("trade_contract_size"), F.col("leverage"), F.col("volume_min"), F.col("volume_max"), F.col("volume_step"), model)
+        return F.when(F.col("budget").isNotNull() & F.col(price).isNotNull(), F.coalesce(found, F.lit(0.0)))
+
+    return rows.select(
+        "login", "symbol", "side", "available", "budget", volume("ask").alias("buy_volume"), volume("bid").alias("sell_volume"),
+        "entry", "stop_loss", "take_profit", "error",
+    )
+
+
 def account_risk_report(
     accounts: DataFrame,
     positions: DataFrame,

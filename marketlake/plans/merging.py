@@ -15,10 +15,8 @@ def merge_account_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_closed_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Up to 20 closed bars of every merged series that has a closed bar."""
-    merged = merge.merge_account_rates(Tables(spark, base_dir).account_rates, "fetch_rank")
-    closed = merged.groupBy("symbol", "timeframe").agg(F.count_distinct("time").alias("n")).where("n > 1")
-    return merge.merge_closed_rates(merged.join(closed.drop("n"), ["symbol", "timeframe"], "left_semi"), 20, rank_col="fetch_rank")
+    """Up to 20 closed bars of every merged series; one without a closed bar has a row with an error."""
+    return merge.merge_closed_rates(Tables(spark, base_dir).account_rates, 20, rank_col="fetch_rank", report_empty=True)
 
 
 def latest_book(spark: SparkSession, base_dir: str) -> DataFrame:

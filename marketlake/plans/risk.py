@@ -279,6 +279,12 @@ WHERE sl IS NULL OR sl = 0 OR (type = 0 AND new_sl > sl) OR (type = 1 AND new_sl
 """
 
 
+def account_trade_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side held, affordable volumes and protective prices per account and symbol with open positions."""
+    t = Tables(spark, base_dir)
+    return risk.account_trade_plan(t.positions, t.accounts, t.symbols, t.ticks, 0.2, 0.5, 0.01, 0.02)
+
+
 def position_side(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each account is only long, only short or neither per symbol."""
     return risk.position_side(Tables(spark, base_dir).positions)

@@ -54,6 +54,10 @@ def test_series_without_a_closed_bar_is_named(spark):
         merge.merge_closed_rates(rates, 5, rank_col="rank")
     got = merge.merge_closed_rates(rates.where("symbol = 'A'"), 5, ["M15"], rank_col="rank").collect()
     assert [(r.close, r.timeframe_name) for r in got] == [(1.0, "M15")]
+    told = merge.merge_closed_rates(rates, 5, ["M15", "H1"], rank_col="rank", report_empty=True).collect()
+    assert sorted((r.symbol or "", r.timeframe_name, r.close, r.error) for r in told) == [
+        ("", "H1", None, "no_bars"), ("A", "M15", 1.0, None), ("B", "M15", None, "no_closed_bar")
+    ]
 
 
 def test_every_account_meets_every_instrument(spark, data_root):

@@ -106,3 +106,15 @@ def test_lookup_of_past_orders_by_setup_time(spark):
     got = lookup_deals(orders, "2024-01-01 00:00:00", "2024-01-01 00:10:00", group="*USD", time_col="time_setup")
     assert [r["ticket"] for r in got.collect()] == [1]
     assert sorted(r["ticket"] for r in lookup_deals(orders, position=5, time_col="time_setup").collect()) == [1, 3]
+
+
+def test_realized_pnl_counts_closing_trades_only(spark):
+    found = {r.symbol: (r.cumulative_pnl, r.deal_count) for r in reports.realized_pnl(_deals(spark, [
+        (1, 0, 0, 1.0, 1.0, 99.0, "A"),  # opens
+        (1, 1, 1, 1.0, 1.0, 10.0, "A"),
+        (2, 1, 3, 1.0, 1.0, -2.5, "A"),
+        (3, 1, 1, 1.0, 1.0, None, "A"),
+        (0, 2, 1, 0.0, 0.0, 500.0, ""),  # a deposit
+        (4, 0, 2, 1.0, 1.0, -1.0, "B"),
+    ])).collect()}
+    assert found == {"A": (7.5, 3), "B": (-1.0, 1)}

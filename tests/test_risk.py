@@ -318,3 +318,23 @@ def test_sizing_budget_from_free_margin(spark):
     assert (out[8]["available"], out[8]["buy_volume"]) == (0.0, 0.0)
     one_lot = {r["login"]: r for r in risk.margin_and_volume(accounts, symbols, ticks, 0.0, 0.2).collect()}
     assert one_lot[7]["buy_volume"] == pytest.approx(0.01) and one_lot[8]["buy_volume"] == 0.0
+
+
+def test_trade_plan_sizes_only_what_is_held(spark):
+    symbols = spark.createDataFrame([_unit_spec("X"), _unit_spec("M"), _unit_spec("Q")], SYMBOL_DDL)
+    ticks = spark.createDataFrame([_tick("X", 99.0, 100.0), _tick("M", 99.0, 100.0)], TICK_DDL)
+    accounts = spark.createDataFrame([(7, "s", "USD", 1, 1000.0, 0.0, 1000.0, 0.0, 1000.0, None, 0.0, True, T0)], ACCOUNT_DDL)
+    held = [(7, "X", 0, 1.0), (7, "M", 0, 1.0), (7, "M", 1, 2.0), (7, "Q", 1, 1.0), (9, "X", 1, 1.0), (7, "X", 0, -1.0)]
+    positions = spark.createDataFrame(held, "login bigint, symbol string, type int, volume double")
+    plan = risk.account_trade_plan(positions, accounts, symbols, ticks, 0.2, 0.5, 0.01, 0.02).collect()
+    assert {(r.login, r.symbol): tuple(r)[2:] for r in plan} == {
+        (7, "X"): ("long", 800.0, 400.0, 4.0, 4.04, 100.0, 99.0, 102.0, None),
+        (7, "M"): (None, 800.0, 400.0, 4.0, 4.04, None, None, None, None),  # mixed sides
+        (7, "Q"): ("short", 800.0, 400.0, None, None, None, None, None, None),  # no quote
+        (9, "X"): ("short", None, None, None, None, 99.0, 99.99, 97.02, None),  # no account
+    }
+
+
+def test_no_volume_above_the_greatest_lot(spark):
+    got = spark.range(1).select(volume_by_margin(F.lit(1e6), F.lit(1.0), F.lit(1.0), F.lit(1), F.lit(5.0), F.lit(2.0), F.lit(1.0)))
+    assert got.first()[0] == 0.0

@@ -107,3 +107,11 @@ def test_recent_ticks_with_explicit_end(spark):
     out = series.recent_ticks(ticks, 30, 2, end="2024-01-01 00:01:00").collect()
     assert [(r["rank"], r["time_msc"].second) for r in sorted(out, key=lambda r: r["rank"])] == [(1, 0), (2, 50)]
     assert series.recent_ticks(ticks, 30, 0).count() == 4
+
+
+def test_latest_book_is_one_whole_capture(spark):
+    old, new = (dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc) for s in (1, 2))
+    rows = [("A", old, 1, 1.3), ("A", old, 2, 1.1), ("A", new, 1, 1.4), ("A", new, 1, 1.5), ("B", old, 2, 9.0)]
+    book = spark.createDataFrame(rows, "symbol string, time_msc timestamp, type int, price double")
+    found = series.latest_book(book, "time_msc").collect()
+    assert sorted((r.symbol, r.type, r.price) for r in found) == [("A", 1, 1.4), ("A", 1, 1.5), ("B", 2, 9.0)]
