@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Pieces that byte-pair merges never cross.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Steps and pairs of neighbours that are remembered; those met first are the most frequent.
-MOST_STEPS = 60_000
+MOST_STEPS = 80_000
 #: Remembered pieces; half of them are dropped when there are as many.
-MOST_PIECES = 400_000
+MOST_PIECES = 520_000
 
 
 class _State:

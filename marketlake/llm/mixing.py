@@ -127,7 +127,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         counts = rest.groupBy("source_no").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         last = (counts.agg(F.max("blocks")).first()[0] or 1) == 1
         blocks = rest.join(counts, "source_no").withColumn("block", F.pmod("place", "blocks")).drop("blocks")
-
+        blocks = blocks.repartition("source_no", "block")  # else the join leaves a source in one task
         settled = blocks.groupBy("source_no", "block").applyInPandas(_in_blocks(last), blocks.schema).drop("block")
         settled = stored(settled, "fractions")
         done = done.unionByName(settled.where(~open_))
