@@ -101,6 +101,23 @@ def ingest_run_stats(deals: DataFrame, keys: Sequence[str] = ("login", "ticket")
     )
 
 
+def run_report(runs: DataFrame) -> DataFrame:
+    """Per stored kind: how many runs there were, how they went and when one last succeeded.
+
+    ``runs`` has a row for each run, failed ones too (:meth:`marketlake.sources.history.History.run_log`).
+    """
+    ok = F.col("status") == "ok"
+    ended = F.timestamp_micros(((F.col("started") + F.col("seconds")) * 1_000_000).cast("long"))
+    return runs.groupBy("kind").agg(
+        F.count("*").alias("runs"),
+        F.count(F.when(~ok, 1)).alias("failures"),
+        F.coalesce(F.sum("rows_written"), F.lit(0)).alias("rows_written"),
+        F.sum("seconds").alias("seconds"),
+        F.max(F.when(ok, ended)).alias("last_success"),
+        F.max_by("error", F.when(~ok, F.col("started"))).alias("last_error"),
+    )
+
+
 def collect_rows(
     rates: DataFrame,
     deals: DataFrame,

@@ -316,3 +316,9 @@ SELECT ticket, login, time_setup, state, volume_current, _batch, _seq, export FR
   UNION ALL SELECT *, 2 FROM history_orders WHERE time_setup >= TIMESTAMPTZ '2026-04-15 00:00:00+00')
 QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY export DESC, _batch DESC, _seq DESC) = 1
 """
+
+
+def ingest_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs, failures, rows written, seconds and last success of each stored kind, from the logs of its merges."""
+    logs = [replay(spark, base_dir, kind, deliveries=2).run_log() for kind in ("rates", "ticks", "history_orders", "history_deals")]
+    return ingest.run_report(reduce(DataFrame.unionByName, logs))

@@ -22,6 +22,8 @@ JOB_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # A few hundred day folders are listed sooner than a job for it has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 

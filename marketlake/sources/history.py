@@ -2,9 +2,9 @@
 
 A merge rewrites only the days that a delivery touches, with Spark's dynamic partition
 overwrite: the new files replace the old ones when the whole job is done, so a failed
-merge leaves the table as it was. A second table, ``series``, holds the newest time and
-the number of rows of each series and day. It is written after the days, so the cursors
-that follow from it never run ahead of the rows. Merging a delivery again changes nothing,
+merge leaves the table as it was. A second table, ``series``, notes the newest time and
+the number of rows of each series on the days written. It is written after the days, so
+the cursors that follow from it never run ahead of the rows. Merging a delivery again changes nothing,
 which also repairs a merge that ended between the two. One writer at a time.
 """
 
@@ -20,10 +20,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.columns import is_account_event, utc_day
 from marketlake.operators.dedup import keep_one
-from marketlake.session import commit_text, list_dirs
+from marketlake.session import commit_text, list_dirs, path_exists
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,15 @@ def overwrite_parts(rows: DataFrame, path: str, part: str, emptied: Iterable[str
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
-def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of a table that :func:`overwrite_parts` wrote, with its partition column; None if there is none yet."""
+def read_parts(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Rows of a table that :func:`overwrite_parts` wrote, with its partition column; None if there is none yet.
+
+    A known ``schema`` (without ``_gone``) saves looking into the files.
+    """
     if not any("=" in name for name in list_dirs(spark, path)):
         return None
-    return spark.read.parquet(path).where(~F.col("_gone")).drop("_gone")
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([*schema.fields, T.StructField("_gone", T.BooleanType())]))
+    return reader.parquet(path).where(~F.col("_gone")).drop("_gone")
 
 
 class History:
@@ -92,10 +97,11 @@ class History:
         self.spark, self.kind, self.layout = spark, kind, history_layout(kind)
         self.path = path.rstrip("/")
         self._days, self._series = f"{self.path}/days", f"{self.path}/series"
+        self._schema: T.StructType | None = None  # of what this object wrote last
 
     def rows(self) -> DataFrame | None:
         """All stored rows with their partition ``_day``, or None before the first merge."""
-        return read_parts(self.spark, self._days)
+        return read_parts(self.spark, self._days, self._schema)
 
     def read(self) -> DataFrame | None:
         """All stored rows, or None before the first merge."""
@@ -104,8 +110,13 @@ class History:
 
     def cursors(self) -> DataFrame | None:
         """Newest time and number of rows with a time of each stored series."""
-        days = read_parts(self.spark, self._series)
-        return None if days is None else days.groupBy(*self.layout.series).agg(F.max("newest").alias("newest"), F.sum("rows").alias("rows"))
+        if not path_exists(self.spark, f"{self._series}/_SUCCESS"):
+            return None
+        noted = self.spark.read.parquet(self._series)
+        # The last note on a day counts; there are few days, however many series.
+        last = noted.groupBy("_day").agg(F.max("noted").alias("noted"))
+        days = noted.join(last, ["_day", "noted"], "left_semi").where("newest IS NOT NULL")
+        return days.groupBy(*self.layout.series).agg(F.max("newest").alias("newest"), F.sum("rows").alias("rows"))
 
     def run_log(self) -> DataFrame:
         """One row for each merge or cleaning, failed ones too."""
@@ -154,14 +165,17 @@ class History:
         # A day goes to one task, or more if it is large; sorted files keep row-group statistics tight.
         dealt = rows.hint("rebalance", "_day").observe(seen, F.count(F.lit(1)).alias("rows"))
         overwrite_parts(dealt.sortWithinPartitions("_day", *self.layout.sort), self._days, "_day", emptied)
+        self._schema = rows.schema
         self._note_series(days)
         return {"rows_written": seen.get["rows"], "days_written": len(days)}
 
     def _note_series(self, days: list[str]) -> None:
         newest = self.layout.time if self.layout.newest is None else self.layout.newest
         written = self.rows().where(F.col("_day").isin(days)).select("_day", *(c.alias(n) for n, c in self.layout.series.items()), newest.alias("newest"))
-        series = written.where("newest IS NOT NULL").groupBy("_day", *self.layout.series).agg(F.max("newest").alias("newest"), F.count("*").alias("rows"))
-        overwrite_parts(series.coalesce(1) if len(days) < 100 else series, self._series, "_day", days)
+        series = written.groupBy("_day", *self.layout.series).agg(F.max("newest").alias("newest"), F.count("newest").alias("rows"))
+        # A day that has become empty is noted as well.
+        noted = series.unionByName(self.spark.createDataFrame([(d,) for d in days], "_day string"), allowMissingColumns=True)
+        noted.withColumn("noted", F.lit(time.time_ns())).hint("rebalance").write.mode("append").parquet(self._series)
 
     def load(self, rows: DataFrame) -> dict:
         """Store rows as they are, repeats included, in place of the same days."""

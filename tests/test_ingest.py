@@ -151,6 +151,9 @@ def test_every_merge_is_logged(spark):
         store.merge(spark.createDataFrame([(3, "not-a-login")], "ticket bigint, login string"))  # made-up bad input
     log = store.run_log().orderBy("started").collect()
     assert [(r["status"], r["rows_written"], r["days_written"]) for r in log] == [("ok", 2, 2), ("ok", 1, 1), ("error", None, None)]
+    report = ingest.run_report(store.run_log()).first()
+    assert (report["runs"], report["failures"], report["rows_written"]) == (3, 1, 3)
+    assert report["last_success"] is not None and report["last_error"]
     assert sorted(r["ticket"] for r in store.read().collect()) == [1, 2]
 
 
