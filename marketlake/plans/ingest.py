@@ -138,7 +138,7 @@ WHERE symbol IN ('EURUSD', 'XAUUSD', 'US500') AND coalesce(type IN (0, 1), true)
 REPLAY_DELIVERIES = 4
 
 
-def replay(spark: SparkSession, base_dir: str, kind: str, deliveries: int = REPLAY_DELIVERIES) -> History:
+def replay(kind: str, spark: SparkSession, base_dir: str, deliveries: int = REPLAY_DELIVERIES) -> History:
     """Merge a delivery log into a fresh history, a few contiguous batch ranges at a time.
 
     The result must equal a one-shot keep-last of the whole log.
@@ -154,14 +154,14 @@ def replay(spark: SparkSession, base_dir: str, kind: str, deliveries: int = REPL
     return history
 
 
-def _replayed(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+def _replayed(kind: str, spark: SparkSession, base_dir: str) -> DataFrame:
     columns = T.StructType.fromDDL(SCHEMAS[kind]).names
-    return replay(spark, base_dir, kind).read().select(*columns)
+    return replay(kind, spark, base_dir).read().select(*columns)
 
 
 def update_deal_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal history kept current by incremental keep-last merges of delivered batches."""
-    return _replayed(spark, base_dir, "history_deals")
+    return _replayed("history_deals", spark, base_dir)
 
 
 UPDATE_DEAL_HISTORY_SQL = """
@@ -172,7 +172,7 @@ QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq
 
 def update_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order history kept current by incremental keep-last merges of delivered batches."""
-    return _replayed(spark, base_dir, "history_orders")
+    return _replayed("history_orders", spark, base_dir)
 
 
 UPDATE_ORDER_HISTORY_SQL = """
@@ -183,7 +183,7 @@ QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq
 
 def update_rate_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bar history where a re-fetched bar, including a revised forming bar, replaces the stored one."""
-    return _replayed(spark, base_dir, "rates")
+    return _replayed("rates", spark, base_dir)
 
 
 UPDATE_RATE_HISTORY_SQL = """
@@ -195,7 +195,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timeframe, time ORDER BY _batch
 
 def update_tick_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick history keeping the last arrival per symbol and millisecond."""
-    return _replayed(spark, base_dir, "ticks")
+    return _replayed("ticks", spark, base_dir)
 
 
 UPDATE_TICK_HISTORY_SQL = """
@@ -320,5 +320,5 @@ QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY export DESC, _bat
 
 def ingest_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs, failures, rows written, seconds and last success of each stored kind, from the logs of its merges."""
-    logs = [replay(spark, base_dir, kind, deliveries=2).run_log() for kind in ("rates", "ticks", "history_orders", "history_deals")]
+    logs = [replay(kind, spark, base_dir, deliveries=2).run_log() for kind in ("rates", "ticks", "history_orders", "history_deals")]
     return ingest.run_report(reduce(DataFrame.unionByName, logs))
