@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ts_literal, wildcard_match
-from marketlake.operators import reports
+from marketlake.operators import reports, statements
+from marketlake.session import new_work_dir
 from marketlake.sources.tables import Tables
 
 
@@ -184,3 +185,57 @@ SELECT ticket, login, time, symbol, type, entry, profit, _batch, _seq FROM histo
 WHERE time BETWEEN TIMESTAMPTZ '2026-05-29 18:00:00+00' - INTERVAL 72 HOUR
               AND TIMESTAMPTZ '2026-05-29 18:00:00+00'
 """
+
+
+def account_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statement of every account over archived and delivered deals.
+
+    Rows without a readable time are written to a table of their own under the checkpoint folder.
+    """
+    t = Tables(spark, base_dir)
+    dated, undated = statements.split_by_time(t.history_files, t.history_deals)
+    undated.write.parquet(new_work_dir(spark, "undated-deals"))
+    return statements.account_statement(dated)
+
+
+ACCOUNT_STATEMENT_SQL = """
+WITH f AS (SELECT *, regexp_replace(time, '^\\s+|\\s+$', '', 'g') AS text FROM history_files),
+r AS (
+  SELECT login, ticket, type, profit, 0.0 AS charges, 0 AS source, file_id AS run, row_id AS row,
+    CASE WHEN regexp_full_match(text, '\\d+') THEN to_timestamp(CAST(text AS BIGINT))
+         ELSE coalesce(try_cast(text AS TIMESTAMPTZ), try_strptime(text, '%b %d %Y %H:%M:%S')::TIMESTAMPTZ) END AS t
+  FROM f
+  UNION ALL
+  SELECT login, ticket, type, profit, coalesce(commission, 0) + coalesce(swap, 0) + coalesce(fee, 0), 1, _batch, _seq, time
+  FROM history_deals),
+d AS (SELECT *, coalesce(type IN (0, 1), false) AS trade FROM r WHERE t IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY source DESC, run DESC, row DESC) = 1),
+m AS (SELECT login, CAST(date_trunc('month', t AT TIME ZONE 'UTC') AS DATE) AS month, count(*) FILTER (WHERE trade) AS deals,
+        coalesce(sum(profit) FILTER (WHERE trade), 0) AS trading, coalesce(sum(profit) FILTER (WHERE NOT trade), 0) AS cash,
+        sum(charges) AS charges FROM d GROUP BY ALL)
+SELECT login, month, deals, round(trading, 2) AS trading, round(cash, 2) AS cash, round(charges, 2) AS charges,
+  round(sum(trading + cash + charges) OVER (PARTITION BY login ORDER BY month), 2) AS total
+FROM m
+"""
+
+
+def execution_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slippage against the quote at order time, and charges, per account and symbol."""
+    t = Tables(spark, base_dir)
+    return statements.execution_costs(t.history_deals, t.history_orders, t.ticks)
+
+
+EXECUTION_COSTS_SQL = """
+WITH d AS (SELECT * FROM history_deals QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq DESC) = 1),
+o AS (SELECT * FROM history_orders QUALIFY row_number() OVER (PARTITION BY login, ticket ORDER BY _batch DESC, _seq DESC) = 1),
+q AS (SELECT symbol, time_msc, arg_max(bid, (_batch, _seq)) AS bid, arg_max(ask, (_batch, _seq)) AS ask FROM ticks
+      WHERE isfinite(bid) AND isfinite(ask) AND bid > 0 AND ask > 0 AND time_msc IS NOT NULL GROUP BY ALL),
+f AS (SELECT d.*, o.time_setup AS placed_at FROM d LEFT JOIN o ON d.login = o.login AND d."order" = o.ticket AND o.type IN (0, 1)
+      WHERE d.type IN (0, 1) AND d.symbol <> ''),
+p AS (SELECT f.*, CASE f.type WHEN 0 THEN f.price - q.ask ELSE q.bid - f.price END AS worse
+      FROM f ASOF LEFT JOIN q ON f.symbol = q.symbol AND f.placed_at >= q.time_msc)
+SELECT login, symbol, count(*) AS fills, sum(volume) AS volume, coalesce(sum(volume) FILTER (WHERE worse IS NOT NULL), 0) AS priced_volume,
+  CASE WHEN sum(volume) FILTER (WHERE worse IS NOT NULL) > 0 THEN sum(worse * volume) / sum(volume) FILTER (WHERE worse IS NOT NULL) END AS slippage,
+  sum(coalesce(commission, 0) + coalesce(swap, 0) + coalesce(fee, 0)) AS charges
+FROM p GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import series
+from marketlake.operators import gap_repair, series
 from marketlake.sources.tables import Tables
 
 BAR_COLUMNS = series.BAR_COLUMNS
@@ -257,3 +257,27 @@ RESOLVE_TIMEFRAMES_SQL = f"""
 SELECT timeframe, {TIMEFRAME_NAME_SQL} AS name, CAST({GRANULARITY_SQL} AS BIGINT) AS seconds
 FROM (SELECT DISTINCT timeframe FROM rates)
 """
+
+
+def repair_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored bar, and the missing ones that stored ticks can fill."""
+    t = Tables(spark, base_dir)
+    return gap_repair.repair_rate_gaps(t.rates, t.ticks)
+
+
+REPAIR_RATE_GAPS_SQL = f"""
+WITH b AS ({BARS_SQL}),
+g AS (SELECT *, CASE WHEN timeframe BETWEEN 1 AND 30 THEN timeframe * 60 WHEN timeframe = 16408 THEN 86400
+                     WHEN timeframe BETWEEN 16385 AND 16396 THEN (timeframe - 16384) * 3600 END AS g FROM b),
+taken AS (SELECT DISTINCT symbol, timeframe, CAST(floor(epoch(time) / g) AS BIGINT) AS slot FROM g WHERE g IS NOT NULL),
+span AS (SELECT symbol, timeframe, g, min(time) AS lo, max(time) AS hi FROM g WHERE g IS NOT NULL GROUP BY ALL),
+t AS (SELECT DISTINCT symbol, coalesce(time_msc, time) AS moment, _batch, _seq, bid FROM ticks
+      WHERE isfinite(bid) AND bid > 0 AND coalesce(time_msc, time) IS NOT NULL),
+s AS (SELECT t.*, timeframe, g, lo, hi, CAST(floor(epoch(moment) / g) AS BIGINT) AS slot FROM t JOIN span ON t.symbol = span.symbol),
+missing AS (SELECT * FROM s WHERE to_timestamp(slot * g) BETWEEN lo AND hi
+            AND NOT EXISTS (SELECT 1 FROM taken k WHERE k.symbol = s.symbol AND k.timeframe = s.timeframe AND k.slot = s.slot))
+SELECT symbol, timeframe, time, open, high, low, close, tick_volume, false AS built FROM b
+UNION ALL
+SELECT symbol, timeframe, to_timestamp(slot * g), arg_min(bid, (moment, _batch, _seq)), max(bid), min(bid), arg_max(bid, (moment, _batch, _seq)), count(*), true
+FROM missing GROUP BY symbol, timeframe, slot, g
+"""

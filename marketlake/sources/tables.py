@@ -75,6 +75,10 @@ SCHEMAS: dict[str, str] = {
         "high double, low double, close double, tick_volume bigint, spread int, real_volume bigint"
     ),
     "market_depth": "symbol string, time_msc timestamp, type int, price double, volume double",
+    "history_files": (
+        "file_id bigint, row_id bigint, login bigint, ticket bigint, `order` bigint, time string, type int, "
+        "entry int, symbol string, volume double, price double, profit double, position_id bigint, comment string"
+    ),
     "terminal_snapshots": (
         "run_id bigint, name string, connected boolean, trade_allowed boolean, trade_expert boolean, "
         "company string, language string"

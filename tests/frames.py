@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "symbols", "ticks", "rates", "history_deals", "history_orders", "positions",
     "accounts", "snapshot_runs", "account_snapshots", "terminal_snapshots", "position_snapshots",
-    "clock_observations", "trade_requests",
+    "clock_observations", "trade_requests", "history_files",
 ]
 
 
