@@ -35,12 +35,18 @@ def _buckets(text: str) -> np.ndarray:
 def letter_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = 2000) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each bucket in each of them.
 
-    Fitted on at most ``most`` labelled texts of each language, those with the smallest
-    hashes. Size and time follow the number of languages, not the table.
+    Fitted on at most ``most`` different texts of each language, those with the smallest
+    hashes. Counts of hashes by their leading bits tell which texts can be among them, so
+    only those are moved. Size and time follow the number of languages, not the table.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    chosen = Window.partitionBy("lang").orderBy("hash", "text")
-    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("no", F.row_number().over(chosen)).where(F.col("no") <= most)
+    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("range", F.shiftright("hash", 48))
+    counts = rows.groupBy("lang", "range").agg(F.count_distinct("hash").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    limits = counts.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < most).groupBy("lang").agg(F.max("range").alias("limit"))
+    # One row for each language; the model itself holds far more of each.
+    near = rows.join(F.broadcast(limits), "lang").where("range <= limit").groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    rows = near.withColumn("no", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("no") <= most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.anchors import anchor_runs
+from marketlake.llm.anchors import anchor_runs, stir
 from marketlake.llm.work import stored
 
 #: Symbols that are hashed at a time; their arrays stay in a core's cache.
@@ -39,8 +40,28 @@ class WindowRule:
     within_text: bool  #: whether an earlier place in the same text counts
 
 
+def _has_earlier(gram: np.ndarray, context: np.ndarray, text: np.ndarray, place: np.ndarray, rule: WindowRule) -> np.ndarray:
+    """Which rows have an equal one at hand that comes before; ``text`` rises with the id."""
+    order = np.lexsort((place, text, context, gram))
+    gram, context, text, place = gram[order], context[order], text[order], place[order]
+    head = np.ones(len(order), bool)
+    head[1:] = (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])
+    lead = np.flatnonzero(head)[np.cumsum(head) - 1]
+    earlier = text[lead] < text
+    if rule.within_text:
+        earlier |= (text[lead] == text) & (place[lead] < place)
+    out = np.empty(len(order), bool)
+    out[order] = earlier
+    return out
+
+
 def _runs(batches: Iterator[pa.RecordBatch], rule: WindowRule) -> Iterator[pa.RecordBatch]:
-    """One row for each anchor: gram, context, id, place."""
+    """One row for each anchor: gram, context, id, place, and whether it is settled.
+
+    Settled rows repeat an earlier one of the same batch. Nothing more has to be found out
+    about them, so each gets a gram of its own: a passage that is repeated very often, or a
+    long run of one word, doesn't gather in one task.
+    """
 
     def flush(rows: list[int], offsets: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(p) for p in parts])
@@ -49,18 +70,22 @@ def _runs(batches: Iterator[pa.RecordBatch], rule: WindowRule) -> Iterator[pa.Re
         at = np.searchsorted(ends, runs.first, side="right")
         first = runs.first - (ends - sizes)[at] + np.array(offsets)[at]
         place = first << 16 | (runs.last - runs.first) << 8 | (runs.anchor - runs.first)
+        settled = _has_earlier(runs.gram, runs.context, ranks[np.array(rows)[at]], place, rule)
+        own = stir(stir(runs.context) + np.arange(len(place), dtype=np.uint64))
         return pa.record_batch(
             [
-                pa.array(runs.gram.view(np.int64)),
+                pa.array(np.where(settled, own, runs.gram).view(np.int64)),
                 pa.array(runs.context.view(np.int64)),
                 ids.take(pa.array(np.array(rows)[at])),
                 pa.array(place),
+                pa.array(settled),
             ],
-            names=["gram", "context", "id", "place"],
+            names=["gram", "context", "id", "place", "settled"],
         )
 
     for batch in batches:
         ids, rows, offsets, parts, size = batch.column(0), [], [], [], 0
+        ranks = pc.rank(ids, tiebreaker="dense").to_numpy()
         for row, text in enumerate(batch.column(1)):
             symbols = rule.symbols(text.as_buffer().to_pybytes() if text.is_valid else b"")
             # Pieces overlap, so that each window lies in one of them.
@@ -137,10 +162,11 @@ def repeated_windows(texts: DataFrame, rule: WindowRule) -> DataFrame:
     """
     texts = texts.select("id", "text").where("id IS NOT NULL AND text IS NOT NULL")
     kind = texts.schema["id"].dataType.simpleString()
-    runs = texts.mapInArrow(lambda b: _runs(b, rule), f"gram long, context long, id {kind}, place long")
+    runs = texts.mapInArrow(lambda b: _runs(b, rule), f"gram long, context long, id {kind}, place long, settled boolean")
     same_gram = Window.partitionBy("gram")
     marks = (
         _earlier(runs, ["gram", "context"], "place", rule)
+        .withColumn("earlier", F.col("settled") | F.col("earlier"))
         .withColumn("open", ~F.col("earlier") & (F.min("context").over(same_gram) != F.max("context").over(same_gram)))
         .where("earlier OR open")
         .select("id", "place", "open")

@@ -2,7 +2,9 @@
 
 import os
 
-from marketlake.llm.languages import letter_model, page_languages
+from pyspark.sql import functions as F
+
+from marketlake.llm.languages import _buckets, letter_model, page_languages
 
 
 def test_held_out_pages(spark, data_root):
@@ -29,3 +31,13 @@ def test_other_evidence_decides_empty_pages(spark):
     assert page_languages(pages, model).count() == len(rows)
     assert page_languages(pages.limit(0), model).count() == 0
     assert page_languages(pages, letter_model(labelled.limit(0))).where("lang IS NULL").count() == len(rows)
+
+
+def test_model_takes_the_smallest_hashes_of_different_texts(spark):
+    # Texts of one letter each; one text makes up most rows.
+    rows = [(letter * 3, "x") for letter in "abcdefghij"] + [("aaa", "x")] * 500 + [("kkk", "y"), (None, "y"), ("lll", None)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    langs, model = letter_model(labelled, most=4)
+    in_order = [r.text for r in labelled.where("lang = 'x'").distinct().orderBy(F.xxhash64("text")).collect()]
+    taken = [t for t in in_order if model[0][_buckets(t)].max() > model[0].min()]
+    assert langs == ["x", "y"] and set(in_order[:4]) <= set(taken) and len(taken) < 10

@@ -96,3 +96,11 @@ def test_long_texts_in_pieces_cover_each_window_once(monkeypatch):
         for i, place in zip(batch["id"].to_pylist(), batch["place"].to_pylist()):
             starts[i] += range(place >> 16, (place >> 16) + (place >> 8 & 255) + 1)
     assert {i: sorted(s) for i, s in starts.items()} == {i: list(range(max(0, n - 99))) for i, n in sizes.items()}
+
+
+def test_repeats_of_a_batch_are_dealt_apart():
+    rule = repeats.WindowRule(100, 32, _byte_symbols, lambda data, start, end: data, 1, within_text=True)
+    texts = pa.record_batch([pa.array(range(300)), pa.array(["-" * 400] * 300)], names=["id", "text"])
+    grams = [g for batch in repeats._runs(iter([texts]), rule) for g in batch["gram"].to_pylist()]
+    assert len(grams) > 10_000
+    assert max(grams.count(g) for g in set(grams[:200])) < 10
