@@ -26,6 +26,9 @@ from marketlake.functions.columns import is_account_event, utc_day
 from marketlake.operators.dedup import keep_one
 from marketlake.session import commit_text, list_dirs, path_exists
 
+#: Rows of a day that one task takes in a merge.
+TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -144,8 +147,10 @@ class History:
 
     def _merge(self, delivered: DataFrame) -> dict:
         incoming = delivered.withColumn("_day", day_name(self.layout.time))
-        tickets = [F.min("ticket"), F.max("ticket")] if self.layout.moves else []
-        days, *ends = incoming.agg(F.collect_set("_day"), *tickets).first()
+        tickets = {"first": F.min("ticket"), "last": F.max("ticket")} if self.layout.moves else {}
+        by_day = incoming.groupBy("_day").agg(F.count("*").alias("n"), *(c.alias(n) for n, c in tickets.items()))
+        ends = [F.min("first"), F.max("last")] if tickets else []
+        days, most, *ends = by_day.agg(F.collect_set("_day"), F.max("n"), *ends).first()
         stored, left = self.rows(), []
         if not days:
             return {"rows_written": 0, "days_written": 0}
@@ -156,16 +161,35 @@ class History:
                 keys = incoming.select(*(F.col(k).alias(f"_{k}") for k in self.layout.keys)).distinct()
                 same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.layout.keys))
                 left = [r["_day"] for r in others.join(keys, same, "left_semi").select("_day").distinct().collect()]
-            incoming = stored.where(F.col("_day").isin(days + left)).unionByName(incoming, allowMissingColumns=True)
-        return self._replace(keep_one(incoming, self.layout.keys), days + left, left)
+            old = stored.where(F.col("_day").isin(days + left))
+            if not self.layout.moves:
+                most += old.groupBy("_day").count().agg(F.max("count")).first()[0] or 0
+            incoming = old.unionByName(incoming, allowMissingColumns=True)
+        if self.layout.moves:
+            return self._replace(keep_one(incoming, self.layout.keys), days + left, left)
+        return self._write(self._last_by_day(incoming, 1 + most // TASK_ROWS), days, [])
+
+    def _last_by_day(self, rows: DataFrame, parts: int) -> DataFrame:
+        """The last arrival of each key, for kinds whose keys stay in their day.
+
+        Rows are dealt by day and, in ``parts`` parts, by hour. All rows of a key meet there,
+        in the order of the files to write, so that they are moved and sorted only once.
+        """
+        part = F.coalesce(F.floor(F.hour(self.layout.time) * parts / 24), F.lit(0))
+        dealt = rows.withColumn("_part", part).repartition("_day", "_part")
+        return keep_one(dealt, ("_day", *self.layout.keys, "_part")).drop("_part")
 
     def _replace(self, rows: DataFrame, days: list[str], emptied: list[str]) -> dict:
-        """Write whole days, then what their series come to."""
+        """Write whole days; each goes to one task, or more if it is large."""
+        return self._write(rows.hint("rebalance", "_day"), days, emptied)
+
+    def _write(self, dealt: DataFrame, days: list[str], emptied: list[str]) -> dict:
+        """Write days as their rows are dealt over tasks, then what their series come to."""
         seen = Observation()
-        # A day goes to one task, or more if it is large; sorted files keep row-group statistics tight.
-        dealt = rows.hint("rebalance", "_day").observe(seen, F.count(F.lit(1)).alias("rows"))
-        overwrite_parts(dealt.sortWithinPartitions("_day", *self.layout.sort), self._days, "_day", emptied)
-        self._schema = rows.schema
+        counted = dealt.observe(seen, F.count(F.lit(1)).alias("rows"))
+        # Sorted files keep row-group statistics tight.
+        overwrite_parts(counted.sortWithinPartitions("_day", *self.layout.sort), self._days, "_day", emptied)
+        self._schema = dealt.schema
         self._note_series(days)
         return {"rows_written": seen.get["rows"], "days_written": len(days)}
 

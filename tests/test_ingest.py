@@ -195,3 +195,29 @@ def test_keyed_table_modes(spark, tmp_path):
     assert state() == [(1, 2, 2), (2, 0, 3), (3, 1, 2)]
     write_keyed_table(export((8, 1)), path, keys, "replace")
     assert state() == [(8, 1, 4)]
+
+
+def _ticks(spark, batches):
+    rows = [("X", _day(1 + b), _day(1 + b), 1.0 + s, 2.0, 0.0, 0, 2, 0.0, b, s) for b in range(batches) for s in range(8)]
+    ddl = "symbol string, time timestamp, time_msc timestamp, bid double, ask double, last double, volume bigint, flags int, volume_real double, _batch bigint, _seq bigint"
+    return spark.createDataFrame(rows, ddl)
+
+
+def test_merged_ticks_move_and_sort_once(spark, tmp_path, monkeypatch):
+    from marketlake.sources import history
+
+    plans, write = [], history.overwrite_parts
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    monkeypatch.setattr(history, "overwrite_parts", watched)
+    monkeypatch.setattr(history, "TASK_ROWS", 5)  # several tasks for a day
+    store = History(spark, str(tmp_path / "ticks"), "ticks")
+    ticks = _ticks(spark, 3)
+    store.merge(ticks.where("_batch < 2"))
+    store.merge(ticks.where("_batch > 0"))
+    assert sorted((r["_batch"], r["_seq"]) for r in store.read().collect()) == [(0, 7), (1, 7), (2, 7)]
+    moved = [p[p.index("AdaptiveSparkPlan"):] for p in plans]
+    assert [(p.count("Exchange "), p.count("Sort [")) for p in moved] == [(1, 1), (1, 1)], moved[0]
