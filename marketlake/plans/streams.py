@@ -1,8 +1,8 @@
 """Stream jobs over the stored tables: deliveries are landed as files, then streamed.
 
 The stored delivery log is laid out as files in a landing folder (one folder per
-contiguous range of ingest batches); the first half is streamed, the stream is
-stopped, the rest lands, and the stream restarts from its checkpoint.
+contiguous range of ingest batches). After each folder the stream is stopped; it
+restarts from its checkpoint when the next one has landed.
 """
 
 from __future__ import annotations
@@ -16,27 +16,24 @@ from marketlake.sources.tables import SCHEMAS, Tables, read_delivery
 from marketlake.streaming.clock_state import clock_state, start_poll_stream
 from marketlake.streaming.history_stream import read_history, run_to_completion, start_history_stream
 
-LANDING_FILES = 4
-
-
-def _land(delivered: DataFrame, landing: str, ranges, first: int = 0) -> None:
-    for i, (lo, hi) in enumerate(ranges, start=first):
-        delivered.where(F.col("_batch").between(lo, hi)).write.parquet(f"{landing}/part{i:03d}")
+#: Deliveries that the stored batches land in, oldest first.
+LANDINGS = 4
 
 
 def stream_with_restart(spark: SparkSession, delivered: DataFrame, kind: str) -> DataFrame:
-    """The history after a stream that was stopped halfway and started again."""
+    """The history after a stream that stops when it has merged a delivery, and starts again for the next.
+
+    A delivery is merged as a whole, however many files it has: a merge rewrites the days
+    it touches, so one for each file would write them over and over.
+    """
     work = new_work_dir(spark, f"stream-{kind}")
     landing, store, ckpt = f"{work}/landing", f"{work}/store", f"{work}/checkpoint"
     bounds = delivered.agg(F.min("_batch"), F.max("_batch")).first()
     if bounds[0] is None:
         return delivered
-    ranges = delivery_ranges((int(bounds[0]), int(bounds[1])), LANDING_FILES)
-    half = len(ranges) // 2
-    _land(delivered, landing, ranges[:half])
-    run_to_completion(start_history_stream(spark, landing, SCHEMAS[kind], kind, store, ckpt, files_per_batch=1))
-    _land(delivered, landing, ranges[half:], first=half)
-    run_to_completion(start_history_stream(spark, landing, SCHEMAS[kind], kind, store, ckpt, files_per_batch=1))
+    for i, (lo, hi) in enumerate(delivery_ranges((int(bounds[0]), int(bounds[1])), LANDINGS)):
+        delivered.where(F.col("_batch").between(lo, hi)).write.parquet(f"{landing}/part{i:03d}")
+        run_to_completion(start_history_stream(spark, landing, SCHEMAS[kind], kind, store, ckpt))
     return read_history(spark, store, kind).select(delivered.columns)
 
 

@@ -221,3 +221,14 @@ def test_merged_ticks_move_and_sort_once(spark, tmp_path, monkeypatch):
     assert sorted((r["_batch"], r["_seq"]) for r in store.read().collect()) == [(0, 7), (1, 7), (2, 7)]
     moved = [p[p.index("AdaptiveSparkPlan"):] for p in plans]
     assert [(p.count("Exchange "), p.count("Sort [")) for p in moved] == [(1, 1), (1, 1)], moved[0]
+
+
+def test_stream_merges_a_delivery_once_however_many_files_it_has(spark):
+    from urllib.parse import unquote, urlparse
+
+    from marketlake.plans.streams import LANDINGS, stream_with_restart
+
+    got = stream_with_restart(spark, _ticks(spark, 2 * LANDINGS).repartition(5), "ticks")
+    assert sorted((r["_batch"], r["_seq"]) for r in got.collect()) == [(b, 7) for b in range(2 * LANDINGS)]
+    store = unquote(urlparse(got.inputFiles()[0]).path).split("/days/")[0]
+    assert History(spark, store, "ticks").run_log().count() == LANDINGS
