@@ -166,7 +166,8 @@ class History:
                 most += old.groupBy("_day").count().agg(F.max("count")).first()[0] or 0
             incoming = old.unionByName(incoming, allowMissingColumns=True)
         if self.layout.moves:
-            return self._replace(keep_one(incoming, self.layout.keys), days + left, left)
+            # A day may lose all its rows to later ones, whether the delivery names it or not.
+            return self._replace(keep_one(incoming, self.layout.keys), days + left, [] if stored is None else days + left)
         return self._write(self._last_by_day(incoming, 1 + most // TASK_ROWS), days, [])
 
     def _last_by_day(self, rows: DataFrame, parts: int) -> DataFrame:

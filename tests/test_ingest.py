@@ -232,3 +232,18 @@ def test_stream_merges_a_delivery_once_however_many_files_it_has(spark):
     assert sorted((r["_batch"], r["_seq"]) for r in got.collect()) == [(b, 7) for b in range(2 * LANDINGS)]
     store = unquote(urlparse(got.inputFiles()[0]).path).split("/days/")[0]
     assert History(spark, store, "ticks").run_log().count() == LANDINGS
+
+
+def test_streamed_deals_are_merged_by_delivery(spark):
+    from urllib.parse import unquote, urlparse
+
+    from marketlake.plans.streams import LANDINGS, stream_with_restart
+    from marketlake.sources.tables import SCHEMAS
+
+    rows = [(t, 7, _day(1 + b + t), 0, "X", b, t) for b in range(2 * LANDINGS) for t in range(6)]
+    known = spark.createDataFrame(rows, DEAL_DDL)
+    deals = spark.createDataFrame([], SCHEMAS["history_deals"]).unionByName(known, allowMissingColumns=True).repartition(5)
+    got = stream_with_restart(spark, deals, "history_deals")
+    assert sorted((r["ticket"], r["_batch"]) for r in got.collect()) == [(t, 2 * LANDINGS - 1) for t in range(6)]
+    store = unquote(urlparse(got.inputFiles()[0]).path).split("/days/")[0]
+    assert History(spark, store, "history_deals").run_log().count() == LANDINGS
