@@ -28,6 +28,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MOST_STEPS = 80_000
 #: Remembered pieces; half of them are dropped when there are as many.
 MOST_PIECES = 520_000
+#: Texts that are passed on at a time; a whole batch of long ones would fill a worker's memory.
+TEXTS = 500
 
 
 class _State:
@@ -207,6 +209,12 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the token ids of each text, as little-endian unsigned 32-bit integers (binary).
 
@@ -218,8 +226,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _encoder(rank_file)
-        for batch in texts:  # one text at a time becomes a Python object
-            yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in batch], pa.binary())
+        for some in _slices(texts):  # one text at a time becomes a Python object
+            yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in some], pa.binary())
 
     return docs.withColumn(ids_col, encode(text_col))
 
@@ -234,7 +242,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", text_co
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _decoder(rank_file)
-        for batch in ids:
-            yield pa.array(["".join(coder.decode(i.as_py())) if i.is_valid else "" for i in batch], pa.string())
+        for some in _slices(ids):
+            yield pa.array(["".join(coder.decode(i.as_py())) if i.is_valid else "" for i in some], pa.string())
 
     return tokens.withColumn(text_col, decode(ids_col))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -74,3 +75,10 @@ def test_rows_round_trip(spark, library):
         assert _ids(bytes(r.ids)) == library.encode_ordinary(texts[r.doc_id] or "")
         assert r.decoded == (texts[r.doc_id] or "")
     assert bpe.encode_texts(docs.limit(0), PATH).count() == 0
+
+
+def test_large_batches_are_passed_on_in_parts():
+    texts = pa.array([str(i) for i in range(2 * bpe.TEXTS + 1)])
+    parts = list(bpe._slices(iter([texts, texts[:0], texts[:3]])))
+    assert [len(p) for p in parts] == [bpe.TEXTS, bpe.TEXTS, 1, 3]
+    assert pa.concat_arrays(parts[:3]) == texts
