@@ -71,7 +71,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no ids (empty, not null).
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode_texts(docs, path).select("doc_id", "source", "ids")
+    # The stages before leave idle worker processes, which would each come to hold an encoder.
+    encoded = bpe.encode_texts(docs, path, keep=False).select("doc_id", "source", "ids")
     return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -215,19 +215,31 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(at, TEXTS)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def _encoded(batches: Iterator[pa.Array], rank_file: bytes, keep: bool) -> Iterator[pa.Array]:
+    coder = _encoder(rank_file)
+    try:
+        for some in _slices(batches):  # one text at a time becomes a Python object
+            yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in some], pa.binary())
+    finally:
+        if not keep:
+            _encoder.cache_clear()
+            pa.default_memory_pool().release_unused()
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids", keep: bool = True) -> DataFrame:
     """Add the token ids of each text, as little-endian unsigned 32-bit integers (binary).
 
     ``ranks_path`` is a vocabulary file on the machine that starts the job. A null text
     has no ids (empty, not null). An existing column named ``ids_col`` is replaced.
+    With ``keep``, worker processes keep what they have learned for their next task. An
+    executor can have more of them than cores, after steps with several functions in
+    Python; without ``keep``, only those at work hold that memory, and tasks take longer.
     """
     rank_file = _read(ranks_path)
 
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _encoder(rank_file)
-        for some in _slices(texts):  # one text at a time becomes a Python object
-            yield pa.array([coder.encode(t.as_py()) if t.is_valid else b"" for t in some], pa.binary())
+        yield from _encoded(texts, rank_file, keep)
 
     return docs.withColumn(ids_col, encode(text_col))
 

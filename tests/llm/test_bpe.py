@@ -82,3 +82,12 @@ def test_large_batches_are_passed_on_in_parts():
     parts = list(bpe._slices(iter([texts, texts[:0], texts[:3]])))
     assert [len(p) for p in parts] == [bpe.TEXTS, bpe.TEXTS, 1, 3]
     assert pa.concat_arrays(parts[:3]) == texts
+
+
+@pytest.mark.parametrize("keep", [True, False])
+def test_encoder_outlives_a_task_only_if_kept(library, keep):
+    bpe._encoder.cache_clear()
+    (ids,) = bpe._encoded(iter([pa.array(["some text", None])]), bpe._read(PATH), keep)
+    assert np.frombuffer(ids[0].as_py(), "<u4").tolist() == library.encode_ordinary("some text")
+    assert ids[1].as_py() == b""
+    assert bpe._encoder.cache_info().currsize == keep
