@@ -11,10 +11,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,17 +28,24 @@ LONGEST, SPAN = 20, 256
 #: Tokens after which a block ends with the document.
 BLOCK = 1 << 16
 #: Remembered words, half of which are dropped when there are as many, and texts encoded at a time.
-MOST_WORDS, TEXTS = 1_200_000, 500
+MOST_WORDS, TEXTS = 400_000, 5_000
 
 
 #: Letters that every Unicode version knows as such; a token ends between one of them and a sign.
 _LETTERS = "".join(chr(c) for c in range(0x250) if chr(c).isalpha())
-_SIGNED = re.compile(rf"(.*[{_LETTERS}])([.,;:!?*$%&#|<>()]+)", re.DOTALL)
+_LETTER_ENDS = frozenset(c.encode()[-2:] for c in _LETTERS if ord(c) > 127)
+_SIGNS = b".,;:!?*$%&#|<>()"
 _PLAIN = re.compile(f"[{_LETTERS}]+")
 #: Plain words encoded as one text.
 _JOINED = 256
 
 
+def _core(word: bytes) -> bytes:
+    """A word without the signs at its end, if a letter comes before them."""
+    core = word.rstrip(_SIGNS)
+    return core if core[-1:].isalpha() or core[-2:] in _LETTER_ENDS else word
+
+
 class _WordIds:
     """Ids of each word met so far. White space always ends a token, so words are encoded alone."""
 
@@ -44,40 +53,45 @@ class _WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # Tokens with the suffix of word ends, by id.
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words, those of letters only by many at a time."""
-        plain = [w for w in words if _PLAIN.fullmatch(w)]
-        groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        found, rest = {}, [w for w in words if not _PLAIN.fullmatch(w)]
-        for group, encoded in zip(groups, self._tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids, own = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
-            ends = [*(4 * (np.flatnonzero(own[1:] != own[:-1]) + 1)).tolist(), len(ids)]
+    def _encode(self, words: list[bytes]) -> None:
+        """Learn words, those of letters only by many at a time."""
+        plain, rest = [], []
+        for word in words:
+            (plain if word.isalpha() or _PLAIN.fullmatch(word.decode()) else rest).append(word)
+        for at in range(0, len(plain), _JOINED):
+            group = plain[at : at + _JOINED]
+            (encoded,) = self._tokenizer.encode_batch_fast([b" ".join(group).decode()], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self._last[ids]) + 1)).tolist()
             if len(ends) == len(group):
-                found.update(zip(group, (ids[start:end] for start, end in zip([0, *ends], ends))))
-            else:  # a tokenizer that splits such words
+                self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+            else:  # a tokenizer that splits such words, or has no tokens of its own for their ends
                 rest += group
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
-        return found
+        alone = self._tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, alone))
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that all words of some texts are known."""
-        words = set().union(*texts)
-        new = words.difference(self.known)
+        words = dict.fromkeys(chain.from_iterable(texts))
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > MOST_WORDS // 2:
-            self._older, self.known, new = self.known, {}, words
-        known = self.known
-        met = new.intersection(self._older)
-        known.update((w, self._older[w]) for w in met)
+            self._older, self.known, new = self.known, {}, list(words)
+        known, older = self.known, self._older
+        known.update((w, older[w]) for w in new if w in older)
         # A word with signs at its end takes the ids of its letters and of the signs.
-        new -= met
-        signed = {w: parts.groups() for w in new if (parts := _SIGNED.fullmatch(w.decode()))}
-        alone = {w.decode() for w in new.difference(signed)}
-        alone.update(p for own in signed.values() for p in own if p.encode() not in known)
-        known.update((w.encode(), ids) for w, ids in self._encode(list(alone)).items())
-        known.update((w, known[core.encode()] + known[signs.encode()]) for w, (core, signs) in signed.items())
+        parts = {w: _core(w) for w in new if w not in known}
+        signed = [(w, core, w[len(core) :]) for w, core in parts.items() if len(core) < len(w)]
+        alone = dict.fromkeys(parts.values())
+        alone.update(dict.fromkeys(signs for _, _, signs in signed))
+        self._encode([w for w in alone if w not in known])
+        known.update((w, known[core] + known[signs]) for w, core, signs in signed)
 
 
 @lru_cache(maxsize=1)  # a worker process keeps it from task to task
@@ -85,6 +99,21 @@ def _word_ids(path: str) -> _WordIds:
     return _WordIds(path)
 
 
+def _text_ids(texts: pa.Array, memory: _WordIds, end: bytes) -> pa.Array:
+    """Ids of some texts, each followed by ``end``; a word is looked up once for all of them."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    different = words.dictionary.cast(pa.binary()).to_pylist()
+    memory.learn([different])
+    ids = pa.array(list(map(memory.known.__getitem__, different)), pa.binary()).take(words.indices)
+    ends = np.zeros(len(ids) + 1, np.int64)
+    np.cumsum(pc.binary_length(ids), out=ends[1:])
+    firsts = split.offsets.to_numpy()
+    ends = ends[firsts - firsts[0]].tolist()
+    data = memoryview(ids.buffers()[2] or b"")
+    return pa.array([b"".join((data[a:b], end)) for a, b in zip(ends, ends[1:])], pa.binary())
+
+
 def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the ids of each text and ``end_id``, as little-endian unsigned 32-bit integers.
 
@@ -93,17 +122,12 @@ def encode_words(docs: DataFrame, tokenizer_path: str, end_id: int, text_col: st
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory = _word_ids(tokenizer_path)
-
-        def ids(some: pd.Series) -> list[bytes]:
-            words = [text.encode().split() if text else [] for text in some]
-            memory.learn(words)
-            return [b"".join(map(memory.known.__getitem__, own)) + end for own in words]
-
-        for batch in texts:
-            yield pd.Series([i for at in range(0, len(batch), TEXTS) for i in ids(batch.iloc[at : at + TEXTS])], dtype=object)
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS):
+                yield _text_ids(texts.slice(at, TEXTS), memory, end)
 
     return docs.withColumn(ids_col, encode(text_col))
 

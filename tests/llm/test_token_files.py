@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,30 @@ def test_forgotten_words_are_learned_again(library, monkeypatch):
         assert ids == library.encode(words.decode(), add_special_tokens=False).ids
 
 
+def test_different_words_are_encoded_in_few_calls(library):
+    words = [f"{a}{b}{c}".encode() for a in "bdfgk" for b in ("a", "é", "oo") for c in ("n", "ß", "st,", "r.")]
+    memory = files._WordIds(PATH)
+    sizes = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    memory._tokenizer = Counted()
+    memory.learn([words])
+    assert sum(sizes) == 3  # all letters together, and two signs
+    for word in words:
+        assert np.frombuffer(memory.known[word], "<u4").tolist() == library.encode(word.decode(), add_special_tokens=False).ids
+
+
+def test_ids_of_a_slice_of_texts(library):
+    texts = pa.array(["not in it", " a  b\n", None, "", "\x1c c\u2003d, a", "nor this"]).slice(1, 4)
+    got = files._text_ids(texts, files._WordIds(PATH), b"\x02\x00\x00\x00").to_pylist()
+    want = [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts.to_pylist()]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+
+
 @pytest.mark.parametrize("limit", [5, 20])
 def test_code_is_complete_and_short(limit):
     counts = np.array([2**i for i in range(25)])
